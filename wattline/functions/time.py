@@ -59,7 +59,7 @@ def hour_ending(ts: Column) -> Column:
 def ntz_add_seconds(wall: Column, seconds: Column | int) -> Column:
     """Wall time plus seconds (``timestamp_ntz`` stays ``timestamp_ntz``)."""
     s = seconds if isinstance(seconds, Column) else F.lit(seconds)
-    return F.timestampadd("SECOND", s.cast("long"), wall)
+    return F.timestamp_add("SECOND", s.cast("long"), wall)
 
 
 def weekday(ts: Column) -> Column:

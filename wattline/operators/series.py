@@ -288,7 +288,7 @@ def resample_series(series: DataFrame, meters: DataFrame, unit: str = "day", how
         )
     else:
         begin = F.date_trunc(_UNITS[unit], start_local).cast("timestamp_ntz")
-        end_local = F.timestampadd(_UNITS[unit], F.lit(1), begin)
+        end_local = F.timestamp_add(_UNITS[unit], F.lit(1), begin)
         period_end = from_local(end_local, F.col("tz"))
     d = d.withColumn("_label", F.when(finer, period_end).otherwise(F.col("ts")))
     agg = F.sum("value") if how == "sum" else F.avg("value")
@@ -315,7 +315,7 @@ def normalize_dst_days(series: DataFrame, meters: DataFrame) -> DataFrame:
     # The local wall time one hour before each read; at the spring jump it
     # is the skipped hour, which gets a copy of this read.
     prev_wall = to_local(add_seconds(F.col("ts"), -3600), F.col("tz"))
-    expected = F.timestampadd("HOUR", F.lit(-1), F.col("local_ts"))
+    expected = F.timestamp_add("HOUR", F.lit(-1), F.col("local_ts"))
     skipped = F.when(prev_wall != expected, expected)
     d = d.withColumn(
         "_walls",
