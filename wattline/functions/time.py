@@ -65,3 +65,13 @@ def ntz_add_seconds(wall: Column, seconds: Column | int) -> Column:
 def weekday(ts: Column) -> Column:
     """Weekday with Monday = 0."""
     return F.weekday(ts)
+
+
+def parse_iso(text: Column) -> Column:
+    """ISO-8601 text with a zone designator (Z or ±hh:mm) to a UTC instant; bad text gives null."""
+    return F.coalesce(
+        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")),
+        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")),
+        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX")),
+        F.try_to_timestamp(text),
+    )
