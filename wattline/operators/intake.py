@@ -86,13 +86,15 @@ def energy_channel(channel: Column) -> Column:
     )
 
 
-def stage_day_rows(day_rows: DataFrame) -> DataFrame:
+def stage_day_rows(day_rows: DataFrame, by_file: bool = False) -> DataFrame:
     """Tag every export row with the reason it is dropped, or null when it survives.
 
     Reasons, checked in order: 'not kWh', 'bad date', 'not energy channel',
     'sparse row', 'repeated day'.  Adds account (trimmed), date, label
-    (routed channel), hours (the 24 cells) and reason.
+    (routed channel), hours (the 24 cells) and reason.  With ``by_file``
+    every per-account decision is taken within one source file.
     """
+    scope = ["source_file"] if by_file else []
     d = day_rows.select(
         "utility", "source_file", "file_modified_ts", F.trim("account").alias("account"), "read_date",
         F.col("channel").alias("raw_channel"), "units", read_date(F.col("read_date")).alias("date"),
@@ -103,14 +105,14 @@ def stage_day_rows(day_rows: DataFrame) -> DataFrame:
         F.col("_route").isNull(), F.lit("not energy channel"))
     d = d.withColumn("reason", base)
     # An account with a single energy channel reads it as channel 1.
-    acct = Window.partitionBy("utility", "account")
+    acct = Window.partitionBy(*scope, "utility", "account")
     routes = F.size(F.collect_set(F.when(F.col("reason").isNull(), F.col("_route"))).over(acct))
     d = d.withColumn("label", F.when(F.col("reason").isNull(),
                                      F.when(routes == 1, F.lit("1")).otherwise(F.col("_route"))))
     d = d.withColumn("reason", F.when(F.col("reason").isNull() & (blanks(F.col("hours")) >= SPARSE_BLANKS),
                                       F.lit("sparse row")).otherwise(F.col("reason")))
     d = d.withColumn("_alive", F.col("reason").isNull())
-    day = Window.partitionBy("utility", "account", "label", "date", "_alive").orderBy(
+    day = Window.partitionBy(*scope, "utility", "account", "label", "date", "_alive").orderBy(
         F.col("file_modified_ts").desc(), F.col("source_file").desc(), F.col("raw_channel").desc())
     rank = F.row_number().over(day)
     d = d.withColumn("_rank", F.when(F.col("reason").isNull(), rank))
@@ -118,13 +120,14 @@ def stage_day_rows(day_rows: DataFrame) -> DataFrame:
         "_route", "_rank", "_alive")
 
 
-def gate_staged(staged: DataFrame, lb: float = 0.4, ub: float = 0.7) -> DataFrame:
+def gate_staged(staged: DataFrame, lb: float = 0.4, ub: float = 0.7, by_file: bool = False) -> DataFrame:
     """Apply the zero-share gate to the surviving rows of each (utility, account, label).
 
     Rows it removes get reason 'gated channel' (whole channel) or 'zero day'.
     """
     ok = F.col("reason").isNull()
-    w = Window.partitionBy("utility", "account", "label")
+    scope = ["source_file"] if by_file else []
+    w = Window.partitionBy(*scope, "utility", "account", "label")
     nz = nonzero_cells(F.col("hours"))
     d = staged.withColumn("_nz", F.when(ok, nz))
     d = d.withColumn("p", F.sum("_nz").over(w) / (F.count("_nz").over(w) * 24.0))
@@ -150,17 +153,20 @@ def clean_hourly(kept: DataFrame, keys: Sequence[str] = ("utility", "account", "
     return interpolate(h, "value", F.col("value").isNotNull(), "filled", keys=keys, limit=FILL_LIMIT, edges="null")
 
 
-def meter_file_intake(day_rows: DataFrame, lb: float = 0.4, ub: float = 0.7) -> tuple[DataFrame, DataFrame]:
+def meter_file_intake(day_rows: DataFrame, lb: float = 0.4, ub: float = 0.7,
+                      by_file: bool = False) -> tuple[DataFrame, DataFrame]:
     """Clean hourly energy series per account and channel, and the reject log.
 
     Returns ``(series, rejects)``: series has utility, account, channel, ts
     (local wall time) and value; rejects lists every dropped export row with
-    its reason.
+    its reason.  With ``by_file`` each source file is cleaned on its own and
+    the series carry source_file.
     """
-    staged = gate_staged(stage_day_rows(day_rows), lb, ub)
+    staged = gate_staged(stage_day_rows(day_rows, by_file), lb, ub, by_file)
     kept = staged.filter(F.col("reason").isNull())
-    series = clean_hourly(kept).select("utility", "account", F.col("label").alias("channel"), "ts",
-                                       F.col("filled").alias("value"))
+    scope = ["source_file"] if by_file else []
+    series = clean_hourly(kept, (*scope, "utility", "account", "label")).select(
+        *scope, "utility", "account", F.col("label").alias("channel"), "ts", F.col("filled").alias("value"))
     rejects = staged.filter(F.col("reason").isNotNull()).select(
         "utility", "source_file", "account", "read_date", "raw_channel", "units", "reason")
     return series, rejects
