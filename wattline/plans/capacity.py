@@ -62,3 +62,102 @@ def stage_tag_upload(spark: SparkSession, folder: str, year: int = 2024, out_dir
     target = out_dir or run_dir(spark, "stage_tag_upload")
     rows.write.mode("append").parquet(target)
     return rows
+
+
+# DuckDB SQL over the standard tables (one view per table) stating what the
+# jobs return; the test suite compares each job with its statement.
+
+TAG_REPORT_SQL = """
+SELECT DISTINCT i.customer_name, i.customer_id, i.account_name, i.meter_id, i.market, i.contract_id, i.revision,
+       i.start_date, i.stop_date, t.tag_type, t.start_ts, t.stop_ts, t.tag, t.source_type, t.updated_ts
+FROM contract_items i JOIN capacity_tags t ON i.meter_id = t.meter_id
+WHERE i.market IN ('PJM', 'NEPOOL', 'NYISO', 'MISO')
+  AND t.tag_type IN ('CAPACITY_TAG_OVRD', 'TRANSMISSION_TAG_OVRD')
+"""
+
+TAG_AUDIT_SQL = f"""
+WITH r AS ({TAG_REPORT_SQL}),
+g AS (
+  SELECT contract_id, revision, meter_id, tag_type,
+         min(CAST(start_ts AS DATE)) > min(start_date) AS "missing start",
+         max(CAST(stop_ts AS DATE)) < max(stop_date) AS "missing stop",
+         coalesce(bool_or(source_type = 'E'), false) AS "estimated tag",
+         coalesce(bool_or(tag = 0), false) AS "zero tag",
+         coalesce(bool_or(
+           (tag_type = 'CAPACITY_TAG_OVRD' AND NOT (month(start_ts) = 6 AND day(start_ts) = 1
+                                                   AND month(stop_ts) = 5 AND day(stop_ts) = 31))
+           OR (tag_type = 'TRANSMISSION_TAG_OVRD' AND NOT (month(start_ts) = 1 AND day(start_ts) = 1
+                                                          AND month(stop_ts) = 12 AND day(stop_ts) = 31))), false)
+           AS "bad date"
+  FROM r GROUP BY ALL)
+SELECT contract_id, revision, meter_id, tag_type, issue FROM (
+  UNPIVOT g ON "missing start", "missing stop", "estimated tag", "zero tag", "bad date" INTO NAME issue VALUE hit)
+WHERE hit
+"""
+
+ISSUE_LISTS_SQL = f"""
+SELECT contract_id, revision, tag_type, issue, list_sort(list(DISTINCT meter_id)) AS meters,
+       count(DISTINCT meter_id) AS count
+FROM ({TAG_AUDIT_SQL}) GROUP BY ALL
+"""
+
+TAG_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT meter_id, tag_type, start_ts, stop_ts FROM capacity_tags),
+s AS (
+  SELECT *, coalesce(CAST(round_even(date_diff('day', CAST(lag(stop_ts) OVER w AS DATE), CAST(stop_ts AS DATE))
+                                     / 365.0, 0) AS INTEGER), 1) AS step,
+         row_number() OVER w AS rn, count(*) OVER (PARTITION BY meter_id, tag_type) AS n
+  FROM d WINDOW w AS (PARTITION BY meter_id, tag_type ORDER BY stop_ts, start_ts))
+SELECT meter_id, tag_type, list(step ORDER BY rn) AS steps,
+       arg_max(step, rn) <> 10 AS last_step_not_10y,
+       coalesce(bool_or(step <> 1) FILTER (WHERE rn > 1 AND rn < n), false) AS interior_gap
+FROM s GROUP BY ALL
+"""
+
+ENERGY_SERIES_SQL = """
+SELECT meter_id, channel, ts, value, heartbeat_s, received_ts FROM (
+  SELECT meter_id, channel, ts, CASE WHEN isnan(value) THEN NULL ELSE value END AS value, heartbeat_s, received_ts,
+         row_number() OVER (PARTITION BY meter_id, channel, ts
+                            ORDER BY received_ts DESC, CASE WHEN isnan(value) THEN NULL ELSE value END DESC NULLS LAST)
+           AS rn
+  FROM interval_reads WHERE channel = '1') WHERE rn = 1
+"""
+
+OFFER_SUMMARY_SQL = f"""
+WITH m AS (SELECT DISTINCT contract_id, revision, meter_id FROM contract_items),
+s AS ({ENERGY_SERIES_SQL}),
+u AS (
+  SELECT meter_id, sum(value) AS s, max(value) AS pk,
+         coalesce(max(value) FILTER (WHERE ts = TIMESTAMPTZ '2023-08-29 21:00:00+00'), 0) AS cp
+  FROM s WHERE value IS NOT NULL AND ts > TIMESTAMPTZ '2023-03-01 00:00:00+00' AND ts <= TIMESTAMPTZ '2024-03-01 00:00:00+00'
+  GROUP BY meter_id),
+t AS (
+  SELECT meter_id, arg_max(tag, (updated_ts, tag)) * 1000 AS tag FROM capacity_tags
+  WHERE tag_type = 'CAPACITY_TAG_OVRD' AND year(start_ts) = 2023 GROUP BY meter_id),
+d AS (
+  SELECT m.contract_id, m.revision, m.meter_id, round_even(u.s / 1000, 3) AS mwh, round_even(u.pk, 3) AS peak,
+         round_even(u.cp, 3) AS cp, round_even(t.tag, 3) AS tag
+  FROM m LEFT JOIN u USING (meter_id) LEFT JOIN t USING (meter_id))
+SELECT *, CASE WHEN tag <> 0 THEN 100 * (peak - tag) / tag END AS peak_diff,
+          CASE WHEN tag <> 0 THEN 100 * (cp - tag) / tag END AS cp_diff
+FROM d
+"""
+
+PORTFOLIO_TOTALS_SQL = f"""
+SELECT contract_id, revision, round_even(sum(mwh), 4) AS mwh, round_even(sum(peak), 4) AS peak,
+       round_even(sum(cp), 4) AS cp, round_even(sum(tag), 4) AS tag, count(*) AS meters
+FROM ({OFFER_SUMMARY_SQL}) GROUP BY ALL
+"""
+
+PROBLEM_METERS_SQL = f"""
+SELECT * FROM ({OFFER_SUMMARY_SQL})
+WHERE tag > 10 AND peak_diff IS NOT NULL AND isfinite(peak_diff) AND abs(peak_diff) > 20
+"""
+
+ALIGN_METERS_SQL = f"""
+WITH m AS (SELECT DISTINCT contract_uid, meter_id FROM contract_items),
+s AS ({ENERGY_SERIES_SQL}),
+axis AS (SELECT DISTINCT m.contract_uid, s.ts FROM m JOIN s USING (meter_id))
+SELECT a.contract_uid, m.meter_id, a.ts, s.value
+FROM axis a JOIN m USING (contract_uid) LEFT JOIN s ON s.meter_id = m.meter_id AND s.ts = a.ts
+"""
