@@ -90,3 +90,134 @@ def load_factor_interval(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "S", "V", "DataFrame", "SparkSession")]
+
+
+# DuckDB SQL over the standard tables stating what the jobs return; the test
+# suite compares each job with its statement.
+
+SERIES_SQL = """
+SELECT meter_id, channel, ts, value, heartbeat_s, received_ts FROM (
+  SELECT meter_id, channel, ts, CASE WHEN isnan(value) THEN NULL ELSE value END AS value, heartbeat_s, received_ts,
+         row_number() OVER (PARTITION BY meter_id, channel, ts
+                            ORDER BY received_ts DESC, CASE WHEN isnan(value) THEN NULL ELSE value END DESC NULLS LAST)
+           AS rn
+  FROM interval_reads) WHERE rn = 1
+"""
+
+ENERGY_SQL = f"SELECT * FROM ({SERIES_SQL}) WHERE channel = '1'"
+
+DEDUPE_FIRST_SQL = """
+SELECT meter_id, channel, ts, value, heartbeat_s, received_ts FROM (
+  SELECT meter_id, channel, ts, CASE WHEN isnan(value) THEN NULL ELSE value END AS value, heartbeat_s, received_ts,
+         row_number() OVER (PARTITION BY meter_id, channel, ts
+                            ORDER BY received_ts, CASE WHEN isnan(value) THEN NULL ELSE value END NULLS LAST) AS rn
+  FROM interval_reads) WHERE rn = 1
+"""
+
+INTERVAL_GAPS_SQL = f"""
+SELECT meter_id, channel, ts,
+       CASE WHEN lag(ts) OVER w IS NULL THEN 0.0 ELSE value - lag(value) OVER w END AS vd,
+       CASE WHEN lag(ts) OVER w IS NULL THEN 1.0 ELSE epoch(ts - lag(ts) OVER w) / 3600.0 END AS td,
+       CASE WHEN lag(ts) OVER w IS NULL THEN false ELSE epoch(ts - lag(ts) OVER w) <> 3600 END AS gap
+FROM ({SERIES_SQL}) WINDOW w AS (PARTITION BY meter_id, channel ORDER BY ts)
+"""
+
+DERIVE_READ_PERIODS_SQL = f"""
+SELECT meter_id, channel, ts, ts - to_seconds(heartbeat_s) AS start_ts FROM ({SERIES_SQL})
+"""
+
+USAGE_STATS_SQL = f"""
+SELECT meter_id, channel, sum(value) AS total, min(ts) AS first_ts, max(ts) AS last_ts,
+       epoch(max(ts) - min(ts)) / 86400.0 AS span_days, count(value) AS reads
+FROM ({SERIES_SQL}) GROUP BY ALL
+"""
+
+SLICE_SERIES_SQL = """
+SELECT DISTINCT meter_id, channel, ts, value FROM interval_reads
+WHERE channel IN ('1') AND value IS NOT NULL AND NOT isnan(value)
+  AND ts > TIMESTAMPTZ '2023-06-01 00:00:00+00' AND ts <= TIMESTAMPTZ '2023-09-01 00:00:00+00'
+"""
+
+MONTHLY_ZSCORE_SQL = f"""
+SELECT meter_id, ts, value,
+       CASE WHEN stddev_samp(value) OVER m <> 0 THEN (value - avg(value) OVER m) / stddev_samp(value) OVER m END AS z
+FROM ({ENERGY_SQL}) WHERE value IS NOT NULL
+WINDOW m AS (PARTITION BY meter_id, year(ts), month(ts))
+"""
+
+DST_FLAGS_SQL = f"""
+SELECT meter_id, channel, ts, td,
+       td <> 1 AND ((month(ts) = 3 AND day(ts) BETWEEN 8 AND 14) OR (month(ts) = 10 AND day(ts) = 31)
+                    OR (month(ts) = 11 AND day(ts) <= 7)) AS dst
+FROM ({INTERVAL_GAPS_SQL})
+"""
+
+PERIODIC_ZERO_SLOTS_SQL = f"""
+WITH s AS (SELECT *, avg(CASE WHEN value <= 0.01 THEN 1.0 ELSE 0.0 END)
+                       OVER (PARTITION BY meter_id, channel, isodow(ts), hour(ts)) AS pz FROM ({SERIES_SQL}))
+SELECT meter_id, channel, ts, pz, pz > 0 AND pz < 1 AS lr FROM s
+"""
+
+ZERO_READS_SQL = f"""
+WITH s AS (
+  SELECT s.*, timezone(coalesce(m.timezone, 'UTC'), s.ts) AS lt
+  FROM ({SERIES_SQL}) s LEFT JOIN meters m USING (meter_id)),
+c AS (SELECT *, avg(CASE WHEN value <= 0.01 THEN 1.0 ELSE 0.0 END)
+                  OVER (PARTITION BY meter_id, channel, isodow(lt), hour(lt), minute(lt)) AS commonness FROM s)
+SELECT meter_id, channel, ts, value AS v, commonness FROM c WHERE value <= 0.01
+"""
+
+LOAD_FACTOR_INTERVAL_SQL = f"""
+WITH g AS (SELECT meter_id, channel, max(value * 3600.0 / heartbeat_s) AS peak, count(*) AS count,
+                  sum(value * 3600.0 / heartbeat_s) AS s
+           FROM ({ENERGY_SQL}) WHERE value IS NOT NULL GROUP BY ALL)
+SELECT meter_id, channel, peak, count, CASE WHEN peak <> 0 THEN s / (peak * count) END AS factor,
+       coalesce(CASE WHEN peak <> 0 THEN s / (peak * count) END < 0.4 AND peak > 1000, false) AS flagged
+FROM g WHERE peak IS NOT NULL
+"""
+
+INTERPOLATE_FLAGGED_SQL = f"""
+WITH s AS (
+  SELECT meter_id, channel, ts, value, value IS NULL OR value < 0 OR value >= 999999 AS flag,
+         row_number() OVER (PARTITION BY meter_id, channel ORDER BY ts) AS pos
+  FROM ({SERIES_SQL})),
+n AS (
+  SELECT *,
+    last_value(CASE WHEN NOT flag THEN pos END IGNORE NULLS) OVER (PARTITION BY meter_id, channel ORDER BY pos
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pp,
+    last_value(CASE WHEN NOT flag THEN value END IGNORE NULLS) OVER (PARTITION BY meter_id, channel ORDER BY pos
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pv,
+    first_value(CASE WHEN NOT flag THEN pos END IGNORE NULLS) OVER (PARTITION BY meter_id, channel ORDER BY pos
+      ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS np,
+    first_value(CASE WHEN NOT flag THEN value END IGNORE NULLS) OVER (PARTITION BY meter_id, channel ORDER BY pos
+      ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nv
+  FROM s)
+SELECT meter_id, channel, ts, flag,
+       CASE WHEN NOT flag THEN value
+            WHEN pp IS NOT NULL AND np IS NOT NULL THEN pv + (nv - pv) * (pos - pp) / (np - pp)
+            WHEN pp IS NOT NULL THEN pv
+            ELSE value END AS lin
+FROM n
+"""
+
+ROLLING_SPIKE_DIP_SQL = f"""
+WITH s AS (SELECT * FROM ({SERIES_SQL})),
+a AS (SELECT *, avg(value) OVER w AS rm FROM s
+      WINDOW w AS (PARTITION BY meter_id, channel ORDER BY ts ROWS BETWEEN 360 PRECEDING AND 359 FOLLOWING)),
+b AS (SELECT *, value - rm AS mc FROM a),
+c AS (SELECT *, count(mc) OVER w AS n, avg(mc) OVER w AS m1, stddev_samp(mc) OVER w AS sd FROM b
+      WINDOW w AS (PARTITION BY meter_id, channel ORDER BY ts ROWS BETWEEN 360 PRECEDING AND 359 FOLLOWING))
+SELECT meter_id, channel, ts, rm, mc,
+       CASE WHEN n >= 10 THEN m1 END AS crm, CASE WHEN n >= 10 THEN sd END AS crsd,
+       coalesce(mc > CASE WHEN n >= 10 THEN m1 END + 3 * CASE WHEN n >= 10 THEN sd END, false) AS spike,
+       coalesce(mc < CASE WHEN n >= 10 THEN m1 END - 2 * CASE WHEN n >= 10 THEN sd END, false) AS dip
+FROM c
+"""
+
+MINMAX_SCALE_SQL = f"""
+WITH h AS (
+  SELECT meter_id, to_timestamp(ceil(epoch_us(ts) / 3600000000.0) * 3600) AS ts, sum(value) AS value
+  FROM ({ENERGY_SQL}) WHERE value IS NOT NULL GROUP BY ALL),
+b AS (SELECT *, min(value) OVER (PARTITION BY meter_id) AS lo, max(value) OVER (PARTITION BY meter_id) AS hi FROM h)
+SELECT meter_id, ts, value, CASE WHEN hi = lo THEN -0.5 ELSE (value - lo) / (hi - lo) - 0.5 END AS scaled FROM b
+"""
