@@ -33,7 +33,7 @@ def canon(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, Row):
-        return tuple(canon(x) for x in v)
+        return tuple(sorted((k, canon(x)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
         return tuple(sorted((k, canon(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):

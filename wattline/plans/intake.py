@@ -56,3 +56,24 @@ def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 
     logging.getLogger("wattline.intake").info("run outcomes: %s", {r["status"]: r["count"] for r in counts})
     return out
+
+
+# DuckDB SQL over the standard tables stating what the jobs return; the test
+# suite compares each job with its statement.
+
+_HOURS = ", ".join(f"h{i:02d}" for i in range(1, 25))
+
+WIDE_TO_LONG_SQL = f"""
+WITH d AS (SELECT *, try_strptime(trim(read_date), '%-m/%-d/%Y') AS day, [{_HOURS}] AS hrs FROM day_rows)
+SELECT utility, source_file, trim(account) AS account, channel, units,
+       CAST(day AS TIMESTAMP) + to_hours(CAST(k AS BIGINT)) AS ts, hrs[k] AS value
+FROM d, range(1, 25) r(k) WHERE day IS NOT NULL
+"""
+
+GATE_ZERO_CHANNELS_SQL = f"""
+WITH d AS (SELECT *, len(list_filter([{_HOURS}], lambda x: x IS NOT NULL AND x <> 0)) AS nz FROM day_rows),
+p AS (SELECT *, sum(nz) OVER (PARTITION BY utility, trim(account), channel) / (24.0 * count(*) OVER (
+        PARTITION BY utility, trim(account), channel)) AS p FROM d)
+SELECT utility, source_file, account, read_date, channel, units, p FROM p
+WHERE p > 0.7 OR (p >= 0.4 AND nz > 0)
+"""

@@ -48,3 +48,17 @@ def account_batches(pages: DataFrame, requested: DataFrame, size: int = 5) -> Da
     """
     listed = N.extract_account_rows(pages)
     return N.batch_accounts(N.match_accounts(requested, listed), size)
+
+
+# DuckDB SQL over the standard tables stating what the job returns; the test
+# suite compares the job with its statement.
+
+CLASSIFY_UTILITY_SQL = """
+WITH a AS (SELECT DISTINCT message_id,
+                  unnest(regexp_extract_all(replace(replace(body, ' - ', ''), '-', ''), '[0-9]{10,}')) AS account
+           FROM notices)
+SELECT message_id, account,
+       CASE WHEN starts_with(account, '80') THEN 'PSNH' WHEN starts_with(account, '51') THEN 'CLP'
+            WHEN starts_with(account, '54') THEN 'WMECO' ELSE 'NSTAR_NGRID' END AS utility
+FROM a
+"""

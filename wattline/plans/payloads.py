@@ -43,3 +43,25 @@ def forecast_repair_and_score(spark: SparkSession, folder: str, shift_hours: int
     target = out_dir or run_dir(spark, "forecast_repair_and_score")
     return PL.forecast_repair_and_score(_files(spark, folder), table(spark, folder, "interval_reads"), target,
                                         shift_hours, pairs)
+
+
+# DuckDB SQL over the standard tables stating what the jobs return; the test
+# suite compares each job with its statement.
+
+LATEST_PAYLOADS_SQL = """
+WITH k AS (
+  SELECT *, CASE WHEN read_only THEN 'history' WHEN NOT read_only THEN 'forecast'
+                 WHEN list_contains(tags, 'ingestion') THEN 'history'
+                 WHEN list_contains(tags, 'response') THEN 'forecast' END AS kind
+  FROM payload_files)
+SELECT meter_id, kind, file_id, filename, updated_ts FROM (
+  SELECT *, row_number() OVER (PARTITION BY meter_id, kind ORDER BY updated_ts DESC, created_ts DESC, filename DESC) rn
+  FROM k WHERE kind IS NOT NULL) WHERE rn = 1
+"""
+
+RECENT_FILES_SQL = """
+WITH top AS (SELECT file_id, filename, updated_ts FROM payload_files ORDER BY updated_ts DESC, file_id DESC LIMIT 50)
+SELECT * FROM top
+WHERE ends_with(lower(filename), '.csv')
+  AND updated_ts > (SELECT max(updated_ts) FROM payload_files) - INTERVAL 3 DAY
+"""

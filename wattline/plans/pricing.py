@@ -27,3 +27,40 @@ def request_meter_counts(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_annual_usage(spark: SparkSession, folder: str, top: int = 500) -> DataFrame:
     return P.reconcile_annual_usage(billing_periods(table(spark, folder, "scalar_reads")), energy_series(spark, folder),
                                     table(spark, folder, "flow_runs"), top)
+
+
+# DuckDB SQL over the standard tables stating what the jobs return; the test
+# suite compares each job with its statement.
+
+QUEUE_SLA_SQL = """
+WITH pip AS (
+  SELECT request_id, arg_max(status, (created_ts, activity_id)) AS st, arg_max(completed_ts, (created_ts, activity_id)) AS c
+  FROM request_activities WHERE activity_type = 'Perform Initial Pricing' GROUP BY request_id),
+d AS (
+  SELECT r.*, coalesce(pip.st <> 'Not Started', false) AS started, CAST(pip.c AS DATE) AS done,
+         date_diff('day', r.receipt_date, r.due_date) AS dd, dayofweek(r.due_date) + 1 AS wdue,
+         dayofweek(r.receipt_date) + 1 AS wrec
+  FROM pricing_requests r LEFT JOIN pip USING (request_id))
+SELECT request_id,
+  CAST(dd - 2 * floor(dd / 7) - 2 * CAST(wdue < wrec AS INT) + CAST(wrec = 7 AS INT) - CAST(wdue = 7 AS INT) + 1 AS INT),
+  CASE WHEN due_date < done THEN 'N'
+       WHEN done IS NULL AND active = 'Y' AND due_date < DATE '2024-03-07' THEN 'N'
+       WHEN done IS NOT NULL THEN 'Y' END,
+  CAST(date_diff('day', CAST(created_ts AS DATE), due_date) AS INT),
+  CAST(CASE WHEN done IS NULL THEN date_diff('day', DATE '2024-03-07', due_date) ELSE 0 END AS INT),
+  CAST(10 * CAST(started OR validated_date IS NOT NULL AS INT) + 10 * CAST(started AS INT)
+       + 10 * CAST(done IS NOT NULL AS INT) AS INT)
+FROM d
+"""
+
+REQUEST_METER_COUNTS_SQL = """
+WITH m AS (SELECT DISTINCT contract_id AS quote_num, meter_id FROM contract_items),
+i AS (SELECT DISTINCT meter_id FROM interval_reads WHERE value IS NOT NULL),
+s AS (SELECT DISTINCT meter_id FROM scalar_reads WHERE value IS NOT NULL),
+g AS (SELECT m.quote_num, list_sort(list(DISTINCT split_part(m.meter_id, '_', 2))) AS utilities,
+             count(*) AS meters, count(i.meter_id) AS ir,
+             count(*) FILTER (WHERE s.meter_id IS NOT NULL AND i.meter_id IS NULL) AS sr
+      FROM m LEFT JOIN i USING (meter_id) LEFT JOIN s USING (meter_id) GROUP BY m.quote_num)
+SELECT r.request_id, coalesce(g.utilities, []), coalesce(g.meters, 0), coalesce(g.ir, 0), coalesce(g.sr, 0)
+FROM pricing_requests r LEFT JOIN g USING (quote_num)
+"""
