@@ -20,8 +20,11 @@ def zone(tz: Column) -> Column:
 
 
 def to_local(ts: Column, tz: Column) -> Column:
-    """UTC instant to the wall time of zone ``tz`` (``timestamp_ntz``)."""
-    return F.convert_timezone(F.lit("UTC"), tz, ts.cast("timestamp_ntz"))
+    """UTC instant to the wall time of zone ``tz`` (``timestamp_ntz``).
+
+    Relies on the session zone being UTC (``wattline.session.configure``).
+    """
+    return F.from_utc_timestamp(ts, tz).cast("timestamp_ntz")
 
 
 def from_local(wall: Column, tz: Column) -> Column:

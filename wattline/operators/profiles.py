@@ -69,23 +69,33 @@ def resolve_profile(meters: DataFrame, profiles: DataFrame, overrides: Mapping[s
     return m.select("meter_id", "profile_id", status.alias("status"))
 
 
-def localize_profile(profiles: DataFrame, meters: DataFrame) -> DataFrame:
+def localize_profile(profiles: DataFrame, meters: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Every 'Usage' profile on the UTC hour axis of every meter zone in use.
 
     value at UTC hour ts = the profile value at the zone's wall time of ts.
     The skipped spring hour is never used; the repeated autumn hour gives two
-    UTC rows with the same value.
+    UTC rows with the same value.  ``pairs`` (profile_id, timezone) limits
+    the work to the combinations meters actually use.
     """
     usage = profiles.filter(F.col("classifier") == USAGE).select("profile_id", "local_ts", "value")
-    zones = meters.select(F.col("timezone")).filter(F.col("timezone").isNotNull()).distinct()
     bounds = usage.groupBy("profile_id").agg(F.min("local_ts").alias("_lo"), F.max("local_ts").alias("_hi"))
-    # Zones in use are few (a bounded list of IANA names): broadcast them.
-    grid = bounds.withColumn("_k", F.lit(1)).join(F.broadcast(zones.withColumn("_k", F.lit(1))), "_k").drop("_k")
+    if pairs is not None:
+        grid = bounds.join(pairs.select("profile_id", "timezone").distinct(), "profile_id")
+    else:
+        zones = meters.select(F.col("timezone")).filter(F.col("timezone").isNotNull()).distinct()
+        # Zones are IANA names, a list bounded by the tz database (a few
+        # hundred at most), so broadcasting them is safe at any scale.
+        grid = bounds.withColumn("_k", F.lit(1)).join(F.broadcast(zones.withColumn("_k", F.lit(1))), "_k").drop("_k")
     lo = F.timestamp_micros(
         (F.floor(F.unix_micros(F.col("_lo").cast("timestamp")) / HOUR_US).cast("long") - 48) * HOUR_US
     )
     hi = F.timestamp_micros((F.floor(F.unix_micros(F.col("_hi").cast("timestamp")) / HOUR_US).cast("long") + 48) * HOUR_US)
-    grid = grid.withColumn("ts", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 HOUR"))))
+    # Explode days first and spread them over the cluster, then hours, so
+    # that one (profile, zone) pair's three years never sit in one task.
+    days = grid.withColumn("_day", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))))
+    days = days.repartition("profile_id", "timezone", "_day")
+    last = F.least(F.col("_day") + F.expr("INTERVAL 23 HOURS"), hi)
+    grid = days.withColumn("ts", F.explode(F.sequence(F.col("_day"), last, F.expr("INTERVAL 1 HOUR")))).drop("_day")
     grid = grid.withColumn("local_ts", to_local(F.col("ts"), F.col("timezone")))
     grid = grid.filter((F.col("local_ts") >= F.col("_lo")) & (F.col("local_ts") <= F.col("_hi")))
     out = grid.join(usage, ["profile_id", "local_ts"], "left")
@@ -102,10 +112,12 @@ def meter_profiles(meters: DataFrame, profiles: DataFrame, overrides=None) -> Da
 def profile_running(profiles: DataFrame, meters: DataFrame) -> DataFrame:
     """Localised profiles with running sums and running counts of known hours.
 
-    Zones are those of the meters plus UTC (meters without a zone).
+    Only the (profile, zone) pairs of meters whose profile resolves are
+    placed (a meter without a zone uses UTC).  The result is bounded by the
+    profile table times the zones in use, not by the number of meters.
     """
-    zmeters = meters.select("meter_id", zone(F.col("timezone")).alias("timezone"))
-    loc = localize_profile(profiles, zmeters)
+    pairs = meter_profiles(meters, profiles).select("profile_id", "timezone").distinct()
+    loc = localize_profile(profiles, meters, pairs)
     w = Window.partitionBy("profile_id", "timezone").orderBy("ts").rowsBetween(Window.unboundedPreceding,
                                                                                Window.currentRow)
     return (
@@ -136,15 +148,16 @@ def with_profile_sum(periods: DataFrame, running: DataFrame, start: str, stop: s
     return d.withColumn(out, F.when(ok, F.col("_bs") - F.col("_as"))).drop("_a", "_b", "_as", "_an", "_bs", "_bn")
 
 
-def profile_factors(periods: DataFrame, meters: DataFrame, profiles: DataFrame) -> DataFrame:
+def profile_factors(periods: DataFrame, meters: DataFrame, profiles: DataFrame, mp: DataFrame | None = None,
+                    run: DataFrame | None = None) -> DataFrame:
     """Scale factor of each billing period against its profile, and the meter's correction.
 
     factor = value / P(start, stop]; correction = Σ(factor·hours) / Σ hours
     over periods with a factor.  Only periods with a value, only meters whose
     profile resolves.
     """
-    mp = meter_profiles(meters, profiles)
-    run = profile_running(profiles, meters)
+    mp = mp if mp is not None else meter_profiles(meters, profiles)
+    run = run if run is not None else profile_running(profiles, meters)
     d = periods.filter(F.col("value").isNotNull()).join(mp, "meter_id")
     d = with_profile_sum(d, run, "start_ts", "stop_ts", "profile_sum")
     d = d.withColumn("hours", (F.unix_micros("stop_ts") - F.unix_micros("start_ts")) / HOUR_US)
@@ -155,7 +168,8 @@ def profile_factors(periods: DataFrame, meters: DataFrame, profiles: DataFrame)
     return d.withColumn("correction", F.when(den > 0, num / den))
 
 
-def estimate_scalar_reads(periods: DataFrame, meters: DataFrame, profiles: DataFrame) -> DataFrame:
+def estimate_scalar_reads(periods: DataFrame, meters: DataFrame, profiles: DataFrame, mp: DataFrame | None = None,
+                          run: DataFrame | None = None) -> DataFrame:
     """Estimates for flagged (read_type 'E') or missing billing reads.
 
     estimate = correction × P(start, stop], the correction learnt from the
@@ -163,9 +177,9 @@ def estimate_scalar_reads(periods: DataFrame, meters: DataFrame, profiles: DataF
     """
     flagged = (F.col("read_type") == "E") | F.col("value").isNull()
     good = periods.filter(~flagged)
-    corr = profile_factors(good, meters, profiles).select("meter_id", "correction").distinct()
-    mp = meter_profiles(meters, profiles)
-    run = profile_running(profiles, meters)
+    mp = mp if mp is not None else meter_profiles(meters, profiles)
+    run = run if run is not None else profile_running(profiles, meters)
+    corr = profile_factors(good, meters, profiles, mp, run).select("meter_id", "correction").distinct()
     bad = periods.filter(flagged).join(mp, "meter_id")
     bad = with_profile_sum(bad, run, "start_ts", "stop_ts", "_p").join(corr, "meter_id")
     est = F.col("correction") * F.col("_p")
@@ -176,15 +190,16 @@ def _local_month_start(ts: Column, tz: Column) -> Column:
     return from_local(F.date_trunc("MONTH", to_local(ts, tz)).cast("timestamp_ntz"), tz)
 
 
-def complete_partial_months(periods: DataFrame, meters: DataFrame, profiles: DataFrame) -> DataFrame:
+def complete_partial_months(periods: DataFrame, meters: DataFrame, profiles: DataFrame, mp: DataFrame | None = None,
+                            run: DataFrame | None = None) -> DataFrame:
     """Extend each meter's billing history at both ends to whole local months.
 
     The added head (m, a] is worth first value × P(m, a] / P(a, b]; the tail
     (b, e] last value × P(b, e] / P(a, b].  A null or zero profile sum used
     here rejects the meter.
     """
-    mp = meter_profiles(meters, profiles)
-    run = profile_running(profiles, meters)
+    mp = mp if mp is not None else meter_profiles(meters, profiles)
+    run = run if run is not None else profile_running(profiles, meters)
     d = periods.filter(F.col("value").isNotNull()).join(mp, "meter_id")
     w = Window.partitionBy("meter_id").orderBy("start_ts", "stop_ts")
     wd = Window.partitionBy("meter_id").orderBy(F.col("start_ts").desc(), F.col("stop_ts").desc())
@@ -218,15 +233,16 @@ def complete_partial_months(periods: DataFrame, meters: DataFrame, profiles: Dat
     return base.unionByName(head).unionByName(tail)
 
 
-def scalar_to_interval(completed: DataFrame, meters: DataFrame, profiles: DataFrame) -> DataFrame:
+def scalar_to_interval(completed: DataFrame, meters: DataFrame, profiles: DataFrame, mp: DataFrame | None = None,
+                       run: DataFrame | None = None) -> DataFrame:
     """Spread billing totals over hours along the meter's profile.
 
     value(ts) = profile(ts) × value / P(start, stop] of the period holding ts;
     an hour between two periods takes the next one.  A null or zero profile
     sum rejects the meter.
     """
-    mp = meter_profiles(meters, profiles)
-    run = profile_running(profiles, meters)
+    mp = mp if mp is not None else meter_profiles(meters, profiles)
+    run = run if run is not None else profile_running(profiles, meters)
     d = completed.join(mp, "meter_id")
     d = with_profile_sum(d, run, "start_ts", "stop_ts", "_p")
     whole = Window.partitionBy("meter_id")
