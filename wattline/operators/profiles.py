@@ -425,3 +425,54 @@ def energy_sum_check(series: DataFrame, periods: DataFrame, threshold: float = 2
         F.coalesce(F.col("count"), F.lit(0)).alias("count"), missing.alias("missing"),
         F.coalesce(off, F.lit(False)).alias("flagged"),
     )
+
+
+# ------------------------------------------------------------ forecasting
+
+
+def monthly_horizon(meters: DataFrame, as_of: str = "2024-03-10", months_forward: int = 12,
+                    reset_month_day: int = 15) -> DataFrame:
+    """meter_id → end_ts: local midnight on the first of as_of's month plus the months forward.
+
+    One month more from ``reset_month_day`` on; billing forecasts end on a
+    month boundary.
+    """
+    import datetime as dt
+
+    d = dt.date.fromisoformat(as_of)
+    months = months_forward + (1 if d.day >= reset_month_day else 0)
+    first = F.make_timestamp_ntz(F.lit(d.year), F.lit(d.month), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    tz = zone(F.col("timezone"))
+    return meters.select("meter_id", from_local(F.timestamp_add("MONTH", F.lit(months), first), tz).alias("end_ts"))
+
+
+def profile_forecast(factors: DataFrame, run: DataFrame, mp: DataFrame, horizon: DataFrame) -> DataFrame:
+    """Hourly forecast = the meter's profile × its calendar-shifted correction factor.
+
+    ``factors`` holds (meter_id, ts, factor) of the billed past; the last
+    year of factors is repeated by calendar position up to each meter's
+    end_ts, and the localised profile is extended in weekday-aligned blocks
+    to the same horizon.  Nulls are back-filled from the next value and
+    values at or below zero become 0.01.
+    """
+    from wattline.operators.forecast import extend_series
+
+    last_end = horizon.agg(F.max("end_ts")).first()[0]
+    until = str(last_end) if last_end is not None else "1970-01-01 00:00:00"
+    shifted = shift_factors(factors, until).join(horizon, "meter_id").filter(F.col("ts") <= F.col("end_ts"))
+    prof = run.select("profile_id", "timezone", "ts", "value")
+    ext = extend_series(prof, until, keys=("profile_id", "timezone")).select("profile_id", "timezone", "ts",
+                                                                            F.col("value").alias("_pv"))
+    d = shifted.join(mp, "meter_id").join(ext, ["profile_id", "timezone", "ts"], "left")
+    d = d.select("meter_id", "ts", (F.col("_pv") * F.col("factor")).alias("value"))
+    return finalize_forecast(d)
+
+
+def finalize_forecast(d: DataFrame) -> DataFrame:
+    """Back-fill nulls from the next non-null value of the meter, then lift values <= 0 to 0.01."""
+    from pyspark.sql import Window as W
+
+    back = W.partitionBy("meter_id").orderBy(F.col("ts").desc()).rowsBetween(W.unboundedPreceding, W.currentRow)
+    filled = F.coalesce(F.col("value"), F.last("value", ignorenulls=True).over(back))
+    d = d.withColumn("value", filled)
+    return d.withColumn("value", F.when(F.col("value") <= 0, F.lit(0.01)).otherwise(F.col("value")))

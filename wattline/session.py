@@ -48,3 +48,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder (reliable, not local)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_code() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Grouped-map functions (``applyInPandas``) then run on executors that do
+    not have the package installed, as a cluster without ``--py-files``.
+    """
+    from pyspark import cloudpickle
+
+    import wattline
+
+    try:
+        cloudpickle.register_pickle_by_value(wattline)
+    except ValueError:
+        pass
