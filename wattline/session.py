@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +19,16 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Where the setting is missing (a local session), a fresh folder is made
-    and registered as the checkpoint folder, so later calls agree.
+    Where the setting is missing, a folder below the session's warehouse
+    folder (shared storage on a cluster) is used and registered as the
+    checkpoint folder, so later calls agree.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = tempfile.mkdtemp(prefix="wattline-")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
+        path = f"{warehouse.rstrip('/')}/_wattline_shared"
         spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
