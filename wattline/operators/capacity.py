@@ -155,7 +155,9 @@ def tag_for_year(tags: DataFrame, year: int, tag_type: str = CAPACITY, non_null:
 
     Re-issued tags: greatest updated_ts wins, then the greater tag.
     """
-    t = tags.filter((F.col("tag_type") == tag_type) & (F.year("start_ts") == year))
+    # A range on start_ts (not year(start_ts)) so the filter reaches the Parquet scan.
+    lo, hi = F.lit(f"{year}-01-01 00:00:00").cast("timestamp"), F.lit(f"{year + 1}-01-01 00:00:00").cast("timestamp")
+    t = tags.filter((F.col("tag_type") == tag_type) & (F.col("start_ts") >= lo) & (F.col("start_ts") < hi))
     if non_null:
         t = t.filter(F.col("tag").isNotNull())
     best = F.max_by("tag", F.struct(F.col("updated_ts"), F.col("tag")))

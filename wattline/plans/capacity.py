@@ -161,3 +161,19 @@ axis AS (SELECT DISTINCT m.contract_uid, s.ts FROM m JOIN s USING (meter_id))
 SELECT a.contract_uid, m.meter_id, a.ts, s.value
 FROM axis a JOIN m USING (contract_uid) LEFT JOIN s ON s.meter_id = m.meter_id AND s.ts = a.ts
 """
+
+STAGE_TAG_UPLOAD_SQL = """
+WITH t AS (SELECT meter_id, arg_max(tag, (updated_ts, tag)) AS tag FROM capacity_tags
+           WHERE tag_type = 'CAPACITY_TAG_OVRD' AND year(start_ts) = 2024 AND tag IS NOT NULL GROUP BY meter_id),
+e AS (SELECT meter_id, unnest(tags) AS e, unnest(generate_series(1, len(tags))) AS pos FROM meters),
+l AS (SELECT meter_id, e.properties AS props FROM (
+        SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY e.version DESC, pos DESC) rn FROM e
+        WHERE e.tag = 'metadata') WHERE rn = 1),
+k AS (SELECT meter_id,
+             list_last(list_filter(props, lambda x: x.key = 'market')).value AS market,
+             list_last(list_filter(props, lambda x: x.key = 'discocode')).value AS disco,
+             list_last(list_filter(props, lambda x: x.key = 'accountnumber')).value AS acct FROM l)
+SELECT market || '_' || disco || '_' || acct AS meter_key, arg_max(t.tag, t.meter_id) AS tag
+FROM t JOIN k USING (meter_id)
+WHERE market IS NOT NULL AND disco IS NOT NULL AND acct IS NOT NULL GROUP BY 1
+"""

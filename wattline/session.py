@@ -11,8 +11,12 @@ UTC = "UTC"
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Fix the session zone to UTC: every instant in the tables is UTC."""
+    """Fix the session zone to UTC (every instant in the tables is UTC) and keep
+    adaptive execution on, with skewed-join splitting, so hot meters or
+    contracts are split at run time."""
     spark.conf.set("spark.sql.session.timeZone", UTC)
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     return spark
 
 
