@@ -18,6 +18,7 @@ CASES = [
     (series.interpolate_flagged, series.INTERPOLATE_FLAGGED_SQL, {}),
     (series.rolling_spike_dip, series.ROLLING_SPIKE_DIP_SQL, {}),
     (series.minmax_scale, series.MINMAX_SCALE_SQL, {}),
+    (series.validate_and_estimate, series.VALIDATE_AND_ESTIMATE_SQL, {}),
 ]
 
 

@@ -65,3 +65,38 @@ SELECT * FROM top
 WHERE ends_with(lower(filename), '.csv')
   AND updated_ts > (SELECT max(updated_ts) FROM payload_files) - INTERVAL 3 DAY
 """
+
+PAYLOAD_INTERVAL_READS_SQL = """
+WITH f AS (SELECT file_id, meter_id, body FROM payload_files WHERE json_valid(body)),
+b AS (SELECT file_id, meter_id, unnest(list_zip(bl, range(len(bl)))) AS z FROM (
+        SELECT file_id, meter_id, json_extract(body, '$.account.timeseriesdataidr[*]') AS bl FROM f)),
+r AS (SELECT file_id, meter_id, CAST(z[2] AS INTEGER) AS block_pos,
+             json_extract_string(z[1], '$.channel') AS channel,
+             TRY_CAST(json_extract_string(z[1], '$.heartbeat') AS BIGINT) AS heartbeat_s,
+             json_extract(z[1], '$.reads[*]') AS rl FROM b),
+e AS (SELECT file_id, meter_id, block_pos, channel, heartbeat_s, unnest(list_zip(rl, range(len(rl)))) AS z FROM r)
+SELECT file_id, meter_id, block_pos, CAST(z[2] AS INTEGER) AS read_pos, channel, heartbeat_s,
+       TRY_CAST(json_extract_string(z[1], '$.t') AS TIMESTAMPTZ) AS ts,
+       TRY_CAST(trim(json_extract_string(z[1], '$.v')) AS DOUBLE) AS value
+FROM e
+"""
+
+PAYLOAD_SCALAR_READS_SQL = """
+WITH b AS (SELECT file_id, meter_id, unnest(list_zip(sl, range(len(sl)))) AS z FROM (
+        SELECT file_id, meter_id, json_extract(body, '$.account.timeseriesdatascalar[*]') AS sl
+        FROM payload_files WHERE json_valid(body)))
+SELECT file_id, meter_id, CAST(z[2] AS INTEGER) AS pos,
+       TRY_CAST(json_extract_string(z[1], '$.start') AS TIMESTAMPTZ) AS start_ts,
+       TRY_CAST(json_extract_string(z[1], '$.stop') AS TIMESTAMPTZ) AS stop_ts,
+       TRY_CAST(trim(json_extract_string(z[1], '$.v')) AS DOUBLE) AS value
+FROM b
+"""
+
+PAYLOAD_CAPACITY_TAGS_SQL = """
+WITH c AS (SELECT meter_id, unnest(json_extract(body, '$.account.captag[*]')) AS c
+           FROM payload_files WHERE json_valid(body))
+SELECT DISTINCT meter_id, TRY_CAST(json_extract_string(c, '$.start') AS TIMESTAMPTZ) AS start_ts,
+       TRY_CAST(json_extract_string(c, '$.stop') AS TIMESTAMPTZ) AS stop_ts,
+       TRY_CAST(trim(json_extract_string(c, '$.v')) AS DOUBLE) AS tag
+FROM c
+"""

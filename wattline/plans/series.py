@@ -221,3 +221,44 @@ WITH h AS (
 b AS (SELECT *, min(value) OVER (PARTITION BY meter_id) AS lo, max(value) OVER (PARTITION BY meter_id) AS hi FROM h)
 SELECT meter_id, ts, value, CASE WHEN hi = lo THEN -0.5 ELSE (value - lo) / (hi - lo) - 0.5 END AS scaled FROM b
 """
+
+VALIDATE_AND_ESTIMATE_SQL = f"""
+WITH s AS ({SERIES_SQL}),
+a AS (
+  SELECT meter_id, channel, ts, value AS v, isodow(ts) - 1 AS d, hour(ts) AS h, month(ts) AS mon,
+         avg(CASE WHEN value <= 0.01 THEN 1.0 ELSE 0.0 END)
+           OVER (PARTITION BY meter_id, channel, isodow(ts), hour(ts)) AS pz,
+         lag(ts) OVER w AS pts, lag(value) OVER w AS pv, avg(value) OVER r AS rm, row_number() OVER w AS pos
+  FROM s WINDOW w AS (PARTITION BY meter_id, channel ORDER BY ts),
+                r AS (PARTITION BY meter_id, channel ORDER BY ts ROWS BETWEEN 360 PRECEDING AND 359 FOLLOWING)),
+b AS (SELECT *, v - rm AS mc FROM a),
+c AS (SELECT *, count(mc) OVER r AS n, avg(mc) OVER r AS m1, stddev_samp(mc) OVER r AS sd FROM b
+      WINDOW r AS (PARTITION BY meter_id, channel ORDER BY ts ROWS BETWEEN 360 PRECEDING AND 359 FOLLOWING)),
+e AS (
+  SELECT *, pz > 0 AND pz < 1 AS lr,
+         CASE WHEN pts IS NULL THEN 0.0 ELSE v - pv END AS vd,
+         CASE WHEN pts IS NULL THEN 1.0 ELSE epoch(ts - pts) / 3600.0 END AS td,
+         CASE WHEN pts IS NULL THEN false ELSE epoch(ts - pts) <> 3600 END AS gap,
+         CASE WHEN n >= 10 THEN m1 END AS crm, CASE WHEN n >= 10 THEN sd END AS crsd, v IS NULL AS na
+  FROM c),
+f AS (
+  SELECT *, coalesce(mc > crm + 3 * crsd, false) AS spike, coalesce(mc < crm - 2 * crsd, false) AS dip FROM e),
+g AS (SELECT *, lr OR gap OR spike OR dip OR na AS err FROM f),
+i AS (
+  SELECT *, CASE WHEN NOT err THEN v END AS interp,
+    last_value(CASE WHEN NOT err THEN pos END IGNORE NULLS) OVER (PARTITION BY meter_id, channel ORDER BY pos
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pp,
+    last_value(CASE WHEN NOT err THEN v END IGNORE NULLS) OVER (PARTITION BY meter_id, channel ORDER BY pos
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ppv,
+    first_value(CASE WHEN NOT err THEN pos END IGNORE NULLS) OVER (PARTITION BY meter_id, channel ORDER BY pos
+      ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS np,
+    first_value(CASE WHEN NOT err THEN v END IGNORE NULLS) OVER (PARTITION BY meter_id, channel ORDER BY pos
+      ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS npv
+  FROM g)
+SELECT meter_id, channel, ts, v, d, h, mon, pz, lr, vd, td, gap, rm, mc, crm, crsd, spike, dip, na, err, interp,
+       CASE WHEN NOT err THEN v
+            WHEN pp IS NOT NULL AND np IS NOT NULL THEN ppv + (npv - ppv) * (pos - pp) / (np - pp)
+            WHEN pp IS NOT NULL THEN ppv
+            ELSE v END AS lin
+FROM i
+"""
