@@ -25,9 +25,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    ckpt = str(tmp_path_factory.mktemp("checkpoints"))
     s = (
         SparkSession.builder.master("local[4]")
         .appName("wattline-tests")
+        .config("spark.checkpoint.dir", ckpt)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -35,10 +37,8 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        ckpt = str(tmp_path_factory.mktemp("checkpoints"))
-        s.conf.set("spark.checkpoint.dir", ckpt)
-        s.sparkContext.setCheckpointDir(ckpt)
+    if not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir", ckpt))
     yield s
 
 

@@ -23,18 +23,18 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Where the setting is missing, a folder below the session's warehouse
-    folder (shared storage on a cluster) is used and registered as the
-    checkpoint folder, so later calls agree.
+    Where the setting is missing (and no checkpoint folder was set on the
+    context), a folder below the session's warehouse folder (shared storage
+    on a cluster) becomes the context's checkpoint folder, so later calls
+    agree.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        path = f"{warehouse.rstrip('/')}/_wattline_shared"
-        spark.conf.set("spark.checkpoint.dir", path)
-        spark.sparkContext.setCheckpointDir(path)
+        spark.sparkContext.setCheckpointDir(f"{warehouse.rstrip('/')}/_wattline_shared")
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
