@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.time import to_local, zone
 from wattline.operators.validation import centred_frame
-from wattline.session import ship_code
+from wattline.session import cut_lineage, ship_code
 
 ship_code()
 
@@ -61,8 +61,11 @@ def periodicity_outliers(series: DataFrame, meters: DataFrame, nr_mads: float =
     """
     good = series.filter(F.col("value").isNotNull())
     rates = rows_per_hour(good)
-    d = good.join(rates, KEYS)
-    distinct_rates = sorted({row["r"] for row in rates.select("r").distinct().collect() if row["r"]})
+    # The series feeds one branch per read rate and the list of rates, so it
+    # is materialised once (reliably, in the shared checkpoint folder)
+    # rather than rebuilt for each.
+    d = cut_lineage(good.join(rates, KEYS).select("meter_id", "channel", "ts", "value", "r"))
+    distinct_rates = sorted({row["r"] for row in d.select("r").distinct().collect() if row["r"]})
     parts = [_periodicity_for_rate(d.filter(F.col("r") == r), r, nr_mads, window) for r in distinct_rates]
     if not parts:
         return series.sparkSession.createDataFrame(
