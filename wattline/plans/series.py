@@ -262,3 +262,29 @@ SELECT meter_id, channel, ts, v, d, h, mon, pz, lr, vd, td, gap, rm, mc, crm, cr
             ELSE v END AS lin
 FROM i
 """
+
+APPLY_LOAD_GROWTH_SQL = f"""
+WITH z AS (
+  SELECT meter_id, ts, value, avg(value) OVER m AS mean, stddev_samp(value) OVER m AS sd,
+         CASE WHEN stddev_samp(value) OVER m <> 0 THEN (value - avg(value) OVER m) / stddev_samp(value) OVER m END AS z
+  FROM ({ENERGY_SQL}) WHERE value IS NOT NULL WINDOW m AS (PARTITION BY meter_id, year(ts), month(ts))),
+y AS (SELECT *, year(ts) - 2023 AS k, row_number() OVER (PARTITION BY meter_id, year(ts) ORDER BY ts) - 1 AS i,
+             count(*) OVER (PARTITION BY meter_id, year(ts)) AS n FROM z),
+r AS (SELECT *, CASE WHEN k BETWEEN 1 AND 3 THEN 1 + k * i / n END AS ramp FROM y),
+f AS (SELECT *, CASE WHEN k <= 0 THEN 1.0 WHEN k <= 3 THEN ramp
+                     ELSE coalesce(max(ramp) OVER (PARTITION BY meter_id), 1.0) END AS factor FROM r)
+SELECT meter_id, ts, factor,
+       CASE WHEN z IS NULL THEN value ELSE mean + (CASE WHEN z > 0 THEN z * factor ELSE z END) * sd END AS grown
+FROM f
+"""
+
+RESAMPLE_DAILY_SQL = f"""
+WITH s AS (SELECT s.*, coalesce(m.timezone, 'UTC') AS tz FROM ({SERIES_SQL}) s LEFT JOIN meters m USING (meter_id)
+           WHERE s.value IS NOT NULL)
+SELECT meter_id, channel,
+       CASE WHEN heartbeat_s < 86400
+            THEN timezone(tz, date_trunc('day', timezone(tz, ts - to_seconds(heartbeat_s))) + INTERVAL 1 DAY)
+            ELSE ts END AS ts,
+       sum(value) AS value, count(value) AS count
+FROM s GROUP BY ALL
+"""

@@ -47,3 +47,28 @@ def short_term_forecast(spark: SparkSession, folder: str, start: str = START, en
     return ST.short_term_forecast(_hourly(spark, folder), _examples(spark, folder, gap_days, ()),
                                   table(spark, folder, "meters"), table(spark, folder, "profiles"), start, end,
                                   gap_days, history_days)
+
+
+# DuckDB SQL over the standard tables stating what the job returns; the test
+# suite compares the job with its statement.
+
+APPLY_LOAD_LOSSES_SQL = """
+WITH s AS (
+  SELECT meter_id, ts, value FROM (
+    SELECT meter_id, ts, CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
+           row_number() OVER (PARTITION BY meter_id, channel, ts
+                              ORDER BY received_ts DESC, CASE WHEN isnan(value) THEN NULL ELSE value END DESC NULLS LAST)
+             AS rn
+    FROM interval_reads WHERE channel = '1') WHERE rn = 1 AND value IS NOT NULL),
+h AS (SELECT meter_id, to_timestamp(ceil(epoch_us(ts) / 3600000000.0) * 3600) AS ts, sum(value) AS value
+      FROM s GROUP BY ALL),
+e AS (SELECT meter_id, unnest(tags) AS e, unnest(generate_series(1, len(tags))) AS pos FROM meters),
+lvl AS (SELECT meter_id, list_last(list_filter(e.properties, lambda x: x.key = 'tension_lvl')).value AS raw
+        FROM (SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY e.version DESC, pos DESC) rn FROM e
+              WHERE e.tag = 'premise') WHERE rn = 1),
+loss AS (SELECT classifier AS level, CAST(local_ts AS TIMESTAMPTZ) AS ts, avg(value) AS loss FROM profiles
+         WHERE profile_id = 'load_losses' GROUP BY ALL)
+SELECT h.meter_id, h.ts, loss.loss, h.value * (1 + loss.loss) AS value
+FROM h LEFT JOIN lvl USING (meter_id)
+LEFT JOIN loss ON loss.level = CASE WHEN lvl.raw = 'BTE' THEN 'BT' ELSE lvl.raw END AND loss.ts = h.ts
+"""
