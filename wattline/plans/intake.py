@@ -77,3 +77,8 @@ p AS (SELECT *, sum(nz) OVER (PARTITION BY utility, trim(account), channel) / (2
 SELECT utility, source_file, account, read_date, channel, units, p FROM p
 WHERE p > 0.7 OR (p >= 0.4 AND nz > 0)
 """
+
+SPLIT_EXPORTS_SQL = """
+SELECT utility, split_part(trim(account), ' ', 1) AS account_key, count(*) AS rows, count(DISTINCT source_file) AS files
+FROM day_rows GROUP BY ALL
+"""

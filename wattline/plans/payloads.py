@@ -100,3 +100,27 @@ SELECT DISTINCT meter_id, TRY_CAST(json_extract_string(c, '$.start') AS TIMESTAM
        TRY_CAST(trim(json_extract_string(c, '$.v')) AS DOUBLE) AS tag
 FROM c
 """
+
+_NEWEST_FORECAST_READS_SQL = f"""
+WITH lp AS (SELECT file_id FROM ({LATEST_PAYLOADS_SQL}) WHERE kind = 'forecast'),
+r AS (SELECT * FROM ({PAYLOAD_INTERVAL_READS_SQL}) WHERE file_id IN (SELECT file_id FROM lp)
+      AND value IS NOT NULL AND ts IS NOT NULL)
+"""
+
+EXPORT_PAYLOAD_CSV_SQL = _NEWEST_FORECAST_READS_SQL + """
+SELECT meter_id, block_pos, count(*) AS rows, min(ts) AS first_ts, max(ts) AS last_ts FROM r GROUP BY ALL
+UNION ALL
+SELECT meter_id, NULL, count(*), min(ts), max(ts) FROM r GROUP BY meter_id
+"""
+
+OVERLAY_SERIES_SQL = _NEWEST_FORECAST_READS_SQL + """
+, f AS (SELECT meter_id, ts, arg_max(value, (block_pos, read_pos)) AS value FROM r GROUP BY ALL),
+h AS (SELECT meter_id, ts, value FROM (
+        SELECT meter_id, ts, CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
+               row_number() OVER (PARTITION BY meter_id, channel, ts ORDER BY received_ts DESC,
+                                  CASE WHEN isnan(value) THEN NULL ELSE value END DESC NULLS LAST) AS rn
+        FROM interval_reads WHERE channel = '1') WHERE rn = 1 AND value IS NOT NULL)
+SELECT coalesce(h.meter_id, f.meter_id) AS meter_id, coalesce(h.ts, f.ts) AS ts, coalesce(h.value, f.value) AS value,
+       CASE WHEN h.value IS NOT NULL THEN 'history' ELSE 'forecast' END AS source
+FROM h FULL OUTER JOIN f ON h.meter_id = f.meter_id AND h.ts = f.ts
+"""

@@ -42,14 +42,15 @@ d AS (
          dayofweek(r.receipt_date) + 1 AS wrec
   FROM pricing_requests r LEFT JOIN pip USING (request_id))
 SELECT request_id,
-  CAST(dd - 2 * floor(dd / 7) - 2 * CAST(wdue < wrec AS INT) + CAST(wrec = 7 AS INT) - CAST(wdue = 7 AS INT) + 1 AS INT),
+  CAST(dd - 2 * floor(dd / 7) - 2 * CAST(wdue < wrec AS INT) + CAST(wrec = 7 AS INT) - CAST(wdue = 7 AS INT) + 1 AS INT)
+    AS work_days,
   CASE WHEN due_date < done THEN 'N'
        WHEN done IS NULL AND active = 'Y' AND due_date < DATE '2024-03-07' THEN 'N'
-       WHEN done IS NOT NULL THEN 'Y' END,
-  CAST(date_diff('day', CAST(created_ts AS DATE), due_date) AS INT),
-  CAST(CASE WHEN done IS NULL THEN date_diff('day', DATE '2024-03-07', due_date) ELSE 0 END AS INT),
+       WHEN done IS NOT NULL THEN 'Y' END AS met_due,
+  CAST(date_diff('day', CAST(created_ts AS DATE), due_date) AS INT) AS lead_time,
+  CAST(CASE WHEN done IS NULL THEN date_diff('day', DATE '2024-03-07', due_date) ELSE 0 END AS INT) AS days_to_due,
   CAST(10 * CAST(started OR validated_date IS NOT NULL AS INT) + 10 * CAST(started AS INT)
-       + 10 * CAST(done IS NOT NULL AS INT) AS INT)
+       + 10 * CAST(done IS NOT NULL AS INT) AS INT) AS tracker
 FROM d
 """
 
@@ -64,3 +65,46 @@ g AS (SELECT m.quote_num, list_sort(list(DISTINCT split_part(m.meter_id, '_', 2)
 SELECT r.request_id, coalesce(g.utilities, []), coalesce(g.meters, 0), coalesce(g.ir, 0), coalesce(g.sr, 0)
 FROM pricing_requests r LEFT JOIN g USING (quote_num)
 """
+
+PRICING_QUEUE_REPORT_SQL = f"""
+WITH sla AS ({QUEUE_SLA_SQL}),
+r AS (SELECT * FROM pricing_requests WHERE receipt_date >= DATE '2024-01-01' AND coalesce(exp_flag, '') <> 'Y')
+SELECT r.request_id, r.quote_num, r.revision, r.sales_stage, r.legal_entity, r.partner, r.sales_rep, r.analyst,
+       CASE WHEN r.key_account = 'Y' THEN r.account_rep END, s.work_days, s.met_due, s.lead_time, s.days_to_due,
+       s.tracker, gud.status, gud.created_ts, gud.completed_ts, pip.status, pip.created_ts, pip.completed_ts, vee.status, vee.created_ts, vee.completed_ts, esc.status, esc.created_ts, esc.completed_ts, la.status, la.created_ts, la.completed_ts, psr.status, psr.created_ts, psr.completed_ts
+FROM r JOIN sla s ON s.request_id = r.request_id
+LEFT JOIN request_activities gud ON gud.request_id = r.request_id AND gud.activity_type = 'Gather Usage Data'
+LEFT JOIN request_activities pip ON pip.request_id = r.request_id AND pip.activity_type = 'Perform Initial Pricing'
+LEFT JOIN request_activities vee ON vee.request_id = r.request_id AND vee.activity_type = 'Load Data and Perform VEE'
+LEFT JOIN request_activities esc ON esc.request_id = r.request_id AND esc.activity_type = 'Escalation Request'
+LEFT JOIN request_activities la ON la.request_id = r.request_id AND la.activity_type = 'Load Analytic'
+LEFT JOIN request_activities psr ON psr.request_id = r.request_id AND psr.activity_type = 'Pending Sales Response'
+"""
+
+RECONCILE_ANNUAL_USAGE_SQL = """
+WITH p AS (SELECT meter_id, start_ts, stop_ts, arg_max(value, (received_ts, value IS NOT NULL, value)) AS value
+           FROM scalar_reads GROUP BY ALL),
+r AS (SELECT meter_id, sum(value) * 12 / count(value) AS r FROM p WHERE value IS NOT NULL GROUP BY 1),
+s AS (SELECT meter_id, value, heartbeat_s FROM (
+        SELECT meter_id, CASE WHEN isnan(value) THEN NULL ELSE value END AS value, heartbeat_s,
+               row_number() OVER (PARTITION BY meter_id, channel, ts ORDER BY received_ts DESC,
+                                  CASE WHEN isnan(value) THEN NULL ELSE value END DESC NULLS LAST) AS rn
+        FROM interval_reads WHERE channel = '1') WHERE rn = 1 AND value IS NOT NULL),
+f AS (SELECT meter_id, CASE WHEN sum(heartbeat_s) <> 0 THEN sum(value) * 8760 / (sum(heartbeat_s) / 3600.0) END AS f
+      FROM s GROUP BY 1),
+runs AS (SELECT *, list_last(list_filter(properties, lambda x: x.key = 'prnumber')).value AS pr FROM flow_runs),
+lr AS (SELECT meter_id, arg_max(properties, (flow_ts, flow_id)) AS props FROM runs WHERE pr IS NOT NULL GROUP BY 1),
+b0 AS (SELECT meter_id,
+         TRY_CAST(list_last(list_filter(props, lambda x: x.key = 'datasetMetadata.RAW.usage')).value AS DOUBLE) AS u,
+         round_even(epoch(
+           TRY_CAST(list_last(list_filter(props, lambda x: x.key = 'datasetMetadata.RAW.endDate')).value AS TIMESTAMPTZ)
+           - TRY_CAST(list_last(list_filter(props, lambda x: x.key = 'datasetMetadata.RAW.startDate')).value
+                      AS TIMESTAMPTZ)) / 86400.0, 8) AS days
+       FROM lr),
+b AS (SELECT meter_id, CASE WHEN days <> 0 THEN u * 365 / days END AS b FROM b0)
+SELECT meter_id, r, f, b, CASE WHEN r <> 0 THEN abs(f - r) / r END AS f_vs_r,
+       CASE WHEN f <> 0 THEN abs(f - b) / f END AS f_vs_b, CASE WHEN r <> 0 THEN abs(b - r) / r END AS b_vs_r
+FROM r JOIN f USING (meter_id) LEFT JOIN b USING (meter_id)
+WHERE r IS NOT NULL AND f IS NOT NULL
+ORDER BY f_vs_r DESC NULLS LAST, meter_id LIMIT 500
+"""
