@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.session import write_partitioned
+
 from wattline.operators.series import interpolate
 
 HOURS = [f"h{i:02d}" for i in range(1, 25)]
@@ -208,8 +210,7 @@ def split_exports_by_account(day_rows: DataFrame, store_dir: str, written: DataF
     d = day_rows.withColumn("account_key", account_key(F.col("account")))
     if written is not None:
         d = d.join(written.select("utility", "account_key").distinct(), ["utility", "account_key"], "left_anti")
-    d.repartition("utility", "account_key").write.mode("append").partitionBy("utility", "account_key").parquet(
-        store_dir)
+    write_partitioned(d, store_dir, ["utility", "account_key"], mode="append")
     out = d.groupBy("utility", "account_key").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("source_file").alias("files"))
     return out

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators import intake as I
 from wattline.plans.inputs import table
-from wattline.session import run_dir
+from wattline.session import run_dir, write_partitioned
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,8 +40,7 @@ def meter_file_intake(spark: SparkSession, folder: str, out_dir: str | None = No
     I.split_exports_by_account(rows, f"{target}/raw")
     series, rejects = I.meter_file_intake(rows)
     rejects.write.mode("overwrite").parquet(f"{target}/rejects")
-    series.repartition("account", "channel").write.mode("overwrite").partitionBy("account", "channel").parquet(
-        f"{target}/series")
+    write_partitioned(series, f"{target}/series", ["account", "channel"], sort=["ts"])
     return series.select("account", "channel", "ts", "value")
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattline.session import write_partitioned
+
 from wattline.functions.time import parse_iso
 from wattline.functions.values import to_double
 
@@ -173,6 +175,6 @@ def forecast_repair_and_score(files: DataFrame, reads: DataFrame, out_dir: str,
         .agg(F.sum("value").alias("value"))
     )
     repaired = repair_clock_shift(fc, actual, shift_hours)
-    repaired.write.mode("overwrite").partitionBy("meter_id").parquet(f"{out_dir}/repaired")
+    write_partitioned(repaired, f"{out_dir}/repaired", ["meter_id"], sort=["ts"])
     stored = files.sparkSession.read.parquet(f"{out_dir}/repaired")
     return score_forecasts(fc, stored, actual, pairs)
