@@ -288,3 +288,14 @@ SELECT meter_id, channel,
        sum(value) AS value, count(value) AS count
 FROM s GROUP BY ALL
 """
+
+NORMALIZE_DST_DAYS_SQL = f"""
+WITH s AS (SELECT s.*, coalesce(m.timezone, 'UTC') AS tz FROM ({SERIES_SQL}) s LEFT JOIN meters m USING (meter_id)
+           WHERE s.heartbeat_s = 3600),
+l AS (SELECT *, timezone(tz, ts) AS local_ts, timezone(tz, ts - INTERVAL 1 HOUR) AS prev_wall FROM s),
+o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY meter_id, channel, local_ts ORDER BY ts) AS occ FROM l)
+      WHERE occ = 1)
+SELECT meter_id, channel, local_ts, value FROM o
+UNION ALL
+SELECT meter_id, channel, local_ts - INTERVAL 1 HOUR, value FROM o WHERE prev_wall <> local_ts - INTERVAL 1 HOUR
+"""

@@ -72,3 +72,23 @@ SELECT h.meter_id, h.ts, loss.loss, h.value * (1 + loss.loss) AS value
 FROM h LEFT JOIN lvl USING (meter_id)
 LEFT JOIN loss ON loss.level = CASE WHEN lvl.raw = 'BTE' THEN 'BT' ELSE lvl.raw END AND loss.ts = h.ts
 """
+
+NAIVE_WEEK_SQL = """
+WITH s AS (
+  SELECT meter_id, ts, value FROM (
+    SELECT meter_id, ts, CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
+           row_number() OVER (PARTITION BY meter_id, channel, ts
+                              ORDER BY received_ts DESC, CASE WHEN isnan(value) THEN NULL ELSE value END DESC NULLS LAST)
+             AS rn
+    FROM interval_reads WHERE channel = '1') WHERE rn = 1 AND value IS NOT NULL),
+h AS (SELECT s.meter_id, to_timestamp(ceil(epoch_us(s.ts) / 3600000000.0) * 3600) AS ts, sum(s.value) AS value
+      FROM s GROUP BY ALL),
+hl AS (SELECT h.*, timezone(coalesce(m.timezone, 'UTC'), h.ts) AS local_ts FROM h LEFT JOIN meters m USING (meter_id)),
+d AS (SELECT meter_id, least(date_trunc('day', max(local_ts)), TIMESTAMP '2024-02-27 00:00:00') AS dd FROM hl
+      GROUP BY 1),
+g AS (SELECT meter_id, dd, unnest(generate_series(TIMESTAMP '2024-03-01 01:00:00', TIMESTAMP '2024-03-04 00:00:00',
+                                                  INTERVAL 1 HOUR)) AS t FROM d),
+k AS (SELECT *, t - to_hours(CAST(168 * ceil(epoch(t - dd) / 3600.0 / 168) AS BIGINT)) AS src FROM g),
+src AS (SELECT meter_id, local_ts, arg_max(value, ts) AS value FROM hl GROUP BY ALL)
+SELECT k.meter_id, k.t AS ts, src.value FROM k LEFT JOIN src ON src.meter_id = k.meter_id AND src.local_ts = k.src
+"""
