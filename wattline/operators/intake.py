@@ -114,8 +114,13 @@ def stage_day_rows(day_rows: DataFrame, by_file: bool = False) -> DataFrame:
     d = d.withColumn("reason", F.when(F.col("reason").isNull() & (blanks(F.col("hours")) >= SPARSE_BLANKS),
                                       F.lit("sparse row")).otherwise(F.col("reason")))
     d = d.withColumn("_alive", F.col("reason").isNull())
+    # Rows still tied after file time, file name and channel label keep the
+    # one with fewer blank hours, then the larger total, so the pick never
+    # depends on how rows fall into partitions.
+    total = F.aggregate("hours", F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
     day = Window.partitionBy(*scope, "utility", "account", "label", "date", "_alive").orderBy(
-        F.col("file_modified_ts").desc(), F.col("source_file").desc(), F.col("raw_channel").desc())
+        F.col("file_modified_ts").desc(), F.col("source_file").desc(), F.col("raw_channel").desc(),
+        blanks(F.col("hours")).asc(), total.desc())
     rank = F.row_number().over(day)
     d = d.withColumn("_rank", F.when(F.col("reason").isNull(), rank))
     return d.withColumn("reason", F.when(F.col("_rank") > 1, F.lit("repeated day")).otherwise(F.col("reason"))).drop(

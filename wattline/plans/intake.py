@@ -81,3 +81,60 @@ SPLIT_EXPORTS_SQL = """
 SELECT utility, split_part(trim(account), ' ', 1) AS account_key, count(*) AS rows, count(DISTINCT source_file) AS files
 FROM day_rows GROUP BY ALL
 """
+
+_INTAKE_CTES = f"""
+WITH d AS (SELECT *, trim(account) AS acct, try_strptime(trim(read_date), '%-m/%-d/%Y') AS day,
+                  [{_HOURS}] AS hrs, regexp_split_to_array(trim(channel), ' +') AS parts FROM day_rows),
+e AS (SELECT *, CASE WHEN len(parts) = 1 AND parts[-1] = '4' THEN '3'
+                     WHEN len(parts) >= 2 AND parts[-1] = '1' THEN '1'
+                     WHEN len(parts) >= 2 AND parts[-1] = '3' THEN '3' END AS route
+      FROM d WHERE lower(trim(units)) = 'kwh' AND day IS NOT NULL),
+e2 AS (SELECT * FROM e WHERE route IS NOT NULL),
+nr AS (SELECT utility, acct, count(DISTINCT route) AS routes FROM e2 GROUP BY ALL),
+lab AS (SELECT e2.*, CASE WHEN nr.routes = 1 THEN '1' ELSE e2.route END AS label
+        FROM e2 JOIN nr USING (utility, acct)),
+sp AS (SELECT * FROM lab WHERE len(list_filter(hrs, lambda x: x IS NULL)) < 20),
+dd AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY utility, acct, label, day
+                                                  ORDER BY file_modified_ts DESC, source_file DESC, channel DESC,
+                                                           len(list_filter(hrs, lambda x: x IS NULL)),
+                                                           list_sum(list_transform(hrs, lambda x: coalesce(x, 0.0)))
+                                                             DESC) AS rn
+                      FROM sp) WHERE rn = 1),
+gt AS (SELECT *, len(list_filter(hrs, lambda x: x IS NOT NULL AND x <> 0)) AS nz FROM dd),
+gp AS (SELECT *, sum(nz) OVER c / (24.0 * count(*) OVER c) AS p FROM gt WINDOW c AS (PARTITION BY utility, acct, label)),
+kept AS (SELECT * FROM gp WHERE p > 0.7 OR (p >= 0.4 AND nz > 0)),
+hr AS (SELECT utility, acct, label, CAST(day AS TIMESTAMP) + to_hours(CAST(k AS BIGINT)) AS ts, hrs[k] AS v
+       FROM kept, range(1, 25) r(k)),
+ps AS (SELECT *, row_number() OVER (PARTITION BY utility, acct, label ORDER BY ts) AS pos FROM hr),
+nb AS (SELECT *,
+         last_value(CASE WHEN v IS NOT NULL THEN pos END IGNORE NULLS) OVER f AS pp,
+         last_value(v IGNORE NULLS) OVER f AS pv,
+         first_value(CASE WHEN v IS NOT NULL THEN pos END IGNORE NULLS) OVER b AS np,
+         first_value(v IGNORE NULLS) OVER b AS nv
+       FROM ps WINDOW f AS (PARTITION BY utility, acct, label ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                      b AS (PARTITION BY utility, acct, label ORDER BY pos ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)),
+clean AS (SELECT utility, acct, label, ts,
+                 CASE WHEN v IS NOT NULL THEN v
+                      WHEN pp IS NOT NULL AND np IS NOT NULL AND pos - pp <= 7 THEN pv + (nv - pv) * (pos - pp) / (np - pp)
+                 END AS value FROM nb)
+"""
+
+METER_FILE_INTAKE_SQL = _INTAKE_CTES + "SELECT acct AS account, label AS channel, ts, value FROM clean"
+
+RUN_OUTCOMES_SQL = _INTAKE_CTES + """
+, acc AS (SELECT DISTINCT utility, trim(account) AS acct FROM day_rows),
+fl AS (SELECT utility, acct,
+              bool_or(day IS NOT NULL) AS parsable,
+              bool_or(day IS NOT NULL AND lower(trim(units)) = 'kwh' AND
+                      CASE WHEN len(parts) = 1 AND parts[-1] = '4' THEN true
+                           WHEN len(parts) >= 2 AND parts[-1] IN ('1', '3') THEN true ELSE false END) AS energy
+       FROM d GROUP BY ALL),
+dn AS (SELECT DISTINCT utility, acct FROM sp),
+ok AS (SELECT DISTINCT utility, acct FROM clean)
+SELECT acc.utility, acc.acct AS account,
+       CASE WHEN ok.acct IS NOT NULL THEN 'succeeded' ELSE 'failed' END AS status,
+       CASE WHEN ok.acct IS NOT NULL THEN NULL WHEN NOT fl.parsable THEN 'no parsable rows'
+            WHEN NOT fl.energy THEN 'no energy channel' WHEN dn.acct IS NULL THEN 'all rows sparse'
+            ELSE 'gated out' END AS reason
+FROM acc JOIN fl USING (utility, acct) LEFT JOIN dn USING (utility, acct) LEFT JOIN ok USING (utility, acct)
+"""

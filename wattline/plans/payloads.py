@@ -124,3 +124,26 @@ SELECT coalesce(h.meter_id, f.meter_id) AS meter_id, coalesce(h.ts, f.ts) AS ts,
        CASE WHEN h.value IS NOT NULL THEN 'history' ELSE 'forecast' END AS source
 FROM h FULL OUTER JOIN f ON h.meter_id = f.meter_id AND h.ts = f.ts
 """
+
+FORECAST_REPAIR_AND_SCORE_SQL = _NEWEST_FORECAST_READS_SQL + """
+, fc AS (SELECT meter_id, ts, arg_max(value, (block_pos, read_pos)) AS value FROM r GROUP BY ALL),
+act AS (SELECT meter_id, to_timestamp(ceil(epoch_us(ts) / 3600000000.0) * 3600) AS ts, sum(value) AS value
+        FROM (SELECT DISTINCT * FROM interval_reads WHERE channel = '1')
+        WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL),
+f0 AS (SELECT meter_id, min(ts) AS f0 FROM fc GROUP BY 1),
+rep AS (SELECT meter_id, ts + INTERVAL 6 HOUR AS ts, value FROM fc
+        UNION ALL
+        SELECT a.meter_id, a.ts, a.value FROM act a JOIN f0 USING (meter_id)
+        WHERE a.ts >= f0.f0 AND a.ts < f0.f0 + INTERVAL 6 HOUR),
+eo AS (SELECT * FROM (SELECT f.meter_id, f.value - a.value AS e,
+                             row_number() OVER (PARTITION BY f.meter_id ORDER BY f.ts) AS rn
+                      FROM fc f JOIN act a ON a.meter_id = f.meter_id AND a.ts = f.ts) WHERE rn <= 160),
+er AS (SELECT * FROM (SELECT f.meter_id, f.value - a.value AS e,
+                             row_number() OVER (PARTITION BY f.meter_id ORDER BY f.ts) AS rn
+                      FROM rep f JOIN act a ON a.meter_id = f.meter_id AND a.ts = f.ts) WHERE rn <= 160),
+o AS (SELECT meter_id, count(*) AS pairs, pow(sum(e), 2) AS ste, avg(e * e) AS mse FROM eo GROUP BY 1),
+p AS (SELECT meter_id, pow(sum(e), 2) AS ste, avg(e * e) AS mse FROM er GROUP BY 1)
+SELECT o.meter_id, o.pairs, o.ste, o.mse, p.ste, p.mse,
+       CASE WHEN p.mse < o.mse THEN 'repaired' ELSE 'original' END AS best
+FROM o LEFT JOIN p USING (meter_id)
+"""

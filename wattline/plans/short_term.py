@@ -92,3 +92,52 @@ k AS (SELECT *, t - to_hours(CAST(168 * ceil(epoch(t - dd) / 3600.0 / 168) AS BI
 src AS (SELECT meter_id, local_ts, arg_max(value, ts) AS value FROM hl GROUP BY ALL)
 SELECT k.meter_id, k.t AS ts, src.value FROM k LEFT JOIN src ON src.meter_id = k.meter_id AND src.local_ts = k.src
 """
+
+
+def _training_set_sql(gap_days: int = GAP_DAYS) -> str:
+    from wattline.operators.short_term import RBF_C, RBF_DAYS
+
+    def lag(k: int) -> str:
+        return f"lag(scaled, {k}) OVER w"
+
+    hist = [lag(72 + i) for i in range(24)]
+    rbf = []
+    for i in range(24):
+        parts = [f"({lag(24 * d + i)} + {RBF_C!r} * ({lag(24 * d + i - 1)} + {lag(24 * d + i + 1)}))" for d in RBF_DAYS]
+        rbf.append(f"(({' + '.join(parts)}) / {4 + 8 * RBF_C!r})")
+    targets = [f"lead(scaled, {24 * gap_days + h}) OVER w" for h in range(1, 25)]
+    probe = f"(local_ts + INTERVAL {gap_days} DAY - INTERVAL 1 SECOND)"
+    flags = [f"CASE WHEN isodow({probe}) - 1 = {k} THEN 1.0 ELSE 0.0 END" for k in range(7)]
+    return f"""
+WITH s AS (
+  SELECT meter_id, ts, value FROM (
+    SELECT meter_id, ts, CASE WHEN isnan(value) THEN NULL ELSE value END AS value,
+           row_number() OVER (PARTITION BY meter_id, channel, ts
+                              ORDER BY received_ts DESC, CASE WHEN isnan(value) THEN NULL ELSE value END DESC NULLS LAST)
+             AS rn
+    FROM interval_reads WHERE channel = '1') WHERE rn = 1 AND value IS NOT NULL),
+h AS (SELECT meter_id, to_timestamp(ceil(epoch_us(ts) / 3600000000.0) * 3600) AS ts, sum(value) AS value
+      FROM s GROUP BY ALL),
+sc AS (SELECT h.*, coalesce(m.timezone, 'UTC') AS tz,
+              CASE WHEN max(value) OVER p = min(value) OVER p THEN -0.5
+                   ELSE (value - min(value) OVER p) / (max(value) OVER p - min(value) OVER p) - 0.5 END AS scaled
+       FROM h LEFT JOIN meters m USING (meter_id) WINDOW p AS (PARTITION BY meter_id)),
+lt AS (SELECT *, timezone(tz, ts) AS local_ts, timezone(tz, ts - INTERVAL 1 HOUR) AS prev_wall FROM sc),
+o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY meter_id, local_ts ORDER BY ts) AS occ FROM lt)
+      WHERE occ = 1),
+wl AS (SELECT meter_id, local_ts, scaled FROM o
+       UNION ALL SELECT meter_id, local_ts - INTERVAL 1 HOUR, scaled FROM o WHERE prev_wall <> local_ts - INTERVAL 1 HOUR),
+bd AS (SELECT meter_id, date_trunc('day', min(local_ts)) AS a, date_trunc('day', max(local_ts)) AS b FROM wl GROUP BY 1),
+grid AS (SELECT meter_id, unnest(generate_series(a, b + INTERVAL 23 HOUR, INTERVAL 1 HOUR)) AS local_ts FROM bd),
+days AS (SELECT g.meter_id, g.local_ts, wl.scaled FROM grid g LEFT JOIN wl USING (meter_id, local_ts)),
+ex AS (SELECT meter_id, local_ts,
+              [{", ".join(hist + rbf + flags + ["0.0"])}] AS features,
+              [{", ".join(targets)}] AS target
+       FROM days WINDOW w AS (PARTITION BY meter_id ORDER BY local_ts))
+SELECT meter_id, local_ts AS origin, features, target FROM ex
+WHERE hour(local_ts) = 0 AND minute(local_ts) = 0
+  AND len(list_filter(features, lambda x: x IS NULL OR isnan(x))) = 0
+"""
+
+
+BUILD_TRAINING_SET_SQL = _training_set_sql()
