@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql,kw", CASES, ids=[f"{c[0].__name__}{c[2] or ''}" for c in CASES])
-@pytest.mark.parametrize("which", ["small", "odd"])
+@pytest.mark.parametrize("which", ["small", "medium", "odd"])
 def test_matches_sql(spark, request, job, sql, kw, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder, **kw), duck_rows(folder, sql), rel=1e-7, abs_=1e-6)
