@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,15 +47,15 @@ def meter_file_intake(spark: SparkSession, folder: str, out_dir: str | None = No
 
 
 def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Status of every dropped account export; the succeeded and failed counts go to the log."""
+    """Status of every dropped account export; the succeeded and failed counts go to the log.
+
+    The counts are one small aggregate row per status.
+    """
     rows = _rows(spark, folder)
     series, _ = I.meter_file_intake(rows)
     out = I.run_outcomes(rows, series)
-    counts = out.groupBy("status").count().collect()
-    spark.sparkContext.setLocalProperty("callSite.short", "run_outcomes")
-    import logging
-
-    logging.getLogger("wattline.intake").info("run outcomes: %s", {r["status"]: r["count"] for r in counts})
+    counts = {r["status"]: r["count"] for r in out.groupBy("status").count().collect()}
+    logging.getLogger("wattline.intake").info("run outcomes: %s", counts)
     return out
 
 
