@@ -40,8 +40,8 @@ def rows_per_hour(series: DataFrame) -> DataFrame:
 
 def _periodicity_for_rate(d: DataFrame, r: float, nr_mads: float, window: int) -> DataFrame:
     half = int(round(720 * r))
-    d = centred_frame(d, "value", half, half - 1, "_m")
-    d = d.withColumn("resid", F.col("value") - F.col("_m_s") / F.col("_m_n")).drop("_m_s", "_m_n", "_m_q")
+    d = centred_frame(d, "value", half, half - 1, "_m", squares=False)
+    d = d.withColumn("resid", F.col("value") - F.col("_m_s") / F.col("_m_n")).drop("_m_s", "_m_n")
     k = int(round(window * r / 2))
     slot = Window.partitionBy("meter_id", "channel", F.weekday("ts"), F.hour("ts")).orderBy("ts").rowsBetween(-k,
                                                                                                         k - 1)
