@@ -186,18 +186,27 @@ def overlay_series(history: DataFrame, forecast: DataFrame) -> DataFrame:
 
 def interval_time_shift_forecast(series: DataFrame, meters: DataFrame, as_of: str = "2024-03-10",
                                  months_forward: int | None = 12, reset_month_day: int = 15,
-                                 forecast_till: str | None = None, from_start_of_year: bool = False) -> DataFrame:
+                                 forecast_till: str | None = None, from_start_of_year: bool = False,
+                                 granularity: str | None = "hour") -> DataFrame:
     """Forecast interval meters to their horizon.
 
     Null reads are dropped, short histories padded back to a year and a
     week, the series extended in weekday-aligned blocks and cut to
-    [start, end].  Returns meter_id, channel, ts, value, with the horizon.
+    [start, end], then summed into local ``granularity`` periods (hour, day,
+    month or year; None keeps the meter's own interval).  Returns
+    meter_id, channel, ts, value with each meter's start_ts and end_ts.
     """
+    from wattline.operators.series import resample_series
+
     good = series.filter(F.col("value").isNotNull())
     hz = forecast_horizon(good, meters, as_of, months_forward, reset_month_day, forecast_till, from_start_of_year)
     padded = pad_short_history(good.select("meter_id", "channel", "ts", "value")).drop("is_copy")
     ext = extend_series(padded.join(hz.select("meter_id", "end_ts"), "meter_id"), until_col="end_ts")
     out = ext.join(hz, "meter_id").filter((F.col("ts") >= F.col("start_ts")) & (F.col("ts") <= F.col("end_ts")))
+    if granularity is not None:
+        beat = good.groupBy("meter_id", "channel").agg(F.max_by("heartbeat_s", "ts").alias("heartbeat_s"))
+        summed = resample_series(out.join(beat, ["meter_id", "channel"]), meters, granularity, "sum")
+        out = summed.join(hz, "meter_id")
     return out.select("meter_id", "channel", "ts", "value", "start_ts", "end_ts")
 
 
