@@ -35,3 +35,13 @@ def test_tag_report_skip_mode_keeps_written_revisions(spark, medium, tmp_path):
     first = capacity.capacity_tag_report(spark, medium, out_dir=out).count()
     capacity.capacity_tag_report(spark, medium, mode="skip", out_dir=out)
     assert spark.read.option("header", True).csv(out).count() == first
+
+
+def test_tag_upload_rerun_replaces_its_year(spark, medium, tmp_path):
+    out = str(tmp_path / "upload")
+    first = capacity.stage_tag_upload(spark, medium, out_dir=out).count()
+    capacity.stage_tag_upload(spark, medium, out_dir=out)
+    capacity.stage_tag_upload(spark, medium, year=2023, out_dir=out)
+    back = spark.read.parquet(out)
+    assert back.filter("tag_year = 2024").count() == first
+    assert back.select("tag_year").distinct().count() == 2

@@ -57,10 +57,18 @@ def align_meters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_tag_upload(spark: SparkSession, folder: str, year: int = 2024, out_dir: str | None = None) -> DataFrame:
-    """Next year's capacity tags keyed by market_discocode_account, appended to the upload table."""
+    """Next year's capacity tags keyed by market_discocode_account, added to the upload table.
+
+    The table is partitioned by tag year and only this year's partition is
+    replaced, so other years stay and a re-run replaces its own rows
+    instead of adding them twice.
+    """
+    from pyspark.sql import functions as F
+
     rows = cap.stage_tag_upload(table(spark, folder, "capacity_tags"), table(spark, folder, "meters"), year)
     target = out_dir or run_dir(spark, "stage_tag_upload")
-    rows.write.mode("append").parquet(target)
+    (rows.withColumn("tag_year", F.lit(year)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("tag_year").parquet(target))
     return rows
 
 
