@@ -28,7 +28,7 @@ def hourly(spark, values, meter="M1", channel="1", start=T0, step_s=3600):
     return spark.createDataFrame(rows, READS)
 
 
-def test_zero_reads_reference_case(spark):
+def test_zero_reads_worked_case(spark):
     values = [float(x) for x in ([1, 2, 3, 4, 5, 6, 7, 8, 9, 0] * 10)]
     out = V.zero_reads(hourly(spark, values))
     assert out.count() == 10
