@@ -19,6 +19,7 @@ CASES = [
     (series.rolling_spike_dip, series.ROLLING_SPIKE_DIP_SQL, {}),
     (series.minmax_scale, series.MINMAX_SCALE_SQL, {}),
     (series.validate_and_estimate, series.VALIDATE_AND_ESTIMATE_SQL, {}),
+    (series.validation_summary, series.VALIDATION_SUMMARY_SQL, {}),
 ]
 
 

@@ -211,51 +211,8 @@ def interval_time_shift_forecast(series: DataFrame, meters: DataFrame, as_of: st
 
 
 def forecast_summary(forecast: DataFrame) -> DataFrame:
-    """Total forecast usage and forecast start per meter and channel."""
+    """Total forecast usage, forecast hours, and the first and last forecast instant per meter and channel."""
     return forecast.groupBy("meter_id", "channel").agg(
-        F.sum("value").alias("total"), F.min("start_ts").alias("forecast_start"), F.count("value").alias("reads")
-    )
-
-
-def repair_clock_shift(forecast: DataFrame, actual_hourly: DataFrame, shift_hours: int = 6) -> DataFrame:
-    """Move a forecast ``shift_hours`` later and fill the hours it vacates with actuals.
-
-    The vacated hours are the first ``shift_hours`` hours from the forecast's
-    first ts; each takes the actual hourly sum of that hour where there is one.
-    """
-    first = forecast.groupBy("meter_id").agg(F.min("ts").alias("_f0"))
-    moved = forecast.select("meter_id", add_seconds(F.col("ts"), shift_hours * 3600).alias("ts"), "value")
-    fill = actual_hourly.join(first, "meter_id").filter(
-        (F.col("ts") >= F.col("_f0")) & (F.col("ts") < add_seconds(F.col("_f0"), shift_hours * 3600))
-    ).select("meter_id", "ts", "value")
-    return moved.unionByName(fill)
-
-
-def _score(forecast: DataFrame, actual_hourly: DataFrame, pairs: int, prefix: str) -> DataFrame:
-    j = forecast.select("meter_id", "ts", F.col("value").alias("_f")).join(
-        actual_hourly.select("meter_id", "ts", F.col("value").alias("_a")), ["meter_id", "ts"]
-    )
-    w = Window.partitionBy("meter_id").orderBy("ts")
-    j = j.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= pairs)
-    err = F.col("_f") - F.col("_a")
-    return j.groupBy("meter_id").agg(
-        F.count(F.lit(1)).alias(f"{prefix}_pairs"),
-        F.pow(F.sum(err), 2).alias(f"{prefix}_squared_total_error"),
-        F.avg(err * err).alias(f"{prefix}_mse"),
-    )
-
-
-def score_forecasts(original: DataFrame, repaired: DataFrame, actual_hourly: DataFrame, pairs: int = 160) -> DataFrame:
-    """Error of the original and the repaired forecast over their first ``pairs`` hours with actuals.
-
-    squared_total_error = (Σ(f − a))², mse = mean((f − a)²), paired by ts;
-    best = 'repaired' when its mse is smaller.
-    """
-    o = _score(original, actual_hourly, pairs, "orig")
-    r = _score(repaired, actual_hourly, pairs, "rep")
-    d = o.join(r, "meter_id", "left")
-    best = F.when(F.col("rep_mse") < F.col("orig_mse"), F.lit("repaired")).otherwise(F.lit("original"))
-    return d.select(
-        "meter_id", F.col("orig_pairs").alias("pairs"), "orig_squared_total_error", "orig_mse",
-        "rep_squared_total_error", "rep_mse", best.alias("best"),
+        F.sum("value").alias("total"), F.count("value").alias("reads"), F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"), F.min("start_ts").alias("forecast_start"),
     )

@@ -299,3 +299,18 @@ SELECT meter_id, channel, local_ts, value FROM o
 UNION ALL
 SELECT meter_id, channel, local_ts - INTERVAL 1 HOUR, value FROM o WHERE prev_wall <> local_ts - INTERVAL 1 HOUR
 """
+
+
+def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """How many reads of each series every validation check flags, and the share repaired."""
+    return V.validation_summary(V.validate_and_estimate(series(spark, folder)))
+
+
+VALIDATION_SUMMARY_SQL = f"""
+SELECT meter_id, channel, count(*) AS reads, count(*) FILTER (WHERE lr) AS lr_reads,
+       count(*) FILTER (WHERE gap) AS gap_reads, count(*) FILTER (WHERE spike) AS spike_reads,
+       count(*) FILTER (WHERE dip) AS dip_reads, count(*) FILTER (WHERE na) AS na_reads,
+       count(*) FILTER (WHERE err) AS err_reads, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(*) FILTER (WHERE err) / count(*) AS repaired_share
+FROM ({VALIDATE_AND_ESTIMATE_SQL}) GROUP BY ALL
+"""
