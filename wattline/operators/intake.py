@@ -219,3 +219,31 @@ def split_exports_by_account(day_rows: DataFrame, store_dir: str, written: DataF
     out = d.groupBy("utility", "account_key").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("source_file").alias("files"))
     return out
+
+
+def merge_channel_segments(staged: DataFrame) -> DataFrame:
+    """Number the export segments (source files) of each account channel, earliest first.
+
+    Segments are ranked by their first date, ties by file name; every row
+    stays, so dates covered by two segments appear twice.
+    """
+    seg = staged.filter(F.col("reason").isNull() | (F.col("reason") == "repeated day")).groupBy(
+        "utility", "account", "label", "source_file").agg(F.min("date").alias("_first"))
+    w = Window.partitionBy("utility", "account", "label").orderBy("_first", "source_file")
+    seg = seg.withColumn("segment", F.row_number().over(w)).drop("_first")
+    return staged.join(seg, ["utility", "account", "label", "source_file"])
+
+
+def splice_check_date(merged: DataFrame) -> DataFrame:
+    """Per account channel, the date covered by two or more segments with the most filled cells.
+
+    The earliest such date wins a tie; channels whose segments never overlap
+    give no row.
+    """
+    filled = 24 - blanks(F.col("hours"))
+    per_day = merged.groupBy("utility", "account", "label", "date").agg(
+        F.count_distinct("segment").alias("_segments"), F.sum(filled).alias("cells"))
+    overlap = per_day.filter(F.col("_segments") >= 2)
+    best = F.max_by(F.struct("cells", "date"), F.struct(F.col("cells"), -F.unix_date("date")))
+    return overlap.groupBy("utility", "account", "label").agg(best.alias("_b")).select(
+        "utility", "account", "label", F.col("_b.date").alias("date"), F.col("_b.cells").alias("cells"))

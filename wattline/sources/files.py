@@ -108,3 +108,37 @@ def decode_result_pages(spark: SparkSession, path: str, types: Mapping[str, str]
             c = text.try_cast(kind)
         cols.append(c.alias(name))
     return rows.select(*cols)
+
+
+def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read utility day-row export CSVs (header; account, read_date, channel, units, h01..h24).
+
+    A line with a non-blank cell that is not a number is kept, with that
+    cell null and the line's fields in ``corrupt_record``; blank cells are
+    null.  The check is explicit, so it does not depend on which columns a
+    later query selects.  The utility is the first non-numeric token of the
+    file name; source_file and file_modified_ts come from the file itself.
+    Accounts stay text (leading zeros and spaces are kept).
+    """
+    from wattline.functions.keys import utility_from_filename
+    from wattline.operators.intake import HOURS
+
+    fields = ["account", "read_date", "channel", "units", *HOURS]
+    raw = (spark.read.schema(", ".join(f"{c} string" for c in fields)).option("header", True)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+    bad = F.exists(F.array(*[F.col(h) for h in HOURS]),
+                   lambda c: c.isNotNull() & (F.trim(c) != "") & F.trim(c).try_cast("double").isNull())
+    name = F.col("_metadata.file_name")
+    return raw.select(
+        utility_from_filename(name).alias("utility"), name.alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("file_modified_ts"), "account", "read_date", "channel",
+        "units", *[to_double(F.col(h)).alias(h) for h in HOURS],
+        F.when(bad, F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in fields])).alias("corrupt_record"),
+    )
+
+
+def file_listing(spark: SparkSession, path: str) -> DataFrame:
+    """Path, name, size and modification time of every file below ``path``, without reading contents."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.select("path", F.regexp_extract("path", r"([^/]+)$", 1).alias("filename"),
+                        F.col("length").alias("bytes"), F.col("modificationTime").alias("updated_ts"))
