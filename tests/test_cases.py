@@ -309,3 +309,14 @@ def test_rule_sequence_merges_non_null_results(spark):
     out = R.apply_rule_sequence(d, [R.Step("value", "clean", [fill_two])]).orderBy("ts").collect()
     assert [r["clean"] for r in out] == [1.0, 2.0, 3.0]
     assert [r["value"] for r in out] == [1.0, None, 3.0]
+
+
+def test_drop_sparse_rows_share(spark):
+    hours = [f"h{i:02d}" for i in range(1, 25)]
+    schema = ("account string, read_date string, channel string, units string, "
+              + ", ".join(f"{h} double" for h in hours))
+    # 19 of 28 fields null (0.68) stays; 20 of 28 (0.71) goes.
+    keep = ("1", "7/1/2023", "D 1", "kWh", *([1.0] * 9 + [None] * 15))
+    drop = ("2", "7/1/2023", "D 1", "kWh", *([1.0] * 8 + [None] * 16))
+    out = I.drop_sparse_rows(spark.createDataFrame([keep, drop], schema)).select("account").collect()
+    assert [r["account"] for r in out] == ["1"]

@@ -247,3 +247,16 @@ def splice_check_date(merged: DataFrame) -> DataFrame:
     best = F.max_by(F.struct("cells", "date"), F.struct(F.col("cells"), -F.unix_date("date")))
     return overlap.groupBy("utility", "account", "label").agg(best.alias("_b")).select(
         "utility", "account", "label", F.col("_b.date").alias("date"), F.col("_b.cells").alias("cells"))
+
+
+def drop_sparse_rows(day_rows: DataFrame, max_null_share: float = 0.7) -> DataFrame:
+    """Keep export rows whose share of null fields, over the 4 key fields and 24 hours, is below the limit.
+
+    The clean-up proper uses the stricter "fewer than 20 blank hours" rule;
+    this is the general form for other exports.
+    """
+    if not 0 < max_null_share <= 1:
+        raise ValueError("max_null_share must be in (0, 1]")
+    fields = ["account", "read_date", "channel", "units", *HOURS]
+    nulls = sum(F.col(c).isNull().cast("int") for c in fields)
+    return day_rows.filter(nulls / F.lit(float(len(fields))) < max_null_share)
