@@ -316,7 +316,7 @@ def test_drop_sparse_rows_share(spark):
     schema = ("account string, read_date string, channel string, units string, "
               + ", ".join(f"{h} double" for h in hours))
     # 19 of 28 fields null (0.68) stays; 20 of 28 (0.71) goes.
-    keep = ("1", "7/1/2023", "D 1", "kWh", *([1.0] * 9 + [None] * 15))
-    drop = ("2", "7/1/2023", "D 1", "kWh", *([1.0] * 8 + [None] * 16))
+    keep = ("1", "7/1/2023", "D 1", "kWh", *([1.0] * 5 + [None] * 19))
+    drop = ("2", "7/1/2023", "D 1", "kWh", *([1.0] * 4 + [None] * 20))
     out = I.drop_sparse_rows(spark.createDataFrame([keep, drop], schema)).select("account").collect()
     assert [r["account"] for r in out] == ["1"]
