@@ -94,29 +94,33 @@ def extend_series(series: DataFrame, until: str = "2026-01-01 00:00:00", keys=("
     B = the last 364 days.  Block k is B shifted by 364·k + 7·floor(k/6) days;
     at every sixth block the last week of B also fills the extra week.
     Series spanning under 364 days are rejected (no rows).  ``until_col``
-    names a per-row horizon column to use instead of ``until``.
+    names a per-row horizon column to use instead of ``until``.  Each read
+    is exploded once into itself and all its copies, so the series is read
+    in a single pass.
     """
     keys = list(keys)
     w = Window.partitionBy(*keys)
     d = series.withColumn("_first", F.min("ts").over(w)).withColumn("_last", F.max("ts").over(w))
     d = d.filter(F.unix_micros("_last") - F.unix_micros("_first") >= 364 * DAY_US)
     stop = F.col(until_col) if until_col else F.lit(until).cast("timestamp")
-    d = d.withColumn("_stop", stop)
-    stop = F.col("_stop")
-    base = d.select(*keys, "ts", "value", F.lit(False).alias("is_copy"))
-    b = d.filter(F.unix_micros("ts") > F.unix_micros("_last") - 364 * DAY_US)
     # Blocks needed so that their starts pass the horizon.
     kmax = F.greatest(F.ceil((F.unix_micros(stop) - F.unix_micros("_last")) / F.lit(364 * DAY_US)).cast("int") + 1,
                       F.lit(1))
-    blocks = b.select(*keys, "ts", "value", "_stop", F.explode(F.sequence(F.lit(1), kmax)).alias("_k"))
-    shifted = blocks.select(*keys, add_days(F.col("ts"), block_shift_days(F.col("_k"))).alias("ts"), "value", "_stop")
-    week = b.filter(F.unix_micros("ts") > F.unix_micros("_last") - 7 * DAY_US).select(
-        *keys, "ts", "value", "_stop", F.explode(F.sequence(F.lit(1), kmax)).alias("_k")
-    ).filter(F.col("_k") % 6 == 0)
-    extra = week.select(*keys, add_days(F.col("ts"), block_shift_days(F.col("_k")) - 364).alias("ts"), "value",
-                        "_stop")
-    copies = shifted.unionByName(extra).filter(F.col("ts") <= stop).drop("_stop").withColumn("is_copy", F.lit(True))
-    return base.unionByName(copies)
+    in_b = F.unix_micros("ts") > F.unix_micros("_last") - 364 * DAY_US
+    in_week = F.unix_micros("ts") > F.unix_micros("_last") - 7 * DAY_US
+    ks = F.when(in_b, F.sequence(F.lit(1), kmax)).otherwise(F.array().cast("array<int>"))
+
+    def copy(shift_days: Column) -> Column:
+        return F.struct(add_days(F.col("ts"), shift_days).alias("ts"), F.lit(True).alias("is_copy"))
+
+    targets = F.concat(
+        F.array(F.struct(F.col("ts").alias("ts"), F.lit(False).alias("is_copy"))),
+        F.transform(ks, lambda k: copy(block_shift_days(k))),
+        F.transform(F.filter(ks, lambda k: (k % 6 == 0) & in_week), lambda k: copy(block_shift_days(k) - 364)),
+    )
+    out = d.select(*keys, "value", stop.alias("_stop"), F.explode(targets).alias("_t"))
+    out = out.filter(~F.col("_t.is_copy") | (F.col("_t.ts") <= F.col("_stop")))
+    return out.select(*keys, F.col("_t.ts").alias("ts"), "value", F.col("_t.is_copy").alias("is_copy"))
 
 
 def _horizon_end(last: Column, years: int) -> Column:
