@@ -59,7 +59,8 @@ def pad_short_history(series: DataFrame, minimum_days: int = 373, forecast_from:
 
     P = 7 days if the span is under 35 days, else 28.  need = max(minimum −
     span, first − forecast_from).  The first P of the series is repeated at
-    shifts −j·P, j = 1..ceil(need / P).
+    shifts −j·P, j = 1..ceil(need / P).  Each read is exploded once into
+    itself and its copies.
     """
     keys = ["meter_id", "channel"]
     w = Window.partitionBy(*keys)
@@ -70,16 +71,16 @@ def pad_short_history(series: DataFrame, minimum_days: int = 373, forecast_from:
     if forecast_from is not None:
         need = F.greatest(need, F.unix_micros("_first") - F.unix_micros(F.lit(forecast_from).cast("timestamp")))
     d = d.withColumn("_p", period_us).withColumn("_need", need)
-    base = d.select(*keys, "ts", "value", F.lit(False).alias("is_copy"))
-    head = d.filter((F.col("_need") > 0) & (F.unix_micros("ts") < F.unix_micros("_first") + F.col("_p")))
+    head = (F.col("_need") > 0) & (F.unix_micros("ts") < F.unix_micros("_first") + F.col("_p"))
     reps = F.ceil(F.col("_need") / F.col("_p")).cast("int")
-    copies = head.select(*keys, "ts", "value", "_p", F.explode(F.sequence(F.lit(1), reps)).alias("_j")).select(
-        *keys,
-        F.timestamp_micros(F.unix_micros("ts") - F.col("_j") * F.col("_p")).alias("ts"),
-        "value",
-        F.lit(True).alias("is_copy"),
+    js = F.when(head, F.sequence(F.lit(1), reps)).otherwise(F.array().cast("array<int>"))
+    targets = F.concat(
+        F.array(F.struct(F.col("ts").alias("ts"), F.lit(False).alias("is_copy"))),
+        F.transform(js, lambda j: F.struct(F.timestamp_micros(F.unix_micros("ts") - j * F.col("_p")).alias("ts"),
+                                           F.lit(True).alias("is_copy"))),
     )
-    return base.unionByName(copies)
+    out = d.select(*keys, "value", F.explode(targets).alias("_t"))
+    return out.select(*keys, F.col("_t.ts").alias("ts"), "value", F.col("_t.is_copy").alias("is_copy"))
 
 
 def block_shift_days(k: Column) -> Column:
