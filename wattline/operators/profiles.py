@@ -221,16 +221,21 @@ def complete_partial_months(periods: DataFrame, meters: DataFrame, profiles: Dat
     d = d.withColumn("_reject", F.max(bad.cast("int")).over(Window.partitionBy("meter_id")) == 1).filter(
         ~F.col("_reject")
     )
-    base = d.select("meter_id", "start_ts", "stop_ts", "value", F.lit(False).alias("added"))
-    head = d.filter(F.col("_head").isNotNull()).select(
-        "meter_id", F.col("_head").alias("start_ts"), F.col("start_ts").alias("stop_ts"),
-        (F.col("value") * F.col("_ph") / F.col("_p")).alias("value"), F.lit(True).alias("added"),
+    # Each period becomes itself plus its added head or tail in one explode,
+    # so the joined periods are computed once rather than once per branch.
+    def period(start: Column, stop: Column, value: Column, added: bool) -> Column:
+        return F.struct(start.alias("start_ts"), stop.alias("stop_ts"), value.alias("value"),
+                        F.lit(added).alias("added"))
+
+    rows = F.array(
+        period(F.col("start_ts"), F.col("stop_ts"), F.col("value"), False),
+        F.when(F.col("_head").isNotNull(), period(F.col("_head"), F.col("start_ts"),
+                                                  F.col("value") * F.col("_ph") / F.col("_p"), True)),
+        F.when(F.col("_tail").isNotNull(), period(F.col("stop_ts"), F.col("_tail"),
+                                                  F.col("value") * F.col("_pt") / F.col("_p"), True)),
     )
-    tail = d.filter(F.col("_tail").isNotNull()).select(
-        "meter_id", F.col("stop_ts").alias("start_ts"), F.col("_tail").alias("stop_ts"),
-        (F.col("value") * F.col("_pt") / F.col("_p")).alias("value"), F.lit(True).alias("added"),
-    )
-    return base.unionByName(head).unionByName(tail)
+    out = d.select("meter_id", F.explode(F.filter(rows, lambda x: x.isNotNull())).alias("_r"))
+    return out.select("meter_id", "_r.start_ts", "_r.stop_ts", "_r.value", "_r.added")
 
 
 def scalar_to_interval(completed: DataFrame, meters: DataFrame, profiles: DataFrame, mp: DataFrame | None = None,
