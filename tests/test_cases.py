@@ -136,7 +136,7 @@ def test_pad_short_history_matches_brute_force(spark):
     head = [(T0 + dt.timedelta(hours=i), values[i]) for i in range(len(values))
             if T0 + dt.timedelta(hours=i) < T0 + period]
     want = sorted((t - j * period, v) for j in range(1, reps + 1) for t, v in head)
-    got = sorted(zip(out["ts"].dt.to_pydatetime(), out["value"]))
+    got = sorted(zip((t.to_pydatetime() for t in out["ts"]), out["value"]))
     assert got == want
 
 
