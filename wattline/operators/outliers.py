@@ -10,16 +10,12 @@ size of the fleet.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.time import to_local, zone
 from wattline.operators.validation import centred_frame
-from wattline.session import cut_lineage, ship_code
-
-ship_code()
+from wattline.session import cut_lineage
 
 KEYS = ["meter_id", "channel"]
 
@@ -40,8 +36,8 @@ def rows_per_hour(series: DataFrame) -> DataFrame:
 
 def _periodicity_for_rate(d: DataFrame, r: float, nr_mads: float, window: int) -> DataFrame:
     half = int(round(720 * r))
-    d = centred_frame(d, "value", half, half - 1, "_m", squares=False)
-    d = d.withColumn("resid", F.col("value") - F.col("_m_s") / F.col("_m_n")).drop("_m_s", "_m_n")
+    d = centred_frame(d, "value", half, half - 1, "_m")
+    d = d.withColumn("resid", F.col("value") - F.col("_m_base") - F.col("_m_s") / F.col("_m_n")).drop("_m_base", "_m_s", "_m_n", "_m_q")
     k = int(round(window * r / 2))
     slot = Window.partitionBy("meter_id", "channel", F.weekday("ts"), F.hour("ts")).orderBy("ts").rowsBetween(-k,
                                                                                                         k - 1)
@@ -84,93 +80,42 @@ def periodicity_outliers(series: DataFrame, meters: DataFrame, nr_mads: float =
 # ---------------------------------------------------------------- episodes
 
 
-def _episodes(v: np.ndarray, r: float, hours: int, lookback: int, max_days: int, delta_threshold: float,
-              min_change: float) -> list[tuple[int, int, float]]:
-    """One sequential pass: (first row, last row, 100·δ) of each accepted episode."""
-    n = len(v)
-    h, lb, m_rows = int(round(hours * r)), int(round(lookback * r)), int(round(max_days * 24 * r))
-    if n < 2 * h + 1:
-        return []
-    m = pd.Series(v).rolling(h, min_periods=h).mean().to_numpy()
-    out = []
-    i = h
-    while i <= n - h - 1:
-        base, ahead = m[i], m[i + h]
-        if not (np.isfinite(base) and np.isfinite(ahead)) or base == 0:
-            i += 1
-            continue
-        delta = ahead / base - 1
-        if abs(delta) * 100 <= delta_threshold:
-            i += 1
-            continue
-        spike = delta > 0
-        j = min(i + 24, n - 1)
-        while j > max(i - lb + 1, 1):
-            if (m[j] <= m[j - 1]) if spike else (m[j] >= m[j - 1]):
-                break
-            j -= 1
-        level = m[j]
-        deadline = i + m_rows
-        i += h
-        while i < n and i < deadline and ((v[i] > level) if spike else (v[i] < level)):
-            i += 1
-        segment = v[j:i + 1] if i < n else v[j:]
-        rejected = i >= deadline or i >= n or not np.isfinite(level)
-        if not rejected:
-            if spike:
-                rejected = np.nanmax(segment) < level * (1 + min_change / 100)
-            else:
-                rejected = np.nanmin(segment) > level * (1 - min_change / 100)
-        if rejected:
-            i += 72
-        else:
-            out.append((j, i, 100 * delta))
-            i += 73
-    return out
-
-
-def episode_search(hours: int = 72, lookback: int = 48, max_outlier_time: int = 36, delta_threshold: float = 20.0,
-                   min_change: float = 30.0):
-    """A grouped-map function running the two-pass episode search on one series."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts").reset_index(drop=True)
-        v = pdf["value"].astype(float).to_numpy()
-        hb = pdf["heartbeat_s"].median()
-        r = 3600.0 / hb if hb and hb > 0 else 1.0
-        years = max((pdf["ts"].iloc[-1] - pdf["ts"].iloc[0]).total_seconds() / (365 * 86400), 1e-9) if len(
-            pdf) else 1.0
-        found = _episodes(v, r, hours, lookback, max_outlier_time, delta_threshold, min_change)
-        if len(found) / years > 6:
-            found = _episodes(v, r, hours, lookback, max_outlier_time, delta_threshold, min_change + 10)
-            if len(found) > 3:
-                found = []
-        rows = []
-        for k, (a, b, delta) in enumerate(found):
-            for idx in range(a, min(b, len(pdf) - 1) + 1):
-                rows.append((pdf["meter_id"].iloc[0], pdf["channel"].iloc[0], pdf["ts"].iloc[idx], k,
-                             "spike" if delta > 0 else "dip", float(delta)))
-        return pd.DataFrame(rows, columns=["meter_id", "channel", "ts", "episode", "kind", "delta_pct"]).astype(
-            {"episode": "int32", "delta_pct": "float64"}) if rows else pd.DataFrame(
-            {"meter_id": pd.Series([], dtype=object), "channel": pd.Series([], dtype=object),
-             "ts": pd.Series([], dtype="datetime64[ns]"), "episode": pd.Series([], dtype="int32"),
-             "kind": pd.Series([], dtype=object), "delta_pct": pd.Series([], dtype="float64")})
-
-    return run
-
-
-EPISODE_SCHEMA = "meter_id string, channel string, ts timestamp, episode int, kind string, delta_pct double"
-
-
-def dip_spike_episodes(series: DataFrame, **params) -> DataFrame:
+def dip_spike_episodes(series: DataFrame, min_change: float = 20.0, min_days: int = 2, max_days: int = 36,
+                       weeks: int = 8) -> DataFrame:
     """Reads inside multi-day level shifts that return to normal, per series.
 
-    Each (meter, channel) series is one group; the non-null reads are
-    searched in ts order.  Returns the flagged reads with their episode
-    number, kind and percentage level change.
+    Each UTC day's mean is compared with the median of the same weekday in the
+    ``weeks`` weeks before and after it, so weekly cycles are no shifts. An
+    episode is a run of ``min_days`` to ``max_days`` days that all lie more than
+    ``min_change`` percent above (spike) or below (dip) that level, with normal
+    days on both sides. Every episode is returned; ``delta_pct``, its mean change
+    in percent, is there to filter by strength.
+
+    Returns (meter_id, channel, ts, episode, kind, delta_pct), with the episodes
+    of a series numbered from 0. A day whose usual level is 0 or unknown counts
+    as normal.
     """
-    good = series.filter(F.col("value").isNotNull()).select("meter_id", "channel", "ts", "value", "heartbeat_s")
-    return good.groupBy(*KEYS).applyInPandas(episode_search(**params), EPISODE_SCHEMA)
+    good = series.filter(F.col("value").isNotNull()).withColumn("_day", F.to_date("ts"))
+    days = good.groupBy(*KEYS, "_day").agg(F.avg("value").alias("_mean"))
+    near = Window.partitionBy(*KEYS, F.weekday("_day")).orderBy(F.unix_date("_day")).rangeBetween(-7 * weeks, 7 * weeks)
+    usual = array_median(F.collect_list("_mean").over(near))  # at most 2 weeks + 1 values
+    change = F.when(usual != 0, 100 * (F.col("_mean") - usual) / F.abs(usual))
+    days = days.withColumn("_change", F.coalesce(change, F.lit(0.0)))
+    days = days.withColumn("_side", F.when(F.abs("_change") > min_change, F.signum("_change")).otherwise(F.lit(0.0)))
+
+    order = Window.partitionBy(*KEYS).orderBy("_day")
+    turned = F.coalesce(F.col("_side") != F.lag("_side").over(order), F.lit(True)).cast("int")
+    days = days.withColumn("_turn", turned).withColumn("_run", F.sum("_turn").over(order))
+    ends = Window.partitionBy(*KEYS)
+    runs = (days.withColumn("_runs", F.max("_run").over(ends)).groupBy(*KEYS, "_run", "_side", "_runs")
+            .agg(F.min("_day").alias("_from"), F.max("_day").alias("_to"), F.avg("_change").alias("delta_pct")))
+    length = F.datediff("_to", "_from") + 1
+    # The first and the last run of a series have no known return to normal.
+    found = runs.filter((F.col("_side") != 0) & length.between(min_days, max_days) & (F.col("_run") > 1) & (F.col("_run") < F.col("_runs")))
+    found = found.withColumn("episode", F.row_number().over(Window.partitionBy(*KEYS).orderBy("_from")) - 1)
+    found = found.select(*KEYS, F.explode(F.sequence("_from", "_to")).alias("_day"), "episode",
+                         F.when(F.col("_side") > 0, "spike").otherwise("dip").alias("kind"), "delta_pct")
+    return good.join(found, [*KEYS, "_day"]).select(*KEYS, "ts", "episode", "kind", "delta_pct")
 
 
 def outliers_by_load_shape(series: DataFrame, meters: DataFrame) -> DataFrame:
