@@ -53,6 +53,15 @@ def add_days(ts: Column, days: Column | int) -> Column:
     return add_seconds(ts, d.cast("long") * DAY_S)
 
 
+def wall_hours(ts: Column, tz: Column, local_ts: Column) -> Column:
+    """Wall hours that an hourly read stands for: its own, and the one skipped before it if the clock jumped forward.
+
+    When the clock goes back, nothing is skipped, whichever of the repeated hours is missing.
+    """
+    before, expected = to_local(add_seconds(ts, -3600), tz), F.timestamp_add("HOUR", F.lit(-1), local_ts)
+    return F.when(before < expected, F.array(expected, local_ts)).otherwise(F.array(local_ts))
+
+
 def hour_ending(ts: Column) -> Column:
     """The hour ending that holds ``ts``: on-the-hour stamps stay, others round up."""
     us = F.unix_micros(ts)

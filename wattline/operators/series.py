@@ -20,6 +20,7 @@ from wattline.functions.time import (
     hour_ending,
     seconds_between,
     to_local,
+    wall_hours,
     zone,
 )
 from wattline.functions.values import nan_to_null
@@ -312,13 +313,4 @@ def normalize_dst_days(series: DataFrame, meters: DataFrame) -> DataFrame:
     )
     w = Window.partitionBy("meter_id", "channel", "local_ts").orderBy("ts")
     d = d.withColumn("_occ", F.row_number().over(w)).filter("_occ = 1")
-    # The local wall time one hour before each read; at the spring jump it
-    # is the skipped hour, which gets a copy of this read.
-    prev_wall = to_local(add_seconds(F.col("ts"), -3600), F.col("tz"))
-    expected = F.timestamp_add("HOUR", F.lit(-1), F.col("local_ts"))
-    skipped = F.when(prev_wall != expected, expected)
-    d = d.withColumn(
-        "_walls",
-        F.when(skipped.isNotNull(), F.array(skipped, F.col("local_ts"))).otherwise(F.array(F.col("local_ts"))),
-    )
-    return d.select("meter_id", "channel", F.explode("_walls").alias("local_ts"), "value")
+    return d.select("meter_id", "channel", F.explode(wall_hours(F.col("ts"), F.col("tz"), F.col("local_ts"))).alias("local_ts"), "value")

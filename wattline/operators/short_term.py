@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions import tags as T
-from wattline.functions.time import from_local, to_local, zone
+from wattline.functions.time import from_local, to_local, wall_hours, zone
 from wattline.session import ship_code
 
 ship_code()
@@ -74,10 +74,7 @@ def local_days(scaled: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("meter_id", "local_ts").orderBy("ts")
     d = scaled.withColumn("_occ", F.row_number().over(w)).filter("_occ = 1")
-    prev_wall = to_local(F.col("ts") - F.expr("INTERVAL 1 HOUR"), F.col("tz"))
-    expected = F.col("local_ts") - F.expr("INTERVAL 1 HOUR")
-    walls = F.when(prev_wall != expected, F.array(expected, F.col("local_ts"))).otherwise(F.array(F.col("local_ts")))
-    d = d.select("meter_id", "tz", "lo", "hi", "scaled", F.explode(walls).alias("local_ts"))
+    d = d.select("meter_id", "tz", "lo", "hi", "scaled", F.explode(wall_hours(F.col("ts"), F.col("tz"), F.col("local_ts"))).alias("local_ts"))
     bounds = d.groupBy("meter_id", "tz", "lo", "hi").agg(
         F.date_trunc("DAY", F.min("local_ts")).cast("timestamp_ntz").alias("_a"),
         F.date_trunc("DAY", F.max("local_ts")).cast("timestamp_ntz").alias("_b"))

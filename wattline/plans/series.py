@@ -297,7 +297,7 @@ o AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY meter_id, channel
       WHERE occ = 1)
 SELECT meter_id, channel, local_ts, value FROM o
 UNION ALL
-SELECT meter_id, channel, local_ts - INTERVAL 1 HOUR, value FROM o WHERE prev_wall <> local_ts - INTERVAL 1 HOUR
+SELECT meter_id, channel, local_ts - INTERVAL 1 HOUR, value FROM o WHERE prev_wall < local_ts - INTERVAL 1 HOUR
 """
 
 
