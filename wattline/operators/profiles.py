@@ -118,11 +118,13 @@ def profile_running(profiles: DataFrame, meters: DataFrame) -> DataFrame:
     """
     pairs = meter_profiles(meters, profiles).select("profile_id", "timezone").distinct()
     loc = localize_profile(profiles, meters, pairs)
-    w = Window.partitionBy("profile_id", "timezone").orderBy("ts").rowsBetween(Window.unboundedPreceding,
-                                                                               Window.currentRow)
+    rows = Window.partitionBy("profile_id", "timezone").orderBy("ts")
+    w = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         loc.withColumn("_cs", F.sum(F.coalesce(F.col("value"), F.lit(0.0))).over(w))
         .withColumn("_cn", F.sum(F.col("value").isNotNull().cast("long")).over(w))
+        .withColumn("_bs0", F.coalesce(F.lag("_cs").over(rows), F.lit(0.0)))
+        .withColumn("_bn0", F.coalesce(F.lag("_cn").over(rows), F.lit(0)))
     )
 
 
@@ -136,9 +138,10 @@ def with_profile_sum(periods: DataFrame, running: DataFrame, start: str, stop: s
     Null if any hour in the range is missing or null, or the range leaves the
     profile.  Rows need profile_id and timezone columns.
     """
-    look = running.select("profile_id", "timezone", "ts", "_cs", "_cn")
-    a = look.select("profile_id", "timezone", F.col("ts").alias("_a"), F.col("_cs").alias("_as"),
-                    F.col("_cn").alias("_an"))
+    look = running.select("profile_id", "timezone", "ts", "_cs", "_cn", "_bs0", "_bn0")
+    # The totals before the range stand with its first hour, so the profile needs no row at ``start`` itself.
+    a = look.select("profile_id", "timezone", (F.col("ts") - F.expr("INTERVAL 1 HOUR")).alias("_a"),
+                    F.col("_bs0").alias("_as"), F.col("_bn0").alias("_an"))
     b = look.select("profile_id", "timezone", F.col("ts").alias("_b"), F.col("_cs").alias("_bs"),
                     F.col("_cn").alias("_bn"))
     d = periods.withColumn("_a", _floor_hour(F.col(start))).withColumn("_b", _floor_hour(F.col(stop)))
@@ -254,7 +257,7 @@ def scalar_to_interval(completed: DataFrame, meters: DataFrame, profiles: DataFr
     d = d.withColumn("_reject", F.max((F.col("_p").isNull() | (F.col("_p") == 0)).cast("int")).over(whole) == 1)
     d = d.filter(~F.col("_reject")).withColumn("_factor", F.col("value") / F.col("_p"))
     w = Window.partitionBy("meter_id").orderBy("stop_ts", "start_ts")
-    d = d.withColumn("_from", F.coalesce(F.lag("stop_ts").over(w), F.col("start_ts")))
+    d = d.withColumn("_from", F.coalesce(F.lag("stop_ts").over(w), F.min("start_ts").over(whole)))
     d = d.withColumn("_from", F.when(F.col("_from") > F.col("stop_ts"), F.col("stop_ts")).otherwise(F.col("_from")))
     first_h = F.timestamp_micros((F.floor(F.unix_micros("_from") / HOUR_US).cast("long") + 1) * HOUR_US)
     last_h = _floor_hour(F.col("stop_ts"))
