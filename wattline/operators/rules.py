@@ -46,11 +46,15 @@ def apply_meter_rule(series: DataFrame, rule: MeterRule, schema: str, mask: Colu
         return d.groupBy(*KEYS).applyInPandas(run, schema)
 
     def run_side(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        right = right.drop(columns=["_meter", "_channel"])
         if left.empty:
             return rule(left, right, **params).iloc[0:0]
         return rule(left.sort_values("ts").reset_index(drop=True), right, **params)
 
-    return d.groupBy("meter_id").cogroup(side.groupBy("meter_id")).applyInPandas(run_side, schema)
+    # Each channel gets the meter's side rows.
+    channels = d.select(F.col("meter_id").alias("_meter"), F.col("channel").alias("_channel")).distinct()
+    rows = side.select(*[F.col(c).alias(c) for c in side.columns]).join(channels, F.col("meter_id") == F.col("_meter"))
+    return d.groupBy(*KEYS).cogroup(rows.groupBy("_meter", "_channel")).applyInPandas(run_side, schema)
 
 
 def zero_read_rule(frame: pd.DataFrame, side: pd.DataFrame, margin: float = 0.01) -> pd.DataFrame:
