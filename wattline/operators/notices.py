@@ -15,8 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LIST, PAIRED, USER_BLOCK, SHORT, ROSTER = "list", "paired", "user_block", "short", "roster"
-# Bodies this long (or naming SA numbers) use the paired billing/service layout.
-PAIRED_MIN_CHARS = 2500
 # Utility of an account by its number prefix, first match wins.
 ACCOUNT_PREFIXES = [("80", "PSNH"), ("51", "CLP"), ("54", "WMECO")]
 OTHER_UTILITY = "NSTAR_NGRID"
@@ -31,7 +29,8 @@ def body_lines(body: Column) -> Column:
 def _after(lines: Column, label: str) -> Column:
     """Text after ``label`` on the first line starting with it."""
     hit = F.filter(lines, lambda x: x.startswith(label))
-    return F.trim(F.substring(F.try_element_at(hit, F.lit(1)), len(label) + 1, 100000))
+    line = F.try_element_at(hit, F.lit(1))
+    return F.trim(F.substring(line, F.lit(len(label) + 1), F.length(line)))
 
 
 def _position(lines: Column, pred) -> Column:
@@ -72,11 +71,11 @@ def parse_account_notices(notices: DataFrame) -> DataFrame:
     reason (null when the notice yields accounts).
     """
     d = notices.dropDuplicates(["message_id"]).withColumn("_l", body_lines(F.col("body")))
-    lines, body = F.col("_l"), F.col("body")
+    lines = F.col("_l")
 
     # list layout
     acc_pos = _position(lines, lambda x: x.startswith("Account Number(s):"))
-    tail = F.when(acc_pos > 0, F.slice(lines, acc_pos + 1, 100000))
+    tail = F.when(acc_pos > 0, F.slice(lines, acc_pos + 1, F.size(lines)))
     upto = F.coalesce(F.array_position(F.transform(tail, lambda x: F.trim(x) == ""), True).cast("int"), F.lit(0))
     block = F.when(upto > 0, F.slice(tail, 1, upto - 1)).otherwise(tail)
     list_accounts = F.filter(F.transform(block, lambda x: F.trim(F.replace(x, F.lit(" - "), F.lit("")))),
@@ -84,7 +83,6 @@ def parse_account_notices(notices: DataFrame) -> DataFrame:
     is_list = F.exists(lines, lambda x: x.startswith("User Id: ")) & (acc_pos > 0)
 
     # paired layout, with the user-id block as its fallback
-    paired_like = (F.length(body) > PAIRED_MIN_CHARS) | body.contains("SA Number")
     billing, service = F.try_element_at(lines, F.lit(10)), F.try_element_at(lines, F.lit(11))
     paired_ok = (F.size(_numbers(billing)) > 0) & _digits_only(
         F.transform(_numbers(billing), lambda x: F.regexp_replace(x, "-", ""))) & _digits_only(_numbers(service))
@@ -99,8 +97,8 @@ def parse_account_notices(notices: DataFrame) -> DataFrame:
 
     layout = (
         F.when(is_list, F.lit(LIST))
-        .when(paired_like & paired_ok & ~F.coalesce(billing.contains("("), F.lit(False)), F.lit(PAIRED))
-        .when(paired_like & (uid > 0), F.lit(USER_BLOCK))
+        .when(paired_ok & ~F.coalesce(billing.contains("("), F.lit(False)), F.lit(PAIRED))
+        .when(uid > 0, F.lit(USER_BLOCK))
         .when(F.exists(lines, lambda x: x.startswith("User ID: ")), F.lit(SHORT))
         .when(F.exists(lines, lambda x: x.startswith("Userid: ")), F.lit(ROSTER))
     )
