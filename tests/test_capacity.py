@@ -37,7 +37,23 @@ def test_tag_report_skip_mode_keeps_written_revisions(spark, medium, tmp_path):
     assert spark.read.option("header", True).csv(out).count() == first
 
 
-def test_tag_upload_rerun_replaces_its_year(spark, medium, tmp_path):
+def test_uploads_of_different_meters_all_stay(spark, tmp_path):
+    out, rows = str(tmp_path / "upload"), lambda *r: spark.createDataFrame(r, "meter_key string, tag double")
+    capacity.append_tags(rows(("a", 1.0)), 2024, out)
+    capacity.append_tags(rows(("b", 2.0), ("a", 1.0)), 2024, out)
+    capacity.append_tags(rows(("a", 3.0)), 2025, out)
+    back = spark.read.parquet(out).select("meter_key", "tag", "tag_year").collect()
+    assert sorted(map(tuple, back)) == [("a", 1.0, 2024), ("a", 3.0, 2025), ("b", 2.0, 2024)]
+
+
+def test_report_stores_its_audit(spark, medium, tmp_path):
+    out = str(tmp_path / "report")
+    capacity.capacity_tag_report(spark, medium, out_dir=out)
+    stored, audit = spark.read.parquet(out + "_audit"), capacity.audit_tags(spark, medium)
+    assert stored.count() == audit.count() > 0 and stored.columns == audit.columns
+
+
+def test_tag_upload_rerun_adds_nothing(spark, medium, tmp_path):
     out = str(tmp_path / "upload")
     first = capacity.stage_tag_upload(spark, medium, out_dir=out).count()
     capacity.stage_tag_upload(spark, medium, out_dir=out)

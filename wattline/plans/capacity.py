@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattline.operators import capacity as cap
 from wattline.plans.inputs import energy_series, table
-from wattline.session import run_dir
+from wattline.session import run_dir, shared_dir
 
 
 def capacity_tag_report(spark: SparkSession, folder: str, requested=None, mode: str = "overwrite",
                         out_dir: str | None = None) -> DataFrame:
     """Tag report of the requested revisions, exported as one CSV per revision.
 
-    The export is written (and the audit run on the same report) before the
-    report is returned.
+    The audit of the same report is stored as a table beside the export, in
+    ``<folder of the export>_audit``, before the report is returned.
     """
     report = cap.capacity_tag_report(table(spark, folder, "contract_items"), table(spark, folder, "capacity_tags"),
                                      requested)
-    cap.write_report(report, out_dir or run_dir(spark, "capacity_tag_report"), mode=mode)
-    cap.audit_tags(report)
+    target = (out_dir or run_dir(spark, "capacity_tag_report")).rstrip("/")
+    cap.write_report(report, target, mode=mode)
+    cap.audit_tags(report).write.mode("overwrite").parquet(f"{target}_audit")
     return report
 
 
@@ -59,19 +61,24 @@ def align_meters(spark: SparkSession, folder: str) -> DataFrame:
 def stage_tag_upload(spark: SparkSession, folder: str, year: int = 2024, out_dir: str | None = None) -> DataFrame:
     """Next year's capacity tags keyed by market_discocode_account, added to the upload table.
 
-    The table is partitioned by tag year and only this year's partition is
-    replaced, so other years stay and a re-run replaces its own rows
-    instead of adding them twice.
+    Rows are appended to one table, partitioned by tag year. A meter key that
+    the table already has for the year is not added again, so a re-run adds
+    nothing and uploads of different meters all stay.
     """
-    from pyspark.sql import functions as F
-
     rows = cap.stage_tag_upload(table(spark, folder, "capacity_tags"), table(spark, folder, "meters"), year)
-    target = out_dir or run_dir(spark, "stage_tag_upload")
-    (rows.withColumn("tag_year", F.lit(year)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("tag_year").parquet(target))
+    append_tags(rows, year, out_dir or f"{shared_dir(spark)}/wattline/tag_upload")
     return rows
 
 
+def append_tags(rows: DataFrame, year: int, target: str) -> None:
+    """Append the (meter_key, tag) rows whose key the upload table ``target`` lacks for ``year``."""
+    new = rows.withColumn("tag_year", F.lit(year))
+    new.limit(0).write.mode("append").parquet(target)  # makes the table if there is none yet
+    schema = "meter_key string, tag double, tag_year int"
+    there = rows.sparkSession.read.schema(schema).parquet(target).where(F.col("tag_year") == year).select("meter_key")
+    new.join(there, "meter_key", "left_anti").write.mode("append").partitionBy("tag_year").parquet(target)
+
+
 # DuckDB SQL over the standard tables (one view per table) stating what the
 # jobs return; the test suite compares each job with its statement.
 
