@@ -320,3 +320,50 @@ def test_drop_sparse_rows_share(spark):
     drop = ("2", "7/1/2023", "D 1", "kWh", *([1.0] * 4 + [None] * 20))
     out = I.drop_sparse_rows(spark.createDataFrame([keep, drop], schema)).select("account").collect()
     assert [r["account"] for r in out] == ["1"]
+
+
+def test_flat_series_and_one_huge_read_flag_nothing_else(spark):
+    from wattline.operators import validation as V
+
+    step = [float(i % 7) for i in range(500)] + [0.7] * 2500
+    out = V.rolling_spike_dip(hourly(spark, step)).orderBy("ts").collect()
+    assert not any(r["spike"] or r["dip"] for r in out[500 + 1440:])
+    huge = [0.7] * 3000
+    huge[100] = 999_999_999.0
+    out = V.rolling_spike_dip(hourly(spark, huge)).orderBy("ts").collect()
+    assert out[100]["spike"] and not any(r["spike"] or r["dip"] for r in out[1600:])
+
+
+def test_all_episodes_are_found_in_a_weekly_cycle(spark):
+    base = [10.0 + 8 * ((i // 24) % 7 < 5) + (i % 24 == 12) for i in range(24 * 300)]
+    for start, factor in ((40, 2.5), (90, 0.3), (140, 2.5), (190, 0.3), (240, 2.5)):
+        for i in range(24 * start, 24 * (start + 5)):
+            base[i] *= factor
+    got = O.dip_spike_episodes(hourly(spark, base)).groupBy("episode", "kind").count().orderBy("episode").collect()
+    assert [tuple(r) for r in got] == [(i, ("spike", "dip")[i % 2], 120) for i in range(5)]
+
+
+def test_repeated_autumn_hour_with_a_gap(spark):
+    from wattline.operators import series as S
+
+    # Clocks in New York go back at 06:00 UTC on 5 November 2023; the first of the two hours is missing.
+    stamps = [dt.datetime(2023, 11, 5, h) for h in (4, 6, 7)]
+    rows = [("M1", "1", t, float(t.hour), 3600) for t in stamps]
+    s = spark.createDataFrame(rows, "meter_id string, channel string, ts timestamp, value double, heartbeat_s long")
+    meters = spark.createDataFrame([("M1", "America/New_York")], "meter_id string, timezone string")
+    got = S.normalize_dst_days(s, meters).select("local_ts").collect()
+    assert sorted(r[0].hour for r in got) == [0, 1, 2]
+
+
+def test_rules_with_a_side_table_see_one_channel(spark):
+    from wattline.operators import rules as R
+
+    d = hourly(spark, [1.0, 2.0]).select("meter_id", "channel", "ts", "value")
+    both = d.union(d.withColumn("channel", F.lit("other")))
+    side = d.select("meter_id").distinct().withColumn("timezone", F.lit("UTC"))
+
+    def count(frame, side_frame):
+        return frame.head(1).assign(n=frame["channel"].nunique(), side=len(side_frame))[["channel", "n", "side"]]
+
+    got = R.apply_meter_rule(both, count, "channel string, n long, side long", side=side).collect()
+    assert len(got) == 2 and all((r["n"], r["side"]) == (1, 1) for r in got)
