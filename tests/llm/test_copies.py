@@ -85,6 +85,6 @@ def test_text_and_host_of_a_page(spark):
     html = "<html><head><title>x</title></head><body><!-- c --><p>One &amp; <b>two</b></p><script>no()</script><div>three</div></body></html>"
     df = spark.createDataFrame([("https://u:p@Www.A.org:80/x?y", html), (None, None)], "url string, html string")
     rows = df.select(line_dedup.host_of(F.col("url")), line_dedup.text_of_html(F.col("html"))).collect()
-    assert rows[0][0] == "www.a.org" and rows[0][1].split("\n") == [x for x in rows[0][1].split("\n")]
+    assert rows[0][0] == "www.a.org"
     assert [x for x in rows[0][1].split("\n") if x] == ["One & two", "three"]
     assert tuple(rows[1]) == (None, None)
