@@ -31,8 +31,8 @@ class _Model:
         self.bits = max(16, alphabet.bit_length() + 2)
         self.counts = np.zeros(alphabet, np.int64)
         self.new = []  # ids that the frequencies don't hold yet
+        # For each context of order 1 and 2 the id that last followed it, times 4, plus the trust in it (0 to 3).
         self.next = [np.zeros(alphabet, np.int64), np.zeros(1 << 18, np.int64)]
-        self.trust = [np.zeros(alphabet, np.int8), np.zeros(1 << 18, np.int8)]
         self.used = np.ones((16, 3), np.int64)
         self.steps = 0
         self.spread()
@@ -52,13 +52,13 @@ class _Model:
     def look(self, one: np.ndarray, two: np.ndarray):
         """Predict from the contexts; returns where the weights of the three orders stand in ``weight`` and ``edge``."""
         self.at = [one, (two * 40503 + one * 60493) & ((1 << 18) - 1)]
-        self.said = [self.next[k][self.at[k]] for k in (0, 1)]
-        self.sure = [self.trust[k][self.at[k]] for k in (0, 1)]
+        self.held = [table.take(at) for table, at in zip(self.next, self.at)]
+        self.said, self.sure = [h >> 2 for h in self.held], [h & 3 for h in self.held]
         room = (1 << WEIGHT_BITS) - 3
         share = 1 + self.used * room // self.used.sum(1, keepdims=True)
         share[:, 2] += (1 << WEIGHT_BITS) - share.sum(1)
         self.weight, self.edge = share.ravel(), (np.cumsum(share, 1) - share).ravel()
-        self.group = self.sure[0] * np.int64(12) + self.sure[1] * np.int64(3)
+        self.group = self.sure[0] * 12 + self.sure[1] * 3
         return self.group
 
     def learn(self, ids: np.ndarray, order: np.ndarray) -> None:
@@ -66,9 +66,8 @@ class _Model:
         if self.used.sum() > 1 << 20:
             self.used = self.used // 2 + 1
         for k in (0, 1):
-            right, trust, at = self.said[k] == ids, self.sure[k], self.at[k]
-            self.next[k][at] = np.where(right | (trust > 0), self.said[k], ids)
-            self.trust[k][at] = np.where(right, np.minimum(trust + 1, 3), np.maximum(trust - 1, 0))
+            held, right, trust = self.held[k], self.said[k] == ids, self.sure[k]
+            self.next[k][self.at[k]] = np.where(right, held + (trust < 3), np.where(trust > 0, held - 1, ids << 2))
         self.new.append(ids.copy())
         self.steps += 1
         if self.steps & (self.steps - 1) == 0 or self.steps % 64 == 0:
@@ -84,8 +83,8 @@ class _Range:
 
     def narrow(self, lanes: np.ndarray, start: np.ndarray, freq: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
         """Lanes whose leading word is settled, and these words."""
-        unit = self.size[lanes] >> np.uint64(bits)
-        low, size = self.low[lanes] + unit * start.astype(np.uint64), unit * freq.astype(np.uint64)
+        unit = self.size.take(lanes) >> np.uint64(bits)
+        low, size = self.low.take(lanes) + unit * start.astype(np.uint64), unit * freq.astype(np.uint64)
         settled = size <= _LOW
         # An interval across a word's edge is cut there, so no carry can reach words already given off.
         at = np.flatnonzero(settled)
@@ -109,8 +108,8 @@ def encode(ids: np.ndarray, alphabet: int) -> bytes:
         group = model.look(one, two)
         order = np.where(model.said[1] == now, 1, np.where(model.said[0] == now, 0, 2))
         rest = np.flatnonzero(order == 2)
-        for lane, word in (span.narrow(every, model.edge[group + order], model.weight[group + order], WEIGHT_BITS),
-                           span.narrow(rest, model.start[now[rest]], model.freq[now[rest]], model.bits)):
+        for lane, word in (span.narrow(every, model.edge.take(group + order), model.weight.take(group + order), WEIGHT_BITS),
+                           span.narrow(rest, model.start.take(now[rest]), model.freq.take(now[rest]), model.bits)):
             who.append(lane)
             what.append(word)
         model.learn(now, order)
@@ -158,14 +157,14 @@ def decode(block: bytes) -> np.ndarray:
     for now in grid:
         group = model.look(one, two)
         at = place(every, WEIGHT_BITS)
-        order = (at >= model.edge[group + 1]).astype(np.int64) + (at >= model.edge[group + 2])
-        take(every, model.edge[group + order], model.weight[group + order], WEIGHT_BITS)
+        order = (at >= model.edge.take(group + 1)).astype(np.int64) + (at >= model.edge.take(group + 2))
+        take(every, model.edge.take(group + order), model.weight.take(group + order), WEIGHT_BITS)
         rest = np.flatnonzero(order == 2)
         if spread is not model.freq:
             spread, ids_at = model.freq, np.repeat(np.arange(alphabet), model.freq)
         now[:] = np.where(order == 1, model.said[1], model.said[0])
         now[rest] = ids_at[place(rest, model.bits)]
-        take(rest, model.start[now[rest]], model.freq[now[rest]], model.bits)
+        take(rest, model.start.take(now[rest]), model.freq.take(now[rest]), model.bits)
         model.learn(now, order)
         one, two = now, one
     ids = grid.T.reshape(-1)[:count]

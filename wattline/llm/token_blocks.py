@@ -74,6 +74,21 @@ class WordTokenizer:
         return ids, np.diff(total, prepend=0)
 
 
+def worker_tokenizer(tokenizer: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, so that a task finds the words that earlier ones encoded.
+
+    This module reaches a worker anew with each task; the tokenizers library
+    stays loaded in it, and so holds what outlives a task.
+    """
+    import tokenizers
+
+    kept = vars(tokenizers).setdefault("_kept_words", {})
+    if tokenizer not in kept:
+        kept.clear()
+        kept[tokenizer] = WordTokenizer(tokenizer)
+    return kept[tokenizer]
+
+
 def pack(keys: list[int | None], sizes: np.ndarray, ids: np.ndarray, alphabet: int) -> bytes:
     """A block: the documents' keys and lengths, then the coded ids. A null key is stored as absent."""
     head = zlib.compress(np.array([k is not None for k in keys], np.uint8).tobytes()
@@ -103,7 +118,7 @@ def write_blocks(docs: DataFrame, path: str, tokenizer: str, end: int, key: str
     so a lost executor leaves no part of a block.
     """
     def run(batches) -> Iterator[pa.RecordBatch]:
-        words, part, number = WordTokenizer(tokenizer), TaskContext.get().partitionId(), 0
+        words, part, number = worker_tokenizer(tokenizer), TaskContext.get().partitionId(), 0
         alphabet = max(words.tokenizer.get_vocab_size(), end + 1)
         keys, sizes, ids = [], [], []
 
