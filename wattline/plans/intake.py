@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators import intake as I
 from wattline.plans.inputs import table
-from wattline.session import run_dir, write_partitioned
+from wattline.session import cut_lineage, run_dir, write_partitioned
 
 
 def _rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +41,7 @@ def meter_file_intake(spark: SparkSession, folder: str, out_dir: str | None = No
     rows = _rows(spark, folder)
     I.split_exports_by_account(rows, f"{target}/raw")
     series, rejects = I.meter_file_intake(rows)
+    series = cut_lineage(series)  # cleaned once, for the files and for the caller
     rejects.write.mode("overwrite").parquet(f"{target}/rejects")
     write_partitioned(series, f"{target}/series", ["account", "channel"], sort=["ts"])
     return series.select("account", "channel", "ts", "value")
@@ -53,7 +54,7 @@ def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """
     rows = _rows(spark, folder)
     series, _ = I.meter_file_intake(rows)
-    out = I.run_outcomes(rows, series)
+    out = cut_lineage(I.run_outcomes(rows, series))
     counts = {r["status"]: r["count"] for r in out.groupBy("status").count().collect()}
     logging.getLogger("wattline.intake").info("run outcomes: %s", counts)
     return out

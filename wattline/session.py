@@ -71,26 +71,23 @@ def ship_code() -> None:
         pass
 
 
-# Tasks a single key value may be written by; a hot key (one account or
-# meter holding a large share of the rows) is spread over this many tasks.
-WRITE_SPREAD = 16
-
-
 def write_partitioned(df: DataFrame, path: str, keys: list[str], mode: str = "overwrite", fmt: str = "parquet",
-                      sort: list[str] | None = None, spread: int = WRITE_SPREAD, **options) -> None:
-    """Write ``df`` partitioned by ``keys``, each key value by at most ``spread`` tasks.
+                      sort: list[str] | None = None, **options) -> None:
+    """Write ``df`` partitioned by ``keys``.
 
-    Rows are hash-partitioned on the keys plus a salt from the row itself,
-    so a key's folder gets a few files instead of one huge task, and small
-    keys stay in one file each.
+    Rows meet by key, so a usual key gets one file, in the order of ``sort``.
+    Adaptive execution splits only partitions that it measures as large, so a
+    hot key is written by several tasks.
     """
-    from pyspark.sql import functions as F
-
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-    d = df.withColumn("_salt", salt).repartition(*keys, "_salt").drop("_salt")
+    d = df.hint("rebalance", *keys)
     if sort:
         d = d.sortWithinPartitions(*keys, *sort)
     w = d.write.mode(mode).partitionBy(*keys)
     for k, v in options.items():
         w = w.option(k, v)
     w.format(fmt).save(path)
+
+
+def read_partitioned(like: DataFrame, path: str) -> DataFrame:
+    """Read back what was written of ``like``; keys in folder names keep their type, so ``0012`` stays text."""
+    return like.sparkSession.read.schema(like.schema).parquet(path)

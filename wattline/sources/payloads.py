@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.session import write_partitioned
+from wattline.session import read_partitioned, write_partitioned
 
 from wattline.functions.time import parse_iso
 from wattline.functions.values import to_double
@@ -176,5 +176,5 @@ def forecast_repair_and_score(files: DataFrame, reads: DataFrame, out_dir: str,
     )
     repaired = repair_clock_shift(fc, actual, shift_hours)
     write_partitioned(repaired, f"{out_dir}/repaired", ["meter_id"], sort=["ts"])
-    stored = files.sparkSession.read.parquet(f"{out_dir}/repaired")
+    stored = read_partitioned(repaired, f"{out_dir}/repaired")
     return score_forecasts(fc, stored, actual, pairs)
