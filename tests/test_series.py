@@ -1,6 +1,7 @@
 import pytest
 
 from tests.oracle import assert_same_rows, duck_rows
+from wattline.operators.series import resample_series
 from wattline.plans import series
 
 CASES = [
@@ -28,3 +29,12 @@ CASES = [
 def test_matches_sql(spark, request, job, sql, kw, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder, **kw), duck_rows(folder, sql), rel=1e-7, abs_=1e-6)
+
+
+def test_hours_of_a_half_hour_zone_end_on_its_own_clock(spark):
+    """Kolkata is 5:30 ahead of UTC, so its hours end at half past in UTC."""
+    reads = spark.sql("""SELECT 'a' AS meter_id, '1' AS channel, 1800L AS heartbeat_s, 1.0D AS value,
+        explode(sequence(timestamp'2024-03-01 00:00:00', timestamp'2024-03-01 01:30:00', interval 30 minutes)) AS ts""")
+    meters = spark.createDataFrame([("a", "Asia/Kolkata")], "meter_id string, timezone string")
+    got = resample_series(reads, meters, "hour").orderBy("ts").collect()
+    assert [(str(r["ts"])[11:16], r["value"]) for r in got] == [("00:30", 2.0), ("01:30", 2.0)]

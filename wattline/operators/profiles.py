@@ -60,7 +60,7 @@ def resolve_profile(meters: DataFrame, profiles: DataFrame, overrides: Mapping[s
         built = F.coalesce(ov[F.col("meter_id")], built)
     m = m.withColumn("profile_id", built)
     known = profiles.filter(F.col("classifier") == USAGE).select("profile_id").distinct().withColumn("_ok", F.lit(True))
-    m = m.join(F.broadcast(known), "profile_id", "left")
+    m = m.join(known, "profile_id", "left")
     status = (
         F.when(F.col("profile_id").isNull(), F.lit("no metadata"))
         .when(F.col("_ok"), F.lit("ok"))

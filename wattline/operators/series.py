@@ -281,12 +281,11 @@ def resample_series(series: DataFrame, meters: DataFrame, unit: str = "day", how
         finer = F.col("heartbeat_s") < 28 * 86400
     start_local = to_local(add_seconds(F.col("ts"), -F.col("heartbeat_s")), F.col("tz"))
     if unit == "hour":
-        # Hours are cut in UTC so that both repeated autumn hours stay apart;
-        # every zone in use has whole-hour offsets.
-        period_end = F.timestamp_micros(
-            (F.floor(F.unix_micros(add_seconds(F.col("ts"), -F.col("heartbeat_s"))) / HOUR_US).cast("long") + 1)
-            * HOUR_US
-        )
+        # Hours are cut in UTC so that both repeated autumn hours stay apart,
+        # and moved by the part of an hour that the zone's offset has.
+        start = F.unix_micros(add_seconds(F.col("ts"), -F.col("heartbeat_s")))
+        part = F.pmod(F.unix_micros(start_local.cast("timestamp")) - start, F.lit(HOUR_US))
+        period_end = F.timestamp_micros((F.floor((start + part) / HOUR_US).cast("long") + 1) * HOUR_US - part)
     else:
         begin = F.date_trunc(_UNITS[unit], start_local).cast("timestamp_ntz")
         end_local = F.timestamp_add(_UNITS[unit], F.lit(1), begin)
