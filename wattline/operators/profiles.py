@@ -401,9 +401,9 @@ def period_sums(series: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def sum_over_periods(series: DataFrame, periods: DataFrame) -> DataFrame:
-    """Interval sums inside every billing period (count 0 periods included)."""
+    """Interval sums inside every billing period; a period without reads, or one that stops before it starts, has count 0."""
     p = periods.select("meter_id", "start_ts", "stop_ts").distinct()
-    s = period_sums(series, p)
+    s = period_sums(series, p.where("stop_ts >= start_ts"))
     return p.join(s, ["meter_id", "start_ts", "stop_ts"], "left").select(
         "meter_id", "start_ts", "stop_ts", "sum", F.coalesce(F.col("count"), F.lit(0)).alias("count"), "last_ts"
     )
