@@ -1,14 +1,15 @@
 """Toxicity scores from a bidirectional gated recurrent network over words and their characters.
 
-A word enters as the embedding of its hash plus those of its character n-grams,
-so unseen forms of a known stem are understood. Two gated recurrent layers read
-a window of words forwards and backwards, attention pools their states, and a
-logistic unit scores the window. A document's score is that of its worst window.
+A word enters as the embedding of its hash plus those of the character n-grams at
+every place in it, so unseen forms and compounds of a known stem are understood.
+Two gated recurrent layers read a window of words forwards and backwards,
+attention pools their states, and a logistic unit scores the window. A document's score is that of its worst window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,34 +20,64 @@ from wattline.llm.common import hashed_words
 
 WINDOW, STRIDE = 32, 24
 WIDTH, STATE = 12, 8
-WORD_BUCKETS, CHAR_BUCKETS = 1 << 13, 1 << 13
-# Character n-grams of a word: its first letters, and those of these lengths inside it.
-BEGINNINGS, INSIDE = (3, 4, 5), (4,)
+WORD_BUCKETS, CHAR_BUCKETS = 1 << 13, 1 << 16
+# Lengths of the character n-grams that begin at every character of a word.
+GRAMS = (2, 3, 4, 5)
+# Longer runs without white space, as in scripts that don't separate words, are read as overlapping pieces.
+LONGEST_WORD, PIECE, PIECE_STRIDE = 24, 12, 8
 
 Params = dict[str, np.ndarray]
 
 
-def word_features(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Feature numbers of every word of all texts (words x features), and the number of words of each text."""
-    raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-    data = np.frombuffer(b"\n".join(raw) + b"\n      ", np.uint8)
-    words, starts = hashed_words(data)
-    counts = np.diff(np.searchsorted(starts, np.cumsum([len(r) + 1 for r in raw])), prepend=0)
-    lower = data | np.where((data >= 65) & (data <= 90), 32, 0).astype(np.uint8)
-    columns = [words.astype(np.int64) & (WORD_BUCKETS - 1)]
-    # Bytes up to the next white space count, the rest as zeros.
-    letters = np.stack([lower[starts + i] for i in range(6)]).astype(np.int64) if len(starts) else np.zeros((6, 0), np.int64)
-    alive = np.cumprod((letters > 32).astype(np.int64), axis=0)
-    letters *= alive
-
-    def gram(first: int, size: int) -> np.ndarray:
-        h = np.full(letters.shape[1], 7 * size + first, np.int64)
-        for i in range(first, min(first + size, 6)):
-            h = (h * 1_000_003 + letters[i]) & 0xFFFFFFFFFF
-        return WORD_BUCKETS + ((h ^ (h >> 17)) * 0x9E3779B1 >> 12) % CHAR_BUCKETS
-
-    columns += [gram(0, n) for n in BEGINNINGS] + [gram(1, n) for n in INSIDE]
-    return np.stack(columns, 1), counts
+class Words(NamedTuple):
+    """Words of texts in order: the bucket of each, and the n-grams of their characters one word after the other."""
+    buckets: np.ndarray
+    grams: np.ndarray    # characters x lengths
+    starts: np.ndarray   # each word's first character in ``grams``, and the end of the last word
+
+    def take(self, words: np.ndarray | slice) -> Words:
+        """Some of the words, in the order given."""
+        first, size = self.starts[:-1][words], np.diff(self.starts)[words]
+        if isinstance(words, slice):
+            low, high = (first[0], first[-1] + size[-1]) if len(first) else (0, 0)
+            return Words(self.buckets[words], self.grams[low:high], np.append(first, high) - low)
+        return Words(self.buckets[words], self.grams[_ranges(first, size)], np.append(0, np.cumsum(size)))
+
+
+def _ranges(first: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The numbers from each ``first`` on, ``size`` of them, one range after the other."""
+    return np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+
+
+def word_features(texts: list[str | None]) -> tuple[Words, np.ndarray]:
+    """Words of all texts, and the number of words of each text; a long run counts as one word for each piece."""
+    joined = "\n" + "\n".join(t or "" for t in texts) + "\n" * max(GRAMS)
+    words, _ = hashed_words(np.frombuffer(joined.encode("utf-8", "surrogatepass"), np.uint8))
+    codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
+    inside = (codes != 32) & ((codes < 9) | (codes > 13))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    # A word's characters begin with the white space before it, which marks n-grams at its start.
+    first, size = edges[::2], edges[1::2] - edges[::2] + 1
+    codes = np.where(inside, codes | np.where((codes >= 65) & (codes <= 90), np.uint32(32), np.uint32(0)), np.uint32(0))
+
+    # N-grams end with their word: what follows it counts as zeros.
+    n = len(codes) - max(GRAMS) + 1
+    h, alive, grams = codes[:n] * np.uint32(0x9E3779B1), np.ones(n, bool), []
+    for i in range(1, max(GRAMS)):
+        alive = alive & inside[i:n + i]
+        h = (h ^ (h >> np.uint32(15))) * np.uint32(0x85EBCA6B) + codes[i:n + i] * alive
+        if i + 1 in GRAMS:
+            grams.append(WORD_BUCKETS + ((h * np.uint32(0xC2B2AE35)) >> np.uint32(8)) % np.uint32(CHAR_BUCKETS))
+    grams = np.stack(grams, 1).astype(np.int32)
+
+    pieces = np.where(size > LONGEST_WORD, -(-(size - PIECE) // PIECE_STRIDE) + 1, 1)
+    ends = np.repeat(first + size, pieces)
+    first = np.repeat(first, pieces) + _ranges(np.zeros_like(pieces), pieces) * PIECE_STRIDE
+    size = np.where(np.repeat(pieces, pieces) > 1, np.minimum(PIECE, ends - first), ends - first)
+    texts_end = np.cumsum([len(t or "") + 1 for t in texts])
+    counts = np.diff(np.searchsorted(first, texts_end), prepend=0)
+    buckets = np.repeat(words.astype(np.int64) & (WORD_BUCKETS - 1), pieces)
+    return Words(buckets, grams[_ranges(first, size)], np.append(0, np.cumsum(size))), counts
 
 
 def windows_of(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,6 +93,7 @@ def new_params(seed: int = 3) -> Params:
     rng = np.random.default_rng(seed)
     draw = lambda *shape: (rng.normal(size=shape) / np.sqrt(shape[0])).astype(np.float32)
     p = {"embed": 0.3 * rng.normal(size=(WORD_BUCKETS + CHAR_BUCKETS, WIDTH)).astype(np.float32)}
+    p["embed"][WORD_BUCKETS:] *= 0.2  # n-grams that training doesn't see say little
     for side in "fb":  # forwards, backwards
         p |= {f"w{side}": draw(WIDTH, 3 * STATE), f"u{side}": draw(STATE, 3 * STATE), f"b{side}": np.zeros(3 * STATE, np.float32)}
     return p | {"attend": draw(2 * STATE, 1), "out": draw(2 * STATE, 1), "bias": np.full(1, -2, np.float32)}
@@ -103,14 +135,16 @@ def _gru_back(d_states: np.ndarray, there: np.ndarray, u: np.ndarray, trace: lis
     return np.stack(dx[::-1]), du
 
 
-def forward(p: Params, features: np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, tuple]:
+def forward(p: Params, features: Words, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, tuple]:
     """Logit of each window, and what the backward pass needs."""
     steps = np.arange(max(1, int(size.max(initial=1))))[:, None]
     there = (steps < size).astype(p["out"].dtype)
-    at = np.minimum(first + steps, len(features))
-    embed = np.zeros((len(features) + 1, WIDTH), p["embed"].dtype)
-    for column in features.T:
-        embed[:-1] += p["embed"].take(column, 0)
+    words = len(features.buckets)
+    at = np.minimum(first + steps, words)
+    embed = np.zeros((words + 1, WIDTH), p["embed"].dtype)
+    if words:
+        letters = sum(p["embed"].take(column, 0) for column in features.grams.T)
+        embed[:-1] = p["embed"].take(features.buckets, 0) + np.add.reduceat(letters, features.starts[:-1], 0)
     hf, tf = _gru(embed @ p["wf"] + p["bf"], at, there, p["uf"])
     hb, tb = _gru(embed @ p["wb"] + p["bb"], at[::-1], there[::-1], p["ub"])
     h = np.concatenate([hf, hb[::-1]], 1)
@@ -121,7 +155,7 @@ def forward(p: Params, features: np.ndarray, first: np.ndarray, size: np.ndarray
     return (p["out"].T @ pooled)[0] + p["bias"], (there, at, embed, tf, tb, h, share, pooled)
 
 
-def backward(p: Params, features: np.ndarray, kept: tuple, d_logit: np.ndarray) -> Params:
+def backward(p: Params, features: Words, kept: tuple, d_logit: np.ndarray) -> Params:
     """Gradient of every parameter for the gradient of the windows' logits."""
     there, at, embed, tf, tb, h, share, pooled = kept
     g = {"out": pooled @ d_logit[:, None], "bias": d_logit.sum(keepdims=True)}
@@ -137,7 +171,8 @@ def backward(p: Params, features: np.ndarray, kept: tuple, d_logit: np.ndarray)
         g[f"w{side}"], g[f"b{side}"] = embed[where].T @ dx, dx.sum(0)
         np.add.at(d_embed, where, dx @ p[f"w{side}"].T)
     g["embed"] = np.zeros_like(p["embed"])
-    np.add.at(g["embed"], features, d_embed[:-1, None, :])
+    np.add.at(g["embed"], features.buckets, d_embed[:-1])
+    np.add.at(g["embed"], features.grams, np.repeat(d_embed[:-1], np.diff(features.starts), 0)[:, None])
     return g
 
 
@@ -152,9 +187,9 @@ def text_logits(p: Params, texts: list[str | None], most: int = 512) -> tuple[np
     return best, order[starts] if len(texts) else order, (features, first, size)
 
 
-def _scored(p: Params, features: np.ndarray, first: np.ndarray, size: np.ndarray) -> np.ndarray:
+def _scored(p: Params, features: Words, first: np.ndarray, size: np.ndarray) -> np.ndarray:
     low, high = int(first.min()), int((first + size).max())
-    return forward(p, features[low:high], first - low, size)[0]
+    return forward(p, features.take(slice(low, high)), first - low, size)[0]
 
 
 def train(texts: list[str], toxic: np.ndarray, steps: int = 300, batch: int = 64, rate: float = 0.01, seed: int = 3) -> Params:
@@ -169,13 +204,17 @@ def train(texts: list[str], toxic: np.ndarray, steps: int = 300, batch: int = 64
         order = rng.permutation(len(texts))
         for i in range(0, len(order), batch):
             chosen = order[i:i + batch]
-            _, worst, (features, first, size) = text_logits(p, [texts[j] for j in chosen])
             if t < steps / 3:
-                _, counts = word_features([texts[j] for j in chosen])
-                _, _, text = windows_of(counts)
+                features, counts = word_features([texts[j] for j in chosen])
+                first, size, text = windows_of(counts)
                 lead = np.searchsorted(text, np.arange(len(chosen)))
                 worst = lead + (rng.random(len(chosen)) * np.diff(np.append(lead, len(text)))).astype(np.int64)
-            logit, kept = forward(p, features, first[worst], size[worst])
+            else:
+                _, worst, (features, first, size) = text_logits(p, [texts[j] for j in chosen])
+            # Only the words of these windows are learned from.
+            first, size = first[worst], size[worst]
+            features, first = features.take(_ranges(first, size)), np.cumsum(size) - size
+            logit, kept = forward(p, features, first, size)
             g = backward(p, features, kept, ((_sigmoid(logit) - toxic[chosen]) / len(chosen)).astype(np.float32))
             t += 1
             for k in p:
