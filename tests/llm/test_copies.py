@@ -1,5 +1,6 @@
 """Exact copies, near copies and boilerplate lines against brute force."""
 
+import hashlib
 import re
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, frame
-from wattline.llm import exact_dedup, line_dedup, near_dedup
+from wattline.llm import exact_dedup, jobs, line_dedup, near_dedup
 from wattline.llm.common import connected_components
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -30,6 +31,14 @@ def test_exact_copies_of_repeated_rows_and_an_empty_table(spark):
     assert exact_dedup.exact_copies(frame(spark, [])).collect() == []
 
 
+def test_exact_copies_job_returns_every_row_once(spark, tmp_path):
+    rows = [(1, "a  b", None, None, 0, None), (1, "c", None, None, 0, None), (None, "a b", None, None, 0, None)]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    got = jobs.exact_copies(spark, str(tmp_path)).select("doc_id", "group_size", "text_sha256").collect()
+    digest = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    assert sorted(map(tuple, got), key=str) == sorted([(1, 2, digest("a b")), (1, 1, digest("c")), (None, 2, digest("a b"))], key=str)
+
+
 def shingles(text):
     words = [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w]
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()

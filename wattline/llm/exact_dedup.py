@@ -13,7 +13,7 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), SPACE + "+", " ")
 
 
-def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", prefix: int = 256) -> DataFrame:
+def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", prefix: int = 256, digest: str | None = None) -> DataFrame:
     """Group rows whose texts are equal but for the amount of white space.
 
     Rows are compared by length first. Only where a length repeats does the hash
@@ -21,7 +21,8 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", prefi
     whole text hashed (SHA-256), so most of a varied corpus is never hashed in full.
 
     Returns one row per input row: the key, ``keep_id`` (smallest key of the
-    group), ``group_size`` and ``kept``. Null texts equal empty ones. A repeated
+    group), ``group_size`` and ``kept``; with ``digest``, also a column of that name
+    with the SHA-256 of the row's text in normal white space. Null texts equal empty ones. A repeated
     row counts as a copy of itself and is kept under the same key. Rows without a
     key are grouped too but are never the one that stays, unless all lack one.
     An empty table gives an empty result; other columns are ignored.
@@ -34,7 +35,8 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", prefi
                     .select("n", "p", F.lit(True).alias("again")), "exact-starts")
     # Rows whose beginning repeats get the hash of their whole text, the others none.
     refined = stored(measured.join(starts, ["n", "p"], "left")
-                     .select("k", F.when(F.col("again"), F.unhex(F.sha2("t", 256))).alias("h")), "exact-hashes")
+                     .select("k", F.when(F.col("again"), F.unhex(F.sha2("t", 256))).alias("h"),
+                             *([F.sha2("t", 256).alias("d")] if digest else [])), "exact-hashes")
 
     groups = refined.where("h is not null").groupBy("h").agg(F.min("k").alias("keep"), F.count("*").alias("size"))
     return refined.join(groups.where("size > 1"), "h", "left").select(
@@ -42,4 +44,5 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", prefi
         F.when(F.col("size") > 1, F.col("keep")).otherwise(F.col("k")).alias("keep_id"),
         F.coalesce("size", F.lit(1)).cast("long").alias("group_size"),
         (F.col("size").isNull() | F.col("k").eqNullSafe(F.col("keep"))).alias("kept"),
+        *([F.col("d").alias(digest)] if digest else []),
     )

@@ -84,6 +84,4 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The exact-copy group of every document, with the SHA-256 of its text in normal white space."""
-    docs = documents(spark, folder)
-    digests = docs.select("doc_id", F.sha2(exact_dedup.normalised(F.col("text")), 256).alias("text_sha256"))
-    return exact_dedup.exact_copies(docs).join(digests, "doc_id")
+    return exact_dedup.exact_copies(documents(spark, folder), digest="text_sha256")
