@@ -90,6 +90,13 @@ def test_site_boilerplate(spark):
     assert line_dedup.drop_site_boilerplate(df.limit(0)).collect() == []
 
 
+def test_menu_of_a_small_site(spark):
+    pages = [(i, "a.org", f"menu\nown {i}") for i in range(3)] + [(10 + i, "b.org", "by chance" if i < 2 else f"own {i}") for i in range(4)]
+    df = spark.createDataFrame(pages, "page_id long, host string, text string")
+    got = {r["page_id"]: r["text"] for r in line_dedup.drop_site_boilerplate(df).collect()}
+    assert got == {i: f"own {i}" for i in range(3)} | {10: "by chance", 11: "by chance", 12: "own 2", 13: "own 3"}
+
+
 def test_text_and_host_of_a_page(spark):
     html = "<html><head><title>x</title></head><body><!-- c --><p>One &amp; <b>two</b></p><script>no()</script><div>three</div></body></html>"
     df = spark.createDataFrame([("https://u:p@Www.A.org:80/x?y", html), (None, None)], "url string, html string")

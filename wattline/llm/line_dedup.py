@@ -31,8 +31,9 @@ def drop_site_boilerplate(pages: DataFrame, key: str = "page_id", host: str = "h
                           max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
     """Remove from each page the lines that its host repeats on many pages.
 
-    A line is boilerplate if it stands on at least ``min_pages`` pages of its
-    host and on more than ``max_ratio`` of them. Lines are compared without
+    A line is boilerplate if it stands on more than ``max_ratio`` of its host's
+    pages, and on at least ``min_pages`` of them or, on small sites, on two or
+    more that are over half of all. Lines are compared without
     white space around them; blank lines are dropped. A line counts once a page.
 
     Returns the key, the host, ``text`` (remaining lines), ``n_lines`` and
@@ -50,9 +51,9 @@ def drop_site_boilerplate(pages: DataFrame, key: str = "page_id", host: str = "h
 
     totals = rows.groupBy("h").agg(F.count("*").alias("pages"))
     common = stored(
-        seen.groupBy("h", "line").count().where(F.col("count") >= min_pages).alias("c")
+        seen.groupBy("h", "line").count().where(F.col("count") >= min(2, min_pages)).alias("c")
         .join(totals.alias("t"), F.col("c.h").eqNullSafe(F.col("t.h")))
-        .where(F.col("count") > max_ratio * F.col("pages")).select("c.h", "line"), "site-lines")
+        .where((F.col("count") > max_ratio * F.col("pages")) & ((F.col("count") >= min_pages) | (2 * F.col("count") > F.col("pages")))).select("c.h", "line"), "site-lines")
     found = (seen.alias("s").join(common.alias("c"), (F.col("s.line") == F.col("c.line")) & F.col("s.h").eqNullSafe(F.col("c.h")))
              .groupBy("row").agg(F.collect_set("s.line").alias("found")))
     keep = F.when(F.col("found").isNull(), F.col("lines")).otherwise(
