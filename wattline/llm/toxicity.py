@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.common import hashed_words
+from wattline.llm.common import hashed_words, stored
 
 WINDOW, STRIDE = 32, 24
 WIDTH, STATE = 12, 8
@@ -228,19 +228,26 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         texts_per_label: int = 1500, longest: int = 20_000) -> Params:
     """Train on a sample of labelled documents: about ``texts_per_label`` of either label.
 
-    Only texts of up to ``longest`` characters are sampled, which bounds the
-    sample; scores cover texts of any length. Labels other than 0 and 1 are
-    left out. Unless both labels occur, nothing can be learned, and every text
-    gets the same low score.
+    Of a text with more than ``longest`` characters, ten pieces spread evenly
+    over it are read, ``longest`` characters in all, which bounds the sample;
+    scores cover whole texts of any length. Labels other than 0 and 1 are left
+    out. Unless both labels occur, nothing can be learned, and every text gets
+    the same low score.
     """
-    marks = labels.where(F.col(toxic).isin(0, 1)).groupBy(F.col(key).alias("_key")).agg(F.max(toxic).cast("int").alias("_toxic"))
-    sizes = marks.groupBy("_toxic").count().toPandas().set_index("_toxic")["count"].to_dict()
+    marks = labels.where(F.col(toxic).isin(0, 1)).groupBy(F.col(key).alias("k")).agg(F.max(toxic).cast("int").alias("y"))
+    sizes = marks.groupBy("y").count().toPandas().set_index("y")["count"].to_dict()
     if set(sizes) != {0, 1}:
         return new_params() | {"out": np.zeros((2 * STATE, 1), np.float32)}
-    draw = F.pmod(F.xxhash64(F.lit(9), "_key"), F.lit(1 << 30)) / float(1 << 30)
-    share = F.when(F.col("_toxic") == 1, texts_per_label / sizes[1]).otherwise(texts_per_label / sizes[0])
-    sample = (docs.join(marks.where(draw < share), F.col(key) == F.col("_key")).where(F.length(text) <= longest)
-              .select(F.col("_key").alias("k"), F.col(text).alias("t"), F.col("_toxic").alias("y")).toPandas().sort_values(["k", "t"]))
+    draw = F.pmod(F.xxhash64(F.lit(9), "k"), F.lit(1 << 30)) / float(1 << 30)
+    share = F.when(F.col("y") == 1, texts_per_label / sizes[1]).otherwise(texts_per_label / sizes[0])
+    # Stored, so that the planner knows how few keys were drawn and sends them to the texts, not the texts to them.
+    drawn = stored(marks.where(draw < share), "toxicity-sample")
+    piece = longest // 10
+    starts = F.sequence(F.lit(0), F.lit(9))
+    pieces = F.transform(starts, lambda i: F.substring("t", F.floor(i * (F.length("t") - piece) / 9).cast("int") + 1, F.lit(piece)))
+    sample = (docs.select(F.col(key).alias("k"), F.col(text).alias("t")).join(drawn, "k")
+              .select("k", F.when(F.length("t") > longest, F.array_join(pieces, " ")).otherwise(F.coalesce("t", F.lit(""))).alias("t"), "y")
+              .toPandas().sort_values(["k", "t"]))
     return train(sample["t"].tolist(), sample["y"].to_numpy(np.float32))
 
 
