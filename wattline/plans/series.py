@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from wattline.operators import series as S
 from wattline.operators import validation as V
 from wattline.plans.inputs import energy_series, series, table
+from wattline.session import run_dir
+from wattline.streaming.restatement import read_daily_restatement, run_daily_restatement
 
 
 def dedupe_timestamps(spark: SparkSession, folder: str, keep: str = "last") -> DataFrame:
@@ -85,6 +87,19 @@ def validate_and_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return V.validate_and_estimate(series(spark, folder))
 
 
+def daily_usage_restatement(spark: SparkSession, folder: str, out_dir: str | None = None,
+                            checkpoint_dir: str | None = None) -> DataFrame:
+    """Daily usage of every series as first received and as it stands now, kept current by a stream over the reads.
+
+    With the ``out_dir`` and ``checkpoint_dir`` of an earlier run, only files that are new since then are read.
+    """
+    base = run_dir(spark, "daily_usage")
+    out_dir, checkpoint_dir = out_dir or f"{base}/days", checkpoint_dir or f"{base}/checkpoint"
+    # Streams take folders or patterns; this one names the table whether it is one file or a folder of files.
+    run_daily_restatement(spark, f"{folder}/interval_reads[.]parquet", out_dir, checkpoint_dir)
+    return read_daily_restatement(spark, out_dir)
+
+
 def load_factor_interval(spark: SparkSession, folder: str) -> DataFrame:
     return V.load_factor_interval(energy_series(spark, folder))
 
@@ -314,3 +329,11 @@ SELECT meter_id, channel, count(*) AS reads, count(*) FILTER (WHERE lr) AS lr_re
        count(*) FILTER (WHERE err) / count(*) AS repaired_share
 FROM ({VALIDATE_AND_ESTIMATE_SQL}) GROUP BY ALL
 """
+
+DAILY_USAGE_RESTATEMENT_SQL = """
+WITH x AS (SELECT meter_id, channel, ts, arg_min(value, (received_ts, -value)) AS f, arg_max(value, (received_ts, value)) AS l,
+                  arg_max(heartbeat_s, (received_ts, value, heartbeat_s)) AS hb, max(received_ts) AS last_at
+           FROM interval_reads WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL)
+SELECT meter_id, channel, CAST(ts - to_seconds(hb) AS DATE) AS day, count(*), sum(f), sum(l), count(*) FILTER (WHERE f <> l), max(last_at)
+FROM x GROUP BY ALL
+"""
