@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.time import DAY_S, HOUR_US, add_days, add_seconds, from_local, to_local, zone
+from wattline.functions.time import DAY_S, HOUR_US, add_days, add_seconds, from_local, hour_ending, to_local, zone
 
 DAY_US = DAY_S * 1_000_000
 
@@ -237,31 +237,107 @@ def repair_clock_shift(forecast: DataFrame, actual_hourly: DataFrame, shift_hour
     return moved.unionByName(fill)
 
 
-def _score(forecast: DataFrame, actual_hourly: DataFrame, pairs: int, prefix: str) -> DataFrame:
-    j = forecast.select("meter_id", "ts", F.col("value").alias("_f")).join(
-        actual_hourly.select("meter_id", "ts", F.col("value").alias("_a")), ["meter_id", "ts"]
-    )
-    w = Window.partitionBy("meter_id").orderBy("ts")
-    j = j.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= pairs)
-    err = F.col("_f") - F.col("_a")
-    return j.groupBy("meter_id").agg(
-        F.count(F.lit(1)).alias(f"{prefix}_pairs"),
-        F.pow(F.sum(err), 2).alias(f"{prefix}_squared_total_error"),
-        F.avg(err * err).alias(f"{prefix}_mse"),
-    )
+def _hourly(series: DataFrame) -> DataFrame:
+    """Non-null reads of each series summed per UTC hour ending."""
+    return series.filter(F.col("value").isNotNull()).groupBy("meter_id", "channel", hour_ending(F.col("ts")).alias("ts")).agg(
+        F.sum("value").alias("value"))
+
+
+def contract_load_curve(series: DataFrame, items: DataFrame) -> DataFrame:
+    """Hourly load of each contract revision over its whole term.
+
+    ``series`` is the energy channel of every meter, ``items`` the contract
+    revisions with their meters and dates. The term runs from 00:00 UTC of the
+    first start date to the end of the last stop date. A term hour within a
+    meter's history (padded back to a year if short) takes its value; a later or
+    earlier hour takes the value of the nearest hour of the history that lies
+    whole blocks of 364 days away, so weekdays line up. ``metered_kwh`` is the
+    part from real reads of the hour itself, ``meters`` counts those with a
+    value. Hours missing from the history stay missing in all its repeats.
+
+    Each hour of history is sent straight to the term hours that it serves, so no
+    grid of hours is built or joined.
+    """
+    block = F.lit(364 * DAY_US)
+    history = pad_short_history(_hourly(series))
+    w = Window.partitionBy("meter_id", "channel")
+    history = history.withColumn("_first", F.min("ts").over(w)).withColumn("_last", F.max("ts").over(w))
+    day_start = lambda date: F.unix_micros(date.cast("timestamp"))
+    terms = items.groupBy("contract_uid").agg(day_start(F.min("start_date")).alias("_from"), day_start(F.date_add(F.max("stop_date"), 1)).alias("_to"))
+    terms = items.select("contract_uid", "meter_id").distinct().join(terms, "contract_uid")
+
+    at = F.unix_micros("ts")
+    ahead, behind = F.floor((F.col("_to") - at) / block), F.floor((F.col("_from") - at) / block) + 1
+    repeats = F.when(ahead >= behind, F.sequence(behind, ahead)).otherwise(F.array().cast("array<bigint>"))
+    serves = F.filter(repeats, lambda k: (k == 0) | ((k > 0) & (at > F.unix_micros("_last") - block)) | ((k < 0) & (at < F.unix_micros("_first") + block)))
+    d = history.join(terms, "meter_id").select("contract_uid", "ts", "value", "is_copy", F.explode(serves).alias("_k"))
+    real = (F.col("_k") == 0) & ~F.col("is_copy")
+    return d.groupBy("contract_uid", add_days(F.col("ts"), F.col("_k") * 364).alias("ts")).agg(
+        F.sum("value").alias("load_kwh"), F.sum(F.when(real, F.col("value")).otherwise(F.lit(0.0))).alias("metered_kwh"),
+        F.count(F.lit(1)).alias("meters"))
+
+
+def forecast_backtest(series: DataFrame, days: int = 28) -> DataFrame:
+    """Errors of three forecasts of each series' last ``days`` days, made from the hours before them only.
+
+    'replay' repeats the value 364 days earlier, 'weekly' that of the last known
+    week, and 'seasonal_mean' takes the mean of the known year's hours with the
+    same UTC month, weekday and hour. Returns one row per series and method with
+    at least one hour that has both values: hours, mae, rmse, bias_pct and
+    ``best``, the method with the smallest rmse (the first by name of equals).
+
+    Every step works within a series, so the reads are shuffled once.
+    """
+    if not 0 < days <= 364:
+        raise ValueError("days must be in 1..364")
+    keys = ["meter_id", "channel"]
+    d = _hourly(series)
+    d = d.withColumn("_cut", add_days(F.max("ts").over(Window.partitionBy(*keys)), -days))
+    known = F.col("ts") <= F.col("_cut")
+    last_year = known & (F.col("ts") > add_days(F.col("_cut"), -364))
+    slot = Window.partitionBy(*keys, F.month("ts"), F.weekday("ts"), F.hour("ts"))
+    d = d.withColumn("_mean", F.avg(F.when(last_year, F.col("value"))).over(slot))
+
+    # Each hour goes to the held-back hours that it tells something about.
+    nothing = F.lit(None).cast("double")
+    names = ["actual", "replay", "seasonal_mean", "weekly"]
+
+    def to_hour(shift_days: int, **values: Column) -> Column:
+        return F.struct(add_days(F.col("ts"), shift_days).alias("ts"), *[values.get(n, nothing).alias(n) for n in names])
+
+    week = known & (F.col("ts") > add_days(F.col("_cut"), -7))
+    targets = F.array(
+        F.when(~known, to_hour(0, actual=F.col("value"), seasonal_mean=F.col("_mean"))),
+        F.when(last_year, to_hour(364, replay=F.col("value"))),
+        *[F.when(week, to_hour(7 * k, weekly=F.col("value"))) for k in range(1, -(-days // 7) + 1)])
+    d = d.select(*keys, F.explode(F.filter(targets, lambda t: t.isNotNull())).alias("_t")).select(*keys, "_t.*")
+    d = d.groupBy(*keys, "ts").agg(*[F.max(n).alias(n) for n in names]).filter(F.col("actual").isNotNull())
+
+    pairs = F.array(*[F.struct(F.lit(n).alias("method"), F.col(n).alias("f")) for n in names[1:]])
+    d = d.select(*keys, "actual", F.explode(pairs).alias("_p")).select(*keys, "actual", "_p.*").filter(F.col("f").isNotNull())
+    error = F.col("f") - F.col("actual")
+    total = F.sum("actual")
+    out = d.groupBy(*keys, "method").agg(
+        F.count(F.lit(1)).alias("hours"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.when(total != 0, 100 * (F.sum("f") - total) / total).alias("bias_pct"))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("rmse", "method"))
+    return out.withColumn("best", rank == 1)
 
 
 def score_forecasts(original: DataFrame, repaired: DataFrame, actual_hourly: DataFrame, pairs: int = 160) -> DataFrame:
-    """Error of the original and the repaired forecast over their first ``pairs`` hours with actuals.
+    """Error of the original and the repaired forecast over the first ``pairs`` hours that have both and an actual.
 
-    squared_total_error = (Σ(f − a))², mse = mean((f − a)²), paired by ts;
-    best = 'repaired' when its mse is smaller.
+    squared_total_error = (Σ(f − a))², mse = mean((f − a)²); best = 'repaired'
+    when its mse is smaller. Meters without such an hour give no row.
     """
-    o = _score(original, actual_hourly, pairs, "orig")
-    r = _score(repaired, actual_hourly, pairs, "rep")
-    d = o.join(r, "meter_id", "left")
-    best = F.when(F.col("rep_mse") < F.col("orig_mse"), F.lit("repaired")).otherwise(F.lit("original"))
-    return d.select(
-        "meter_id", F.col("orig_pairs").alias("pairs"), "orig_squared_total_error", "orig_mse",
-        "rep_squared_total_error", "rep_mse", best.alias("best"),
-    )
+    side = lambda d, name: d.filter(F.col("value").isNotNull()).select("meter_id", "ts", F.col("value").alias(name))
+    d = side(original, "_o").join(side(repaired, "_r"), ["meter_id", "ts"]).join(side(actual_hourly, "_a"), ["meter_id", "ts"])
+    rank = F.row_number().over(Window.partitionBy("meter_id").orderBy("ts"))
+    d = d.withColumn("_rank", rank).filter(F.col("_rank") <= pairs)
+
+    def errors(forecast: str, prefix: str) -> list[Column]:
+        e = F.col(forecast) - F.col("_a")
+        return [F.pow(F.sum(e), 2).alias(f"{prefix}_squared_total_error"), F.avg(e * e).alias(f"{prefix}_mse")]
+
+    d = d.groupBy("meter_id").agg(F.count(F.lit(1)).alias("pairs"), *errors("_o", "orig"), *errors("_r", "rep"))
+    return d.withColumn("best", F.when(F.col("rep_mse") < F.col("orig_mse"), F.lit("repaired")).otherwise(F.lit("original")))

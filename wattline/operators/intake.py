@@ -114,13 +114,12 @@ def stage_day_rows(day_rows: DataFrame, by_file: bool = False) -> DataFrame:
     d = d.withColumn("reason", F.when(F.col("reason").isNull() & (blanks(F.col("hours")) >= SPARSE_BLANKS),
                                       F.lit("sparse row")).otherwise(F.col("reason")))
     d = d.withColumn("_alive", F.col("reason").isNull())
-    # Rows still tied after file time, file name and channel label keep the
-    # one with fewer blank hours, then the larger total, so the pick never
-    # depends on how rows fall into partitions.
-    total = F.aggregate("hours", F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
+    # Rows still tied after file time, file name and channel label keep the one
+    # with fewer blank hours, then the greater h01, h02 and so on (a blank is
+    # least), so the pick never depends on how rows fall into partitions.
     day = Window.partitionBy(*scope, "utility", "account", "label", "date", "_alive").orderBy(
         F.col("file_modified_ts").desc(), F.col("source_file").desc(), F.col("raw_channel").desc(),
-        blanks(F.col("hours")).asc(), total.desc())
+        blanks(F.col("hours")).asc(), F.col("hours").desc())
     rank = F.row_number().over(day)
     d = d.withColumn("_rank", F.when(F.col("reason").isNull(), rank))
     return d.withColumn("reason", F.when(F.col("_rank") > 1, F.lit("repeated day")).otherwise(F.col("reason"))).drop(
@@ -180,12 +179,16 @@ def meter_file_intake(day_rows: DataFrame, lb: float = 0.4, ub: float = 0.7,
 
 
 def run_outcomes(day_rows: DataFrame, series: DataFrame) -> DataFrame:
-    """Mark every (utility, account) of the exports succeeded or failed, with the first failing stage."""
-    staged = stage_day_rows(day_rows)
-    g = staged.groupBy("utility", "account").agg(
-        F.count("date").alias("_parsable"),
-        F.count_if(F.col("reason").isNull() | F.col("reason").isin("sparse row", "repeated day")).alias("_energy"),
-        F.count_if(F.col("reason").isNull() | (F.col("reason") == "repeated day")).alias("_dense"),
+    """Mark every (utility, account) of the exports succeeded or failed, with the first failing stage.
+
+    Whether an account has an energy channel, and whether all its energy rows
+    are sparse, is judged on all kWh rows, also on those with an unreadable date.
+    """
+    energy = (F.lower(F.trim("units")) == "kwh") & energy_channel(F.col("channel")).isNotNull()
+    g = day_rows.groupBy("utility", F.trim("account").alias("account")).agg(
+        F.count(read_date(F.col("read_date"))).alias("_parsable"),
+        F.count_if(energy).alias("_energy"),
+        F.count_if(energy & (blanks(cells(day_rows)) < SPARSE_BLANKS)).alias("_dense"),
     )
     done = series.select("utility", "account").distinct().withColumn("_ok", F.lit(True))
     d = g.join(done, ["utility", "account"], "left")
@@ -234,21 +237,67 @@ def merge_channel_segments(staged: DataFrame) -> DataFrame:
     return staged.join(seg, ["utility", "account", "label", "source_file"])
 
 
+def export_segments(day_rows: DataFrame) -> DataFrame:
+    """Usable export rows of every channel, each once, with the segment (file) they come from.
+
+    Rows with an unreadable date or ``SPARSE_BLANKS`` blank hours or more are
+    left out, and rows alike in every column count once. Adds date, label (the
+    trimmed channel), hours and segment, 1 being the file that starts first.
+    """
+    d = day_rows.distinct().select(
+        "utility", "source_file", "file_modified_ts", F.trim("account").alias("account"), F.trim("channel").alias("label"),
+        "units", read_date(F.col("read_date")).alias("date"), cells(day_rows).alias("hours"), F.lit(None).cast("string").alias("reason"))
+    return merge_channel_segments(d.filter(F.col("date").isNotNull() & (blanks(F.col("hours")) < SPARSE_BLANKS))).drop("reason")
+
+
+def overlap_days(merged: DataFrame) -> DataFrame:
+    """Per account channel and date: segments that cover it, filled cells of all rows, and whether two segments differ.
+
+    Two segments differ on a date if some hour has two different values in
+    them; a blank beside a value is no difference.
+    """
+    keys = ["utility", "account", "label", "date"]
+    value, held = F.col("value"), F.when(F.col("value").isNotNull(), F.col("segment"))
+    hours = merged.select(*keys, "segment", F.posexplode("hours").alias("hour", "value")).groupBy(*keys, "hour").agg(
+        F.collect_set("segment").alias("segments"), F.count(value).alias("cells"),
+        ((F.min(value) != F.max(value)) & (F.min(held) != F.max(held))).alias("differs"))
+    return hours.groupBy(*keys).agg(F.max(F.size("segments")).alias("segments"), F.sum("cells").alias("cells"),
+                                    F.coalesce(F.max("differs"), F.lit(False)).alias("differs"))
+
+
+def _fullest_day() -> Column:
+    """The date with the most filled cells, the earliest of equals."""
+    return F.max_by(F.struct("cells", "date"), F.struct(F.col("cells"), -F.unix_date("date")))
+
+
 def splice_check_date(merged: DataFrame) -> DataFrame:
     """Per account channel, the date covered by two or more segments with the most filled cells.
 
     The earliest such date wins a tie; channels whose segments never overlap
     give no row.
     """
-    filled = 24 - blanks(F.col("hours"))
-    per_day = merged.groupBy("utility", "account", "label", "date").agg(
-        F.count_distinct("segment").alias("_segments"), F.sum(filled).alias("cells"))
-    overlap = per_day.filter(F.col("_segments") >= 2)
-    best = F.max_by(F.struct("cells", "date"), F.struct(F.col("cells"), -F.unix_date("date")))
-    return overlap.groupBy("utility", "account", "label").agg(best.alias("_b")).select(
+    overlap = overlap_days(merged).filter(F.col("segments") >= 2)
+    return overlap.groupBy("utility", "account", "label").agg(_fullest_day().alias("_b")).select(
         "utility", "account", "label", F.col("_b.date").alias("date"), F.col("_b.cells").alias("cells"))
 
 
+def export_splice_report(merged: DataFrame) -> DataFrame:
+    """Where the export files of each account channel overlap, where they disagree, and which day to check by eye.
+
+    One row per utility, account and channel label with rows from two files or
+    more. ``check_date`` is that of :func:`splice_check_date`, null without overlap.
+    """
+    keys = ["utility", "account", "label"]
+    files = merged.groupBy(*keys).agg(F.max("segment").cast("long").alias("files"), F.min("date").alias("first_date"),
+                                      F.max("date").alias("last_date")).filter("files >= 2")
+    overlap = overlap_days(merged).filter(F.col("segments") >= 2).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("overlap_days"), F.count_if("differs").alias("differing_days"), _fullest_day().alias("_b"))
+    return files.join(overlap, keys, "left").select(
+        "utility", "account", F.col("label").alias("channel"), "files", "first_date", "last_date",
+        F.coalesce("overlap_days", F.lit(0)).alias("overlap_days"), F.coalesce("differing_days", F.lit(0)).alias("differing_days"),
+        F.col("_b.date").alias("check_date"))
+
+
 def drop_sparse_rows(day_rows: DataFrame, max_null_share: float = 0.7) -> DataFrame:
     """Keep export rows whose share of null fields, over the 4 key fields and 24 hours, is below the limit.
 

@@ -224,7 +224,7 @@ def extract_account_rows(pages: DataFrame) -> DataFrame:
     cells_ = F.regexp_extract_all(F.col("tr"), F.lit(r"(?s)<td[^>]*>(.*?)</td>"), 1)
     d = d.withColumn("_c", cells_)
     value = F.regexp_extract(F.try_element_at("_c", F.lit(1)), r'value="([^"]*)"', 1)
-    text = F.trim(F.regexp_replace(F.try_element_at("_c", F.lit(2)), "<[^>]*>", ""))
+    text = F.regexp_replace(F.regexp_replace(F.try_element_at("_c", F.lit(2)), "<[^>]*>", ""), r"^\s+|\s+$", "")
     return d.select("login", "row_pos", value.alias("input_value"), text.alias("listed"))
 
 
@@ -232,8 +232,10 @@ def match_accounts(requested: DataFrame, listed: DataFrame) -> DataFrame:
     """Pair requested and listed accounts of one login when either text contains the other.
 
     The join is an equi-join on login; containment is the residual, so only
-    accounts of the same login are compared.
+    accounts of the same login are compared.  A blank text matches nothing, and
+    a row listed again counts once, at its first place.
     """
+    listed = listed.filter(F.col("listed") != "").groupBy("login", "listed", "input_value").agg(F.min("row_pos").alias("row_pos"))
     r = requested.select("login", F.col("account").alias("requested"))
     cond = (r["login"] == listed["login"]) & (
         listed["listed"].contains(r["requested"]) | r["requested"].contains(listed["listed"]))

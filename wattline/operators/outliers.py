@@ -2,20 +2,24 @@
 
 The periodicity check compares every read with the rolling median of its
 weekly slot (same UTC weekday and hour) and flags whole local days with too
-many far-off reads; it is built from windows over sorted frame arrays.  The
-episode search walks each series once, in order, so it runs per series in
-``applyInPandas``; a group is one meter channel's history, whatever the
-size of the fleet.
+many far-off reads.  It walks each series once, in order, in
+``applyInArrow``; a group is one meter channel's history, whatever the size
+of the fleet.  The episode search compares daily means in windows.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline.functions.time import to_local, zone
-from wattline.operators.validation import centred_frame
-from wattline.session import cut_lineage
+from wattline.operators.validation import ROUNDING
+from wattline.session import ship_code
 
 KEYS = ["meter_id", "channel"]
 
@@ -29,52 +33,94 @@ def array_median(a: Column) -> Column:
     return F.when(n == 0, F.lit(None)).when(n % 2 == 1, mid).otherwise((mid + upper) / 2)
 
 
-def rows_per_hour(series: DataFrame) -> DataFrame:
-    """(meter_id, channel, r): r = 3600 / the series' median heartbeat."""
-    return series.groupBy(*KEYS).agg((3600.0 / F.median("heartbeat_s")).alias("r"))
+def rolling_deviation(values: np.ndarray, half: int) -> np.ndarray:
+    """values − their mean over rows −half .. half − 1, cut at the ends.
+
+    As in ``validation.centred_frame``, a frame is the end of one block and the
+    beginning of the next, so nothing outside it takes part.
+    """
+    n, size = len(values), 2 * half
+    blocks = np.concatenate([values, np.zeros(-n % size)]).reshape(-1, size)
+    upto, rest = blocks.cumsum(1).ravel()[:n], blocks[:, ::-1].cumsum(1)[:, ::-1].ravel()[:n]
+    lo, hi = np.maximum(np.arange(n) - half, 0), np.minimum(np.arange(n) + half - 1, n - 1)
+    total = np.where(lo // size != hi // size, rest[lo] + upto[hi], np.where(lo % size == 0, upto[hi], rest[lo]))
+    off = values - total / (hi - lo + 1)
+    return np.where(np.abs(off) <= ROUNDING * np.abs(values), 0.0, off)
+
 
+def rolling_medians(values: list[float], half: int) -> Iterator[tuple[float, float]]:
+    """Median of rows −half .. half − 1, and the median distance from it, for each of ``values``.
 
-def _periodicity_for_rate(d: DataFrame, r: float, nr_mads: float, window: int) -> DataFrame:
-    half = int(round(720 * r))
-    d = centred_frame(d, "value", half, half - 1, "_m")
-    d = d.withColumn("resid", F.col("value") - F.col("_m_base") - F.col("_m_s") / F.col("_m_n")).drop("_m_base", "_m_s", "_m_n", "_m_q")
-    k = int(round(window * r / 2))
-    slot = Window.partitionBy("meter_id", "channel", F.weekday("ts"), F.hour("ts")).orderBy("ts").rowsBetween(-k,
-                                                                                                        k - 1)
-    d = d.withColumn("_frame", F.collect_list("resid").over(slot))
-    d = d.withColumn("med", array_median(F.col("_frame")))
-    d = d.withColumn("mad", array_median(F.transform("_frame", lambda x: F.abs(x - F.col("med")))))
-    return d.withColumn("deviates", F.abs(F.col("resid") - F.col("med")) > nr_mads * F.col("mad")).drop("_frame")
+    The rows of the frame stay in order while it moves: each step inserts one
+    value and removes one. The values nearest to the median then lie side by
+    side, so a binary search finds the median distance.
+    """
+    n = len(values)
+    frame = sorted(values[:half - 1])
+    for i in range(n):
+        if i + half - 1 < n:
+            insort(frame, values[i + half - 1])
+        if i > half:
+            del frame[bisect_left(frame, values[i - half - 1])]
+        size = len(frame)
+        near = (size + 1) // 2
+        med = frame[size // 2] if size % 2 else (frame[size // 2 - 1] + frame[size // 2]) / 2
+        # The first of the ``near`` neighbours in order that are closest to the median.
+        low, high = 0, size - near
+        while low < high:
+            mid = (low + high) // 2
+            if med - frame[mid] > frame[mid + near] - med:
+                low = mid + 1
+            else:
+                high = mid
+        mad = max(abs(frame[low] - med), abs(frame[low + near - 1] - med))
+        if size % 2 == 0:
+            beyond = [abs(frame[j] - med) for j in (low - 1, low + near) if 0 <= j < size]
+            mad = (mad + min(beyond)) / 2
+        yield med, mad
+
+
+def _outlier_days(nr_mads: float, window: int, no_of_occurences: int):
+    def run(series: pa.Table) -> pa.Table:
+        order = np.argsort(np.asarray(series["ts"]), kind="stable")
+        column = lambda name: np.asarray(series[name])[order]
+        value, day, slot = column("value"), column("day"), column("slot")
+        r = 3600.0 / float(np.median(column("heartbeat_s")))
+        resid = rolling_deviation(value, max(1, round(720 * r)))
+        deviates = np.zeros(len(value), bool)
+        for s in np.unique(slot):
+            rows = np.flatnonzero(slot == s)
+            here = resid[rows]
+            medians = np.array(list(rolling_medians(here.tolist(), max(1, round(window * r / 2)))))
+            deviates[rows] = np.abs(here - medians[:, 0]) > nr_mads * medians[:, 1]
+        _, at = np.unique(day, return_inverse=True)
+        count = np.bincount(at, deviates)[at].astype(np.int64)
+        keep = pa.array(count > no_of_occurences * r)
+        table = series.take(pa.array(order)).select(["meter_id", "channel", "ts", "day"])
+        return table.append_column("deviating", pa.array(count)).filter(keep)
+    return run
 
 
 def periodicity_outliers(series: DataFrame, meters: DataFrame, nr_mads: float = 7.0, window: int = 40,
                          no_of_occurences: int = 12) -> DataFrame:
     """Reads of local days holding more than no_of_occurences·r reads far from their weekly-slot median.
 
-    Frames are counted in rows, so each read rate r (reads per hour) gets
-    its own frame sizes; the distinct rates in use are few (one per
-    heartbeat), and each is a separate branch of one plan.
+    r is the series' reads per hour. A read's distance from the mean of the 60
+    days around it is compared with the median of such distances in its weekly
+    slot (UTC weekday and hour) over ``window``·r rows; it deviates if it lies
+    more than ``nr_mads`` median distances from it.
+
+    Each series is walked once, in a task that holds one meter channel's reads.
+    Infinite reads are left out.
     """
-    good = series.filter(F.col("value").isNotNull())
-    rates = rows_per_hour(good)
-    # The series feeds one branch per read rate and the list of rates, so it
-    # is materialised once (reliably, in the shared checkpoint folder)
-    # rather than rebuilt for each.
-    d = cut_lineage(good.join(rates, KEYS).select("meter_id", "channel", "ts", "value", "r"))
-    distinct_rates = sorted({row["r"] for row in d.select("r").distinct().collect() if row["r"]})
-    parts = [_periodicity_for_rate(d.filter(F.col("r") == r), r, nr_mads, window) for r in distinct_rates]
-    if not parts:
-        return series.sparkSession.createDataFrame(
-            [], "meter_id string, channel string, ts timestamp, local_date date, deviating bigint")
-    d = parts[0]
-    for p in parts[1:]:
-        d = d.unionByName(p)
+    ship_code()
     tz = meters.select("meter_id", F.col("timezone").alias("_tz"))
-    d = d.join(tz, "meter_id", "left").withColumn("local_date", F.to_date(to_local(F.col("ts"), zone(F.col("_tz")))))
-    day = Window.partitionBy("meter_id", "channel", "local_date")
-    d = d.withColumn("deviating", F.count_if(F.coalesce(F.col("deviates"), F.lit(False))).over(day))
-    return d.filter(F.col("deviating") > no_of_occurences * F.col("r")).select(
-        "meter_id", "channel", "ts", "local_date", "deviating")
+    good = series.filter(F.abs("value") < float("inf")).join(tz, "meter_id", "left").select(
+        "meter_id", "channel", F.unix_micros("ts").alias("ts"), "value", "heartbeat_s",
+        (F.weekday("ts") * 24 + F.hour("ts")).alias("slot"), F.unix_date(F.to_date(to_local(F.col("ts"), zone(F.col("_tz"))))).alias("day"))
+    found = good.groupBy(*KEYS).applyInArrow(_outlier_days(nr_mads, window, no_of_occurences),
+                                             "meter_id string, channel string, ts long, day int, deviating long")
+    return found.select(*KEYS, F.timestamp_micros("ts").alias("ts"), F.date_from_unix_date("day").alias("local_date"), "deviating")
 
 
 # ---------------------------------------------------------------- episodes

@@ -3,14 +3,14 @@
 A profile is an hourly load shape on a wall clock.  It is placed once on the
 UTC axis of every meter zone in use (``localize_profile``); its running sum
 then turns any profile sum P(a, b] into two point look-ups, so billing
-periods never need a range join or a per-hour explode.  Interval sums over
-billing periods use the same idea on the meter's own reads: boundaries are
-merged into the ordered read stream and read off running totals.
+periods never need a range join or a per-hour explode.  For interval sums over
+billing periods, the boundaries are merged into the meter's ordered reads and
+cut them into stretches that are summed once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,6 +69,42 @@ def resolve_profile(meters: DataFrame, profiles: DataFrame, overrides: Mapping[s
     return m.select("meter_id", "profile_id", status.alias("status"))
 
 
+# Ways in which a profile's id is made up of a meter's metadata.
+PROFILE_TEMPLATES = (("discocode", "profileclass"), ("market", "rateclass"))
+
+
+def missing_profile_report(meters: DataFrame, profiles: DataFrame, periods: DataFrame,
+                           templates: Sequence[Sequence[str]] = PROFILE_TEMPLATES) -> DataFrame:
+    """Rate classes with meters that find no load profile, and the billed usage affected.
+
+    A meter is covered if the 'Usage' profiles hold a name that one of the
+    ``templates`` gives: its pieces of the meter's latest metadata (market,
+    discocode, rateclass or profileclass), joined by '_' and compared ignoring
+    case. A template with a missing piece gives no name, and in ERCOT markets the
+    discocode in a name is 'ALL_ERCOT'. One row per market, discocode and rate
+    class with a meter that isn't covered; unknown values are a group of their own.
+    """
+    pieces = ["market", "discocode", "rateclass", "profileclass"]
+    unknown = {p for t in templates for p in t} - set(pieces)
+    if unknown:
+        raise ValueError(f"unknown pieces in templates: {sorted(unknown)}")
+    latest = T.latest_version(F.col("tags"), "metadata")
+    m = meters.select("meter_id", *[F.upper(F.trim(T.prop(latest, p))).alias(p) for p in pieces])
+    m = m.select("meter_id", *[F.when(F.col(p) != "", F.col(p)).alias(p) for p in pieces])
+    ercot = F.coalesce(F.col("market").contains("ERCOT"), F.lit(False))
+    piece = {p: F.col(p) for p in pieces} | {"discocode": F.when(ercot, F.lit("ALL_ERCOT")).otherwise(F.col("discocode"))}
+    # Unlike concat_ws, concat gives null if a piece is missing.
+    names = [F.concat(*[x for p in t for x in (F.lit("_"), piece[p])][1:]) for t in templates]
+    known = profiles.filter(F.col("classifier") == USAGE).select(F.upper("profile_id").alias("name")).distinct()
+    named = m.select("meter_id", F.explode(F.array(*names)).alias("name")).join(known, "name").select("meter_id").distinct()
+    billed = periods.groupBy("meter_id").agg(F.sum("value").alias("_kwh"))
+    m = m.join(named.withColumn("_covered", F.lit(True)), "meter_id", "left").join(billed, "meter_id", "left")
+    open_ = F.col("_covered").isNull()
+    return m.groupBy("market", "discocode", "rateclass").agg(
+        F.count(F.lit(1)).alias("meters"), F.count_if(open_).alias("uncovered"),
+        F.coalesce(F.sum(F.when(open_, F.col("_kwh"))), F.lit(0.0)).alias("uncovered_kwh")).filter("uncovered > 0")
+
+
 def localize_profile(profiles: DataFrame, meters: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Every 'Usage' profile on the UTC hour axis of every meter zone in use.
 
@@ -241,35 +277,59 @@ def complete_partial_months(periods: DataFrame, meters: DataFrame, profiles: Dat
     return out.select("meter_id", "_r.start_ts", "_r.stop_ts", "_r.value", "_r.added")
 
 
+def _holding_periods(periods: Column) -> Column:
+    """Cut a meter's billing periods at all their ends, and name the period that each piece belongs to.
+
+    Of several periods that hold a piece, the one that stops first has it; a
+    piece between periods goes to the next one.  ``periods`` is an array of
+    structs ordered by stop_ts and start_ts, one meter's bills.
+    """
+    cuts = F.array_sort(F.array_distinct(F.concat(F.transform(periods, lambda p: p["start_ts"]), F.transform(periods, lambda p: p["stop_ts"]))))
+
+    def piece(begin: Column, i: Column) -> Column:
+        end = F.get(cuts, i + 1)
+        inside = F.filter(periods, lambda p: (p["start_ts"] <= begin) & (p["stop_ts"] >= end))
+        later = F.array_min(F.transform(F.filter(periods, lambda p: p["start_ts"] >= end), lambda p: F.struct(
+            p["start_ts"].alias("start_ts"), p["stop_ts"].alias("stop_ts"), p["factor"].alias("factor"))))
+        held = F.get(F.transform(inside, lambda p: F.struct(
+            p["start_ts"].alias("start_ts"), p["stop_ts"].alias("stop_ts"), p["factor"].alias("factor"))), F.lit(0))
+        return F.struct(begin.alias("begin"), end.alias("end"), F.coalesce(held, later).alias("period"))
+
+    return F.filter(F.transform(cuts, piece), lambda x: x["end"].isNotNull() & x["period"].isNotNull())
+
+
 def scalar_to_interval(completed: DataFrame, meters: DataFrame, profiles: DataFrame, mp: DataFrame | None = None,
                        run: DataFrame | None = None) -> DataFrame:
     """Spread billing totals over hours along the meter's profile.
 
     value(ts) = profile(ts) × value / P(start, stop] of the period holding ts;
-    an hour between two periods takes the next one.  A null or zero profile
-    sum rejects the meter.
+    an hour between two periods takes the next one, and one held by several
+    takes the one that stops first.  A null or zero profile sum rejects the
+    meter.  The profile is joined as one row a day, and days become hours
+    only afterwards.
     """
     mp = mp if mp is not None else meter_profiles(meters, profiles)
     run = run if run is not None else profile_running(profiles, meters)
     d = completed.join(mp, "meter_id")
     d = with_profile_sum(d, run, "start_ts", "stop_ts", "_p")
-    whole = Window.partitionBy("meter_id")
-    d = d.withColumn("_reject", F.max((F.col("_p").isNull() | (F.col("_p") == 0)).cast("int")).over(whole) == 1)
-    d = d.filter(~F.col("_reject")).withColumn("_factor", F.col("value") / F.col("_p"))
-    w = Window.partitionBy("meter_id").orderBy("stop_ts", "start_ts")
-    d = d.withColumn("_from", F.coalesce(F.lag("stop_ts").over(w), F.min("start_ts").over(whole)))
-    d = d.withColumn("_from", F.when(F.col("_from") > F.col("stop_ts"), F.col("stop_ts")).otherwise(F.col("_from")))
-    first_h = F.timestamp_micros((F.floor(F.unix_micros("_from") / HOUR_US).cast("long") + 1) * HOUR_US)
-    last_h = _floor_hour(F.col("stop_ts"))
-    hours = F.when(last_h >= first_h, F.sequence(first_h, last_h, F.expr("INTERVAL 1 HOUR"))).otherwise(
-        F.array().cast("array<timestamp>")
-    )
-    h = d.select("meter_id", "profile_id", "timezone", "_factor", F.col("start_ts").alias("period_start"),
-                 F.col("stop_ts").alias("period_stop"), F.explode(hours).alias("ts"))
-    loc = run.select("profile_id", "timezone", "ts", F.col("value").alias("_pv"))
-    h = h.join(loc, ["profile_id", "timezone", "ts"], "left")
-    return h.select("meter_id", "ts", (F.col("_pv") * F.col("_factor")).alias("value"), "period_start",
-                    "period_stop", F.col("_pv").alias("profile_value"))
+    # One row a meter: its bills, a few dozen a year at most.
+    d = d.groupBy("meter_id", "profile_id", "timezone").agg(
+        F.max(F.coalesce(F.col("_p"), F.lit(0.0)) == 0).alias("_reject"),
+        F.sort_array(F.collect_list(F.struct("stop_ts", "start_ts", (F.col("value") / F.nullif("_p", F.lit(0.0))).alias("factor")))).alias("_periods"))
+    d = d.filter(~F.col("_reject")).select("meter_id", "profile_id", "timezone", F.explode(_holding_periods(F.col("_periods"))).alias("_x"))
+    first = _floor_hour(F.col("_x.begin")) + F.expr("INTERVAL 1 HOUR")
+    d = d.withColumn("_first", first).withColumn("_last", _floor_hour(F.col("_x.end"))).filter("_first <= _last")
+    d = d.select("*", F.explode(F.sequence(F.to_date("_first"), F.to_date("_last"))).alias("_day"))
+
+    shapes = run.groupBy("profile_id", "timezone", F.to_date("ts").alias("_day")).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.hour("ts"), "value"))).alias("_shape"))  # 24 entries
+    d = d.join(shapes, ["profile_id", "timezone", "_day"], "left")
+    begin = F.greatest(F.col("_first"), F.col("_day").cast("timestamp"))
+    end = F.least(F.col("_last"), F.col("_day").cast("timestamp") + F.expr("INTERVAL 23 HOURS"))
+    d = d.select("meter_id", "_x.period.*", "_shape", F.explode(F.sequence(begin, end, F.expr("INTERVAL 1 HOUR"))).alias("ts"))
+    d = d.withColumn("profile_value", F.try_element_at("_shape", F.hour("ts")))
+    return d.select("meter_id", "ts", (F.col("profile_value") * F.col("factor")).alias("value"), F.col("start_ts").alias("period_start"),
+                    F.col("stop_ts").alias("period_stop"), "profile_value")
 
 
 def load_factor_scalar(hourly: DataFrame, load_factor_threshold: float = 0.4,
@@ -358,46 +418,26 @@ def extend_profile_371(profiles: DataFrame, start: str = "2021-01-01 01:00:00",
 def period_sums(series: DataFrame, periods: DataFrame) -> DataFrame:
     """Σ, count, last ts and last heartbeat of non-null reads inside each (start, stop].
 
-    Period boundaries are merged into each series' ordered read stream and
-    read off running totals (reads sort before a boundary at the same
-    instant), so the cost is one sort of reads plus boundaries.  A read on a
-    shared boundary belongs to the earlier period only.
+    The period boundaries cut each meter's ordered reads into stretches, whose
+    sums are added up per period.  Nothing is ever subtracted, so a huge or
+    infinite read changes only the periods that it is in.  A read on a shared
+    boundary belongs to the earlier period only, and periods without reads
+    give no row.
     """
     keys = ["meter_id", "start_ts", "stop_ts"]
+    none = F.lit(None).cast("timestamp")
     reads = series.filter(F.col("value").isNotNull()).select(
-        "meter_id", "channel", "ts", "value", "heartbeat_s", F.lit(0).alias("_kind"),
-        F.lit(None).cast("timestamp").alias("start_ts"), F.lit(None).cast("timestamp").alias("stop_ts"),
-    )
-    chan = F.lit("1")
-    marks = []
-    for side, kind in (("start_ts", 1), ("stop_ts", 2)):
-        marks.append(
-            periods.select(
-                "meter_id", chan.alias("channel"), F.col(side).alias("ts"), F.lit(None).cast("double").alias("value"),
-                F.lit(None).cast("long").alias("heartbeat_s"), F.lit(kind).alias("_kind"), "start_ts", "stop_ts",
-            )
-        )
-    allrows = reads.unionByName(marks[0]).unionByName(marks[1])
-    w = Window.partitionBy("meter_id", "channel").orderBy("ts", "_kind").rowsBetween(Window.unboundedPreceding,
-                                                                                    Window.currentRow)
-    isread = F.col("_kind") == 0
-    allrows = (
-        allrows.withColumn("_s", F.sum(F.when(isread, F.col("value")).otherwise(F.lit(0.0))).over(w))
-        .withColumn("_n", F.sum(isread.cast("long")).over(w))
-        .withColumn("_lt", F.last(F.when(isread, F.col("ts")), ignorenulls=True).over(w))
-        .withColumn("_lh", F.last(F.when(isread, F.col("heartbeat_s")), ignorenulls=True).over(w))
-    )
-    starts = allrows.filter(F.col("_kind") == 1).select(*keys, F.col("_s").alias("_s0"), F.col("_n").alias("_n0"))
-    stops = allrows.filter(F.col("_kind") == 2).select(*keys, "_s", "_n", "_lt", "_lh")
-    j = stops.join(starts, keys)
-    count = F.col("_n") - F.col("_n0")
-    return j.select(
-        *keys,
-        F.when(count > 0, F.col("_s") - F.col("_s0")).alias("sum"),
-        count.alias("count"),
-        F.when(count > 0, F.col("_lt")).alias("last_ts"),
-        F.when(count > 0, F.col("_lh")).alias("last_heartbeat_s"),
-    )
+        "meter_id", "ts", F.lit(0).alias("_mark"), "value", "heartbeat_s", none.alias("start_ts"), none.alias("stop_ts"))
+    marks = periods.select("meter_id", F.explode(F.array("start_ts", "stop_ts")).alias("ts"), F.lit(1).alias("_mark"),
+                           F.lit(None).cast("double").alias("value"), F.lit(None).cast("long").alias("heartbeat_s"), "start_ts", "stop_ts")
+    # The stretch of a read is the number of boundaries before it; boundaries at one instant share a number.
+    w = Window.partitionBy("meter_id").orderBy("ts", "_mark")
+    d = reads.unionByName(marks).withColumn("_stretch", F.sum("_mark").over(w))
+    parts = d.filter("_mark = 0").groupBy("meter_id", "_stretch").agg(
+        F.sum("value").alias("_s"), F.count("value").alias("_n"), F.max(F.struct("ts", "heartbeat_s")).alias("_l"))
+    spans = d.filter("_mark = 1").groupBy(*keys).agg(F.min("_stretch").alias("_a"), F.max("_stretch").alias("_b")).filter("_a < _b")
+    return spans.select(*keys, F.explode(F.sequence(F.col("_a"), F.col("_b") - 1)).alias("_stretch")).join(parts, ["meter_id", "_stretch"]).groupBy(*keys).agg(
+        F.sum("_s").alias("sum"), F.sum("_n").alias("count"), F.max("_l.ts").alias("last_ts"), F.max("_l").getField("heartbeat_s").alias("last_heartbeat_s"))
 
 
 def sum_over_periods(series: DataFrame, periods: DataFrame) -> DataFrame:

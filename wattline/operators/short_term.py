@@ -65,46 +65,55 @@ def apply_load_losses(hourly: DataFrame, meters: DataFrame, profiles: DataFrame,
 
 
 def local_days(scaled: DataFrame) -> DataFrame:
-    """Hourly scaled load on whole 24-hour local days, missing hours null.
+    """The scaled load of every local day between a meter's first and last: (meter_id, lo, hi, day, hours).
 
-    The second repeated autumn hour is dropped and the skipped spring hour
-    copies the hour after the jump; then every local hour between the
-    meter's first and last local day is present.  Input: meter_id, ts, tz,
-    local_ts, scaled, lo, hi.
+    ``hours`` has 24 values by wall hour, null where missing.  The second
+    repeated autumn hour is dropped and the skipped spring hour copies the hour
+    after the jump.  Input: meter_id, ts, tz, local_ts, scaled, lo, hi.
     """
     w = Window.partitionBy("meter_id", "local_ts").orderBy("ts")
     d = scaled.withColumn("_occ", F.row_number().over(w)).filter("_occ = 1")
-    d = d.select("meter_id", "tz", "lo", "hi", "scaled", F.explode(wall_hours(F.col("ts"), F.col("tz"), F.col("local_ts"))).alias("local_ts"))
-    bounds = d.groupBy("meter_id", "tz", "lo", "hi").agg(
-        F.date_trunc("DAY", F.min("local_ts")).cast("timestamp_ntz").alias("_a"),
-        F.date_trunc("DAY", F.max("local_ts")).cast("timestamp_ntz").alias("_b"))
-    grid = bounds.select("meter_id", "tz", "lo", "hi", F.explode(F.sequence(
-        F.col("_a"), F.col("_b") + F.expr("INTERVAL 23 HOURS"), F.expr("INTERVAL 1 HOUR"))).alias("local_ts"))
-    return grid.join(d.select("meter_id", "local_ts", "scaled"), ["meter_id", "local_ts"], "left")
+    d = d.select("meter_id", "lo", "hi", "scaled", F.explode(wall_hours(F.col("ts"), F.col("tz"), F.col("local_ts"))).alias("local_ts"))
+    d = d.filter(F.minute("local_ts") == 0)
+    hours = F.array(*[F.max(F.when(F.hour("local_ts") == h, F.col("scaled"))) for h in range(24)])
+    d = d.groupBy("meter_id", "lo", "hi", F.to_date("local_ts").alias("_day")).agg(hours.alias("_hours"))
+    # A day is followed by the days without any read after it.
+    after = F.lead("_day").over(Window.partitionBy("meter_id").orderBy("_day"))
+    d = d.withColumn("_until", F.coalesce(F.date_sub(after, 1), F.col("_day")))
+    d = d.select("*", F.explode(F.sequence("_day", "_until")).alias("day"))
+    return d.select("meter_id", "lo", "hi", "day", F.when(F.col("day") == F.col("_day"), F.col("_hours")).alias("hours"))
 
 
 def build_training_set(days: DataFrame, gap_days: int = 3, holidays: Sequence[str] = ()) -> DataFrame:
     """One example per meter and local midnight: 56 features and 24 targets.
 
-    hist_i = lag(72 + i); rbf_i = Σ_d [lag(24d+i) + c·(lag(24d+i−1) + lag(24d+i+1))] / (4 + 8c) over
+    With lag(k) the load k hours before midnight: hist_i = lag(72 + i);
+    rbf_i = Σ_d [lag(24d+i) + c·(lag(24d+i−1) + lag(24d+i+1))] / (4 + 8c) over
     d in 3, 10, 17, 24 with c = 1/e; weekday flags (Monday first) and a
-    holiday flag of the instant origin + gap − 1 second; target_h =
-    lead(24·gap + h).  Origins with a null feature are dropped.
-    """
-    w = Window.partitionBy("meter_id").orderBy("local_ts")
-    v = F.col("scaled")
-
-    def lag(k: int) -> Column:
-        return F.lag(v, k).over(w)
+    holiday flag of the instant origin + gap − 1 second; target_h is the load
+    24·gap + h hours after midnight.  Origins with a null feature are dropped.
 
-    hist = [lag(72 + i) for i in range(24)]
+    ``days`` comes from :func:`local_days`; all look-ups go to whole days, so a
+    meter's year is 365 rows and a dozen lags.
+    """
+    w = Window.partitionBy("meter_id").orderBy("day")
+    first, last = -max(RBF_DAYS) - 1, gap_days + 1
+    used = sorted({-n for d in RBF_DAYS for n in (d, d + 1)} | {-3, -4, gap_days, last})
+    name = lambda n: f"_day_{n - first}"
+    d = days.select("meter_id", "lo", "hi", F.col("day").cast("timestamp_ntz").alias("local_ts"),
+                    *[F.lag("hours", -n).over(w).alias(name(n)) for n in used])
+
+    def at(k: int) -> Column:
+        """The load k hours after midnight, before it if k is negative."""
+        return F.get(F.col(name(k // 24)), F.lit(k % 24))
+
+    hist = [at(-72 - i) for i in range(24)]
     rbf = []
     for i in range(24):
-        parts = [lag(24 * d + i) + RBF_C * (lag(24 * d + i - 1) + lag(24 * d + i + 1)) for d in RBF_DAYS]
+        parts = [at(-24 * n - i) + RBF_C * (at(-24 * n - i + 1) + at(-24 * n - i - 1)) for n in RBF_DAYS]
         rbf.append((parts[0] + parts[1] + parts[2] + parts[3]) / (4 + 8 * RBF_C))
-    d = days.select("meter_id", "local_ts", "lo", "hi", F.array(*hist, *rbf).alias("_lags"),
-                    F.array(*[F.lead(v, 24 * gap_days + h).over(w) for h in range(1, 25)]).alias("target"))
-    d = d.filter((F.hour("local_ts") == 0) & (F.minute("local_ts") == 0))
+    d = d.select("meter_id", "local_ts", "lo", "hi", F.array(*hist, *rbf).alias("_lags"),
+                 F.array(*[at(24 * gap_days + h) for h in range(1, 25)]).alias("target"))
     probe = F.col("local_ts") + F.make_dt_interval(days=F.lit(gap_days)) - F.expr("INTERVAL 1 SECOND")
     wd = F.weekday(probe)
     flags = [F.when(wd == k, F.lit(1.0)).otherwise(F.lit(0.0)) for k in range(7)]

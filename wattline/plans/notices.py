@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattline.operators import notices as N
 from wattline.plans.inputs import table
@@ -41,12 +42,11 @@ def account_notice_intake(spark: SparkSession, folder: str, as_of: str | None =
         "message_id", "received_ts", "login", "customer", "account", "granted", "utility", "notice_utility")
 
 
-def account_batches(pages: DataFrame, requested: DataFrame, size: int = 5) -> DataFrame:
-    """Match requested accounts to those listed on stored portal pages and batch them.
-
-    ``pages`` has login and html; ``requested`` has login and account.
-    """
-    listed = N.extract_account_rows(pages)
+def portal_account_batches(spark: SparkSession, folder: str, size: int = 5) -> DataFrame:
+    """Accounts granted by notices that the stored portal pages of their login list, in download batches of ``size``."""
+    granted = N.granted_accounts(N.parse_account_notices(_notices(spark, folder)))
+    requested = granted.filter(F.col("login").isNotNull()).select("login", "account").distinct()
+    listed = N.extract_account_rows(table(spark, folder, "portal_pages"))
     return N.batch_accounts(N.match_accounts(requested, listed), size)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.plans.inputs import table
+from wattline.plans.inputs import energy_series, table
 from wattline.session import run_dir
 from wattline.sources import payloads as PL
 
@@ -41,8 +41,7 @@ def forecast_repair_and_score(spark: SparkSession, folder: str, shift_hours: int
                               out_dir: str | None = None) -> DataFrame:
     """Repair six-hour-late vendor forecasts, write them per meter, and score both versions."""
     target = out_dir or run_dir(spark, "forecast_repair_and_score")
-    return PL.forecast_repair_and_score(_files(spark, folder), table(spark, folder, "interval_reads"), target,
-                                        shift_hours, pairs)
+    return PL.forecast_repair_and_score(_files(spark, folder), energy_series(spark, folder), target, shift_hours, pairs)
 
 
 # DuckDB SQL over the standard tables stating what the jobs return; the test
@@ -127,23 +126,19 @@ FROM h FULL OUTER JOIN f ON h.meter_id = f.meter_id AND h.ts = f.ts
 
 FORECAST_REPAIR_AND_SCORE_SQL = _NEWEST_FORECAST_READS_SQL + """
 , fc AS (SELECT meter_id, ts, arg_max(value, (block_pos, read_pos)) AS value FROM r GROUP BY ALL),
-act AS (SELECT meter_id, to_timestamp(ceil(epoch_us(ts) / 3600000000.0) * 3600) AS ts, sum(value) AS value
-        FROM (SELECT DISTINCT * FROM interval_reads WHERE channel = '1')
-        WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL),
+act AS (SELECT meter_id, to_timestamp(ceil(epoch_us(ts) / 3600000000.0) * 3600) AS ts, sum(value) AS value FROM (
+          SELECT meter_id, ts, value, row_number() OVER (PARTITION BY meter_id, ts ORDER BY received_ts DESC,
+                                  CASE WHEN isnan(value) THEN NULL ELSE value END DESC NULLS LAST) AS rn
+          FROM interval_reads WHERE channel = '1') WHERE rn = 1 AND value IS NOT NULL AND NOT isnan(value) GROUP BY ALL),
 f0 AS (SELECT meter_id, min(ts) AS f0 FROM fc GROUP BY 1),
 rep AS (SELECT meter_id, ts + INTERVAL 6 HOUR AS ts, value FROM fc
         UNION ALL
         SELECT a.meter_id, a.ts, a.value FROM act a JOIN f0 USING (meter_id)
         WHERE a.ts >= f0.f0 AND a.ts < f0.f0 + INTERVAL 6 HOUR),
-eo AS (SELECT * FROM (SELECT f.meter_id, f.value - a.value AS e,
-                             row_number() OVER (PARTITION BY f.meter_id ORDER BY f.ts) AS rn
-                      FROM fc f JOIN act a ON a.meter_id = f.meter_id AND a.ts = f.ts) WHERE rn <= 160),
-er AS (SELECT * FROM (SELECT f.meter_id, f.value - a.value AS e,
-                             row_number() OVER (PARTITION BY f.meter_id ORDER BY f.ts) AS rn
-                      FROM rep f JOIN act a ON a.meter_id = f.meter_id AND a.ts = f.ts) WHERE rn <= 160),
-o AS (SELECT meter_id, count(*) AS pairs, pow(sum(e), 2) AS ste, avg(e * e) AS mse FROM eo GROUP BY 1),
-p AS (SELECT meter_id, pow(sum(e), 2) AS ste, avg(e * e) AS mse FROM er GROUP BY 1)
-SELECT o.meter_id, o.pairs, o.ste, o.mse, p.ste, p.mse,
-       CASE WHEN p.mse < o.mse THEN 'repaired' ELSE 'original' END AS best
-FROM o LEFT JOIN p USING (meter_id)
+e AS (SELECT * FROM (SELECT meter_id, fc.value - act.value AS o, rep.value - act.value AS r,
+                            row_number() OVER (PARTITION BY meter_id ORDER BY ts) AS rn
+                     FROM fc JOIN rep USING (meter_id, ts) JOIN act USING (meter_id, ts)) WHERE rn <= 160)
+SELECT meter_id, count(*), pow(sum(o), 2), avg(o * o), pow(sum(r), 2), avg(r * r),
+       CASE WHEN avg(r * r) < avg(o * o) THEN 'repaired' ELSE 'original' END
+FROM e GROUP BY meter_id
 """

@@ -137,6 +137,40 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+# Columns of a utility's day-row export, before its 24 hours.
+EXPORT_FIELDS = ["Account", "Date", "Channel", "Units"]
+# A comma outside quotes: an even number of quotes follows it.
+_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def read_export_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Read dropped day-row exports line by line: (export rows, malformed lines).
+
+    ``path`` holds the files in folders that name the utility, the export and
+    its modification time (``utility=../source_file=../file_modified_ts=..``); an
+    export may be cut into several files. Lines have 28 fields: account, date,
+    channel, units and 24 hours. Everything is read as text, so accounts keep
+    zeros and spaces, and hours that aren't numbers are blank. Header lines are
+    skipped wherever they stand. A line with more or fewer fields is malformed:
+    it is returned with its utility, source_file, file_name and text.
+    """
+    from wattline.operators.intake import HOURS
+
+    lines = spark.read.schema("line string, utility string, source_file string, file_modified_ts string").text(path)
+    quoted = F.col("line").contains('"')
+    fields = F.when(quoted, F.transform(F.split("line", _SEPARATOR), lambda f: F.when(
+        f.rlike('^".*"$'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))).otherwise(F.split("line", ","))
+    lines = lines.select("*", F.col("_metadata.file_name").alias("file_name"), fields.alias("f"))
+    head = F.transform(F.slice("f", 1, len(EXPORT_FIELDS)), lambda f: F.lower(F.trim(F.replace(f, F.lit("\ufeff")))))
+    lines = lines.where((F.col("line") != "") & (head != F.array(*[F.lit(f.lower()) for f in EXPORT_FIELDS])))
+    whole = F.size("f") == len(EXPORT_FIELDS) + len(HOURS)
+    rows = lines.where(whole).select(
+        "utility", "source_file", F.col("file_modified_ts").cast("timestamp").alias("file_modified_ts"),
+        *[F.get("f", i).alias(c) for i, c in enumerate(["account", "read_date", "channel", "units"])],
+        *[to_double(F.get("f", i + len(EXPORT_FIELDS))).alias(h) for i, h in enumerate(HOURS)])
+    return rows, lines.where(~whole).select("utility", "source_file", "file_name", "line")
+
+
 def file_listing(spark: SparkSession, path: str) -> DataFrame:
     """Path, name, size and modification time of every file below ``path``, without reading contents."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

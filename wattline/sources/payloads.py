@@ -156,24 +156,20 @@ def recent_files(files: DataFrame, n: int = 50, as_of: str | None = None) -> Dat
     return top.filter(keep).select("file_id", "filename", "updated_ts")
 
 
-def forecast_repair_and_score(files: DataFrame, reads: DataFrame, out_dir: str, shift_hours: int = 6,
+def forecast_repair_and_score(files: DataFrame, series: DataFrame, out_dir: str, shift_hours: int = 6,
                               pairs: int = 160) -> DataFrame:
     """Repair each meter's newest vendor forecast and score it against actual hourly reads.
 
-    ``reads`` are raw interval reads; the actuals are the channel-1 hourly
-    sums of their distinct rows.  The repaired forecast is written below
-    ``out_dir`` partitioned by meter.
+    ``series`` is the energy channel of every meter; its hourly sums are the
+    actuals.  The repaired forecast is written below ``out_dir`` partitioned
+    by meter.
     """
     from wattline.functions.time import hour_ending
     from wattline.operators.forecast import repair_clock_shift, score_forecasts
 
     fc = newest_forecast_reads(files).select("meter_id", "ts", "value")
-    actual = (
-        reads.filter(F.col("channel") == "1").distinct()
-        .filter(F.col("value").isNotNull() & ~F.isnan("value"))
-        .groupBy("meter_id", hour_ending(F.col("ts")).alias("ts"))
-        .agg(F.sum("value").alias("value"))
-    )
+    actual = series.filter(F.col("value").isNotNull()).groupBy("meter_id", hour_ending(F.col("ts")).alias("ts")).agg(
+        F.sum("value").alias("value"))
     repaired = repair_clock_shift(fc, actual, shift_hours)
     write_partitioned(repaired, f"{out_dir}/repaired", ["meter_id"], sort=["ts"])
     stored = read_partitioned(repaired, f"{out_dir}/repaired")
