@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import (class_lm, decontamination, exact_dedup, language_id, line_dedup, mixing, near_dedup, secrets,
-                          token_blocks, toxicity)
+from wattline.llm import (class_lm, decontamination, exact_dedup, filter_audit, language_id, line_dedup, mixing, near_dedup,
+                          ngram_join, secrets, token_blocks, toxicity)
 from wattline.llm.common import documents, fold
 from wattline.session import read_table, run_dir
 
@@ -85,3 +85,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The exact-copy group of every document, with the SHA-256 of its text in normal white space."""
     return exact_dedup.exact_copies(documents(spark, folder), digest="text_sha256")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of every document under links of 85 % or more shared four-word shingles."""
+    return ngram_join.similarity_join(documents(spark, folder))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order, and how many good and toxic documents that takes."""
+    labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("good"), "toxic")
+    docs = documents(spark, folder)
+    counts = filter_audit.failure_counts(docs, filter_audit.failed_text_filters(F.col("text")), labels)
+    return filter_audit.audit_filters(counts, filter_audit.TEXT_FILTERS + filter_audit.COPY_FILTER)
