@@ -63,6 +63,13 @@ def test_near_copies(spark, monkeypatch, tile):
     assert got == brute_components(documents())
 
 
+def test_near_copies_with_null_and_repeated_keys(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text), (5, text + " end"), (5, "another text altogether, of six words"), (8, text.upper()), (None, "alone without any key at all"), (None, None)]
+    got = sorted((tuple(r) for r in near_dedup.near_duplicates(frame(spark, [(k, t, None, None, 0, None) for k, t in rows])).collect()), key=str)
+    assert got == sorted([(None, 56, 5, False), (5, 57, 5, True), (5, 2, 5, True), (8, 56, 5, False), (None, 2, None, True), (None, 0, None, True)], key=str)
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert near_dedup.near_duplicates(frame(spark, [])).collect() == []
 
@@ -97,6 +104,12 @@ def test_menu_of_a_small_site(spark):
     assert got == {i: f"own {i}" for i in range(3)} | {10: "by chance", 11: "by chance", 12: "own 2", 13: "own 3"}
 
 
+def test_lines_are_compared_without_white_space_around_them(spark):
+    pages = [(i, "a.org", "\t" * (i % 3) + f"menu\x0b\nown {i}" if i < 4 else f"own {i}") for i in range(20)]
+    got = {r["page_id"]: r["text"] for r in line_dedup.drop_site_boilerplate(spark.createDataFrame(pages, "page_id long, host string, text string")).collect()}
+    assert got == {i: f"own {i}" for i in range(20)}
+
+
 def test_text_and_host_of_a_page(spark):
     html = "<html><head><title>x</title></head><body><!-- c --><p>One &amp; <b>two</b></p><script>no()</script><div>three</div></body></html>"
     df = spark.createDataFrame([("https://u:p@Www.A.org:80/x?y", html), (None, None)], "url string, html string")

@@ -16,11 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattline.llm.common import stored
 
 # Buckets into which n-grams of 1 to LONGEST letters are hashed.
 BUCKETS = 1 << 16
 LONGEST = 3
 UNKNOWN = "und"
+# Share of the labelled documents that must hold an n-gram for it to count as familiar.
+FAMILIAR = 0.01
 
 
 class LanguageModel(NamedTuple):
@@ -28,6 +31,7 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray      # buckets x languages, with the inverse document frequency worked in
     bias: np.ndarray
     temperature: float
+    familiar: np.ndarray     # buckets that FAMILIAR of the labelled documents hold
 
 
 # For each code point of the basic plane whether it is a letter.
@@ -78,12 +82,12 @@ def labelled_sample(docs: DataFrame, key: str, text: str, lang: str, rows_per_la
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([b.astype(np.int32) for b, _ in found], pa.list_(pa.int32())),
                                               pa.array([c.astype(np.int32) for _, c in found], pa.list_(pa.int32()))], ["lang", "buckets", "counts"])
 
-    sizes = docs.groupBy(lang).count().select(F.col(lang).alias("_lang"), (F.lit(float(rows_per_language)) / F.col("count")).alias("_share"))
-    draw = F.pmod(F.xxhash64(F.lit(7), F.col(key)), F.lit(1 << 30)) / float(1 << 30)
-    chosen = docs.join(sizes, F.col(lang) == F.col("_lang")).where(draw < F.col("_share"))
+    rows = docs.select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).cast("string").alias("l"))
+    # Stored, so that the planner knows how few languages there are and doesn't shuffle the texts by language.
+    sizes = stored(rows.groupBy("l").count().select("l", (F.lit(float(rows_per_language)) / F.col("count")).alias("share")), "language-sizes")
+    draw = F.pmod(F.xxhash64(F.lit(7), "k"), F.lit(1 << 30)) / float(1 << 30)
     # The order of the rows must not depend on tasks, as training goes through them one by one.
-    table = (chosen.select(F.xxhash64(F.lit(8), F.col(key), F.col(text)).alias("o"), F.col(lang).cast("string").alias("l"), F.col(text).alias("t"))
-            .orderBy("o").select("l", "t").mapInArrow(run, "lang string, buckets array<int>, counts array<int>").toArrow())
+    table = (rows.join(sizes, "l").where(draw < F.col("share")).orderBy(F.xxhash64(F.lit(8), "k", "t")).select("l", "t").mapInArrow(run, "lang string, buckets array<int>, counts array<int>").toArrow())
     return [(l.as_py(), np.asarray(b.values), np.asarray(c.values)) for l, b, c in zip(*table.columns) if len(b)]
 
 
@@ -131,7 +135,7 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
     idf = np.log((1 + total) / (1 + having)) + 1
     sample = labelled_sample(docs, key, text, lang, rows_per_language)
     if not sample:
-        return LanguageModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32), 1.0)
+        return LanguageModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32), 1.0, np.zeros(BUCKETS, bool))
     languages = tuple(sorted({row[0] for row in sample}))
     labels = np.array([languages.index(row[0]) for row in sample])
     # Term frequencies are shares of a text's n-grams; the last feature is the bias.
@@ -140,27 +144,33 @@ def train(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str =
     learn = np.flatnonzero(~test)
     w = train_ftrl([rows[i] for i in learn], labels[learn], len(languages), BUCKETS + 1, epochs)
     logits = np.array([x @ w[at] for (at, x), t in zip(rows, test) if t]).reshape(-1, len(languages))
-    return LanguageModel(languages, (30 * idf[:, None] * w[:-1]).astype(np.float32), w[-1].astype(np.float32), fit_temperature(logits, labels[test]))
+    return LanguageModel(languages, (30 * idf[:, None] * w[:-1]).astype(np.float32), w[-1].astype(np.float32),
+                         fit_temperature(logits, labels[test]), having >= FAMILIAR * total)
 
 
 def predict(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "_language") -> DataFrame:
-    """Add ``into``: a struct of ``lang`` and ``score``, the calibrated probability (0 to 1).
+    """Add ``into``: a struct of ``lang``, ``score`` and ``familiar``.
 
-    Only the text counts. Null texts and texts without letters get ``und`` with
-    score 0. Whole texts are read, however long, and every row is kept.
+    ``score`` is the calibrated probability of the language (0 to 1), ``familiar``
+    the share of the text's n-grams that are usual in the learned languages. Text
+    in another language has few of these, however sure the choice among the known
+    ones is. Only the text counts. Null texts and texts without letters get
+    ``und`` with 0 and 0. Whole texts are read, however long, and every row is kept.
     """
     def languages(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for series in texts:
-            lang, score = [], []
+            lang, score, familiar = [], [], []
             for t in series:
                 at = ngram_buckets(t)
                 if len(at) and model.languages:
                     p = _softmax((model.weights[at].sum(0, dtype=np.float64) / len(at) + model.bias) / model.temperature)
                     lang.append(model.languages[int(p.argmax())])
                     score.append(float(p.max()))
+                    familiar.append(float(model.familiar[at].mean()))
                 else:
                     lang.append(UNKNOWN)
                     score.append(0.0)
-            yield pd.DataFrame({"lang": lang, "score": score})
+                    familiar.append(0.0)
+            yield pd.DataFrame({"lang": lang, "score": score, "familiar": familiar})
 
-    return docs.withColumn(into, F.pandas_udf(languages, "lang string, score double")(F.col(text)))
+    return docs.withColumn(into, F.pandas_udf(languages, "lang string, score double, familiar double")(F.col(text)))

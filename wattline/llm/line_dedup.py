@@ -28,7 +28,7 @@ def text_of_html(html: Column) -> Column:
 
 
 def drop_site_boilerplate(pages: DataFrame, key: str = "page_id", host: str = "host", text: str = "text",
-                          max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+                          max_ratio: float = 0.1, min_pages: int = 3) -> DataFrame:
     """Remove from each page the lines that its host repeats on many pages.
 
     A line is boilerplate if it stands on more than ``max_ratio`` of its host's
@@ -44,7 +44,7 @@ def drop_site_boilerplate(pages: DataFrame, key: str = "page_id", host: str = "h
     Line counts are summed before they are shuffled, and only the hashes of
     boilerplate lines return to their pages, so a hot host or line is no hot task.
     """
-    line = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "[\n\r]+"), lambda x: F.trim(x))
+    line = F.transform(F.split(F.coalesce(F.col(text), F.lit("")), "[\n\r]+"), lambda x: F.btrim(x, F.lit(" \t\u000b\u000c\u00a0")))
     rows = stored(pages.select(F.col(key).alias("k"), F.col(host).alias("h"), F.filter(line, lambda x: x != "").alias("lines"))
                   .withColumn("row", F.monotonically_increasing_id()), "page-lines")
     seen = rows.select("row", "h", F.explode(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))).alias("line"))

@@ -49,11 +49,12 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), mos
     limit, level = F.col("words") * most, F.col("words") * most / F.col("weight")
     before = Window.orderBy("level", F.col("s").isNull(), "s").rowsBetween(Window.unboundedPreceding, -1)
     after = Window.orderBy("level", F.col("s").isNull(), "s").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    every = Window.orderBy("level").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    every = Window.orderBy("level", F.col("s").isNull(), "s").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = (sizes.withColumn("weight", weight).withColumn("level", level)
             .withColumn("share", (F.sum("words").over(every) - F.coalesce(F.sum(limit).over(before), F.lit(0))) / F.sum("weight").over(after))
             .withColumn("open", F.col("share") <= F.col("level")))
-    shared = F.min(F.when(F.col("open"), F.struct("level", "share"))).over(every)["share"]
+    # The first source below its limit sets the level for all after it, also for those that tie with it.
+    shared = F.first(F.when(F.col("open"), F.col("share")), ignorenulls=True).over(every)
     return rows.select("s", "words", F.when(F.col("open"), F.col("weight") * shared).otherwise(limit.cast("double")).alias("target"))
 
 
@@ -97,7 +98,7 @@ def plan_mixture(docs: DataFrame, key: str = "doc_id", text: str = "text", sourc
     The draw depends only on keys, texts and ``seed``, so reruns agree. Null
     texts have size 0 and the null source is a source of its own. Repeated rows
     are taken each for itself. An empty table gives an empty result. All input
-    columns stay; only ``_mix`` is reserved.
+    columns stay, whatever their names; only ``_mix`` is reserved.
 
     ``block_words`` sets the blocks; the tree's root deals all of them in one
     task, so keep the corpus below some ten million blocks.
@@ -137,18 +138,19 @@ def plan_mixture(docs: DataFrame, key: str = "doc_id", text: str = "text", sourc
                    .join(cut, F.col("d.s").eqNullSafe(F.col("cs")) & (F.col("d.block") == F.col("cb")), "left")
                    .select(F.struct("d.s", "d.block", "draws", "to", F.col("cb").isNotNull().alias("cut")).alias("_dealt")), "mix-shards")
 
-    rows = in_block(docs.withColumn("_h", mark), F.col(source).cast("string"), F.col("_h"))
+    # The input row travels as one column, so that its names can't clash with those used here.
+    rows = docs.select(F.struct("*").alias("_row"), F.col(source).cast("string").alias("_s"), mark.alias("_h"), size.alias("_size"))
+    rows = in_block(rows, F.col("_s"), F.col("_h"))
     rows = rows.join(dealt, F.col("_source.s").eqNullSafe(F.col("_dealt.s")) & (F.col("_block") == F.col("_dealt.block")), "left")
     beyond = F.coalesce(F.col("_dealt.cut"), F.lit(False)) & ~F.coalesce(F.col("_h") <= F.col("_dealt.to"), F.lit(False))
     taken = F.filter(F.coalesce("_dealt.draws", F.expr("cast(array() as array<struct<pass:int,shard:int>>)")),
                      lambda d: ~beyond | (d["pass"] <= F.col("_source.passes")))
-    mix = F.struct(size.alias("size"), F.col("_source.words").alias("source_size"), F.col("_source.target").alias("target"),
+    mix = F.struct(F.col("_size").alias("size"), F.col("_source.words").alias("source_size"), F.col("_source.target").alias("target"),
                    F.transform(taken, lambda d: d["shard"]).alias("shards"), F.xxhash64(F.lit(seed + 2), "_h").alias("at"))
-    return rows.withColumn("_mix", mix).drop("_h", "_source", "_block", "_dealt")
+    return rows.select("_row", mix.alias("_mix")).select("_row.*", "_mix")
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: input columns, one row for each time a document is taken, by shard and shuffled within it."""
-    drawn = plan_mixture(docs, **options).withColumn("_shard", F.explode("_mix.shards"))
-    return (drawn.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64("_shard", "_mix.at"))
-            .drop("_shard", "_mix"))
+    drawn = plan_mixture(docs, **options).select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("_mix.at").alias("at"), F.explode("_mix.shards").alias("shard"))
+    return drawn.repartition("shard").sortWithinPartitions("shard", F.xxhash64("shard", "at")).select("row.*")

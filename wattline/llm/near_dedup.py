@@ -46,6 +46,11 @@ def band_hashes(shingles: np.ndarray) -> np.ndarray:
     return mixed((mixed(low).reshape(BANDS, ROWS) * _ODD[:ROWS]).sum(1))
 
 
+def _mark(shingles: np.ndarray) -> bytes | None:
+    """Two sums over well-mixed hashes that name a whole set; None for an empty one."""
+    return np.array([shingles.sum(), mixed(shingles + _ODD[0]).sum()], np.uint64).tobytes() if len(shingles) else None
+
+
 def _signatures(n: int):
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,8 +59,7 @@ def _signatures(n: int):
                 s = shingle_set(text, n)
                 keys.append(key)
                 counts.append(len(s))
-                # Two sums over well-mixed hashes name the whole set.
-                marks.append(np.array([s.sum(), mixed(s + _ODD[0]).sum()], np.uint64).tobytes() if len(s) else None)
+                marks.append(_mark(s))
                 bands.append(band_hashes(s).view(np.int64) if len(s) else None)
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(counts, pa.int64()), pa.array(marks, pa.binary()),
                                               pa.array(bands, pa.list_(pa.int64()))], ["doc", "n", "mark", "bands"])
@@ -63,12 +67,13 @@ def _signatures(n: int):
 
 
 def _sets(n: int):
+    """Shingle sets of the texts (doc, family, tiles, mark, text) that have the marked set."""
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = list(text_rows([batch], 4))
+            rows = [(*r[:3], s.tobytes()) for r in text_rows([batch], 5) if _mark(s := shingle_set(r[4], n)) == r[3]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[i] for r in rows], pa.int64()) for i in range(3)]
-                + [pa.array([shingle_set(r[3], n).tobytes() for r in rows], pa.binary())], ["doc", "family", "tiles", "shingles"])
+                + [pa.array([r[3] for r in rows], pa.binary())], ["doc", "family", "tiles", "shingles"])
     return run
 
 
@@ -119,20 +124,22 @@ def _compare(percent: int):
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n: int = 5, percent: int = 75) -> DataFrame:
     """Group documents whose sets of ``n``-word shingles have a Jaccard similarity of ``percent`` or more.
 
-    Words are compared with A-Z in lower case. Returns one row per key:
-    ``n_shingles``, ``component_id`` (smallest key reachable over links) and
+    Words are compared with A-Z in lower case. Returns one row per input row: the
+    key, ``n_shingles``, ``component_id`` (smallest key reachable over links) and
     ``kept`` (the key is its component's). A text of fewer than ``n`` words is
     one shingle; texts without words and null texts have none and are linked
-    with nothing. A repeated key is judged by its text with the most shingles.
-    Rows with a null key are left out. An empty table gives an empty result.
+    with nothing. Rows with a repeated key are judged each by its own text. Rows
+    without a key link others but lend no key, and are kept only if their
+    component has none. An empty table gives an empty result.
 
     Equal sets are folded into one before any comparison, so exact copies never
     meet in a task. A family of more than ``TILE_SHINGLES`` shingles is compared
     tile by tile, each pair of tiles a task of its own.
     """
-    source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("t")).where("doc is not null")
+    source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("t"))
     signed = stored(source.mapInArrow(_signatures(n), "doc long, n long, mark binary, bands array<long>"), "near-signatures")
-    heads = stored(signed.where("n > 0").groupBy("mark").agg(F.min("doc").alias("head"), F.min_by("bands", "doc").alias("bands"), F.max("n").alias("n")), "near-heads")
+    heads = signed.where("n > 0").groupBy("mark").agg(F.min("doc").alias("holder"), F.first("bands").alias("bands"), F.first("n").alias("n"))
+    heads = stored(heads.withColumn("head", F.monotonically_increasing_id()), "near-heads")
 
     # A band that no other set shares can't be part of a shared pair of bands.
     bands = heads.select("head", F.posexplode("bands").alias("i", "h"))
@@ -143,9 +150,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     firsts = tables.groupBy("table").agg(F.min("head").alias("first"), F.max("head").alias("last")).where("first < last").select("table", "first")
     families = connected_components(tables.join(firsts, "table").select(F.col("head").alias("a"), F.col("first").alias("b")), "near-families")
 
-    sizes = families.join(heads, F.col("node") == F.col("head")).groupBy("component").agg(F.ceil(F.sum("n") / TILE_SHINGLES).alias("tiles"))
-    members = stored(families.join(sizes, "component").select("node", F.col("component").alias("family"), "tiles"), "near-members")
-    sets = source.join(members, F.col("doc") == F.col("node")).select("doc", "family", "tiles", "t")
+    known = families.join(heads.select("head", "n", "mark", "holder"), F.col("node") == F.col("head"))
+    sizes = known.groupBy("component").agg(F.ceil(F.sum("n") / TILE_SHINGLES).alias("tiles"))
+    members = stored(known.join(sizes, "component").select("node", F.col("component").alias("family"), "tiles", "mark", "holder"), "near-members")
+    # A text of each set, found by its key; other texts under that key are told apart by the mark.
+    sets = source.join(members, F.col("doc").eqNullSafe(F.col("holder"))).select(F.col("node").alias("doc"), "family", "tiles", "mark", "t")
     sets = sets.mapInArrow(_sets(n), "doc long, family long, tiles long, shingles binary")
     # Tile i meets every tile j >= i; side 0 is looked up in side 1, or in itself if i = j.
     own = F.pmod(F.xxhash64("doc"), F.col("tiles"))
@@ -155,7 +164,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     links = tiles.groupBy("family", "i", "j").applyInArrow(_compare(percent), "a long, b long")
     components = connected_components(links, "near-components")
 
-    head_of = heads.select("mark", "head").join(components, F.col("head") == F.col("node"), "left").select("mark", F.coalesce("component", "head").alias("c"))
-    rows = signed.join(head_of, "mark", "left").groupBy("doc").agg(F.max_by("c", "n").alias("c"), F.max("n").alias("n"))
-    return rows.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("c", "doc").alias("component_id"),
-                       (F.coalesce("c", "doc") == F.col("doc")).alias("kept"))
+    # The smallest key of each component, for every set that occurs.
+    classes = heads.select("mark", "holder", "head").join(components, F.col("head") == F.col("node"), "left").withColumn("class", F.coalesce("component", "head"))
+    least = classes.groupBy("class").agg(F.min("holder").alias("c"))
+    classes = stored(classes.join(least, "class").select("mark", "c"), "near-classes")
+    return signed.join(classes, "mark", "left").select(
+        F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("c", "doc").alias("component_id"), F.col("doc").eqNullSafe(F.coalesce("c", "doc")).alias("kept"))

@@ -62,28 +62,23 @@ def _prefixes(sets: list[np.ndarray], more: int, percent: int) -> tuple[pa.Array
             pa.array([s[:prefix_length(len(s), more, percent)].view(np.int64) for s in sets], pa.list_(pa.int64())))
 
 
-def _wanted(batch: pa.RecordBatch, n: int) -> dict[int, tuple]:
-    """Rows (text, mark, id, family, tiles) whose text has the marked set: the set, family and tiles by id."""
-    return {i: (s, family, tiles) for text, mark, i, family, tiles in text_rows([batch], 5) if set_mark(s := shingle_set(text, n)) == mark}
-
-
-def _lengthened(n: int, more: int, percent: int):
+def _full_sets(n: int):
+    """Full set of each wanted text (text, mark, id, family, cost); texts with another set than the marked one are left out."""
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = _wanted(batch, n)
-            sets = [s for s, *_ in rows.values()]
-            yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.int64()), pa.array([r[1] for r in rows.values()], pa.int64()),
-                                              pa.array([len(s) for s in sets], pa.int64()), *_prefixes(sets, more, percent)], ["id", "family", "n", "need", "prefix"])
+            rows = {i: (len(s), family, cost, s.tobytes()) for text, mark, i, family, cost in text_rows([batch], 5) if set_mark(s := shingle_set(text, n)) == mark}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(rows), pa.int64()), *[pa.array([r[k] for r in rows.values()], pa.int64()) for k in range(3)],
+                 pa.array([r[3] for r in rows.values()], pa.binary())], ["id", "n", "family", "cost", "shingles"])
     return run
 
 
-def _full_sets(n: int):
+def _lengthened(more: int, percent: int):
+    """The same sets (id, n, family, shingles) with longer prefixes."""
     def run(batches) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = _wanted(batch, n)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(rows), pa.int64()), *[pa.array([r[k] for r in rows.values()], pa.int64()) for k in (1, 2)],
-                 pa.array([r[0].tobytes() for r in rows.values()], pa.binary())], ["id", "family", "tiles", "shingles"])
+            sets = [np.frombuffer(s, np.uint64) for s in batch.column(3).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *_prefixes(sets, more, percent)], ["id", "n", "family", "need", "prefix"])
     return run
 
 
@@ -94,10 +89,10 @@ def _families(sets: DataFrame) -> DataFrame:
     partner. Of the shared ones it posts the rarest, leaving out one less than
     it needs: two sets with enough matches then still share a posted one.
     """
-    tokens = sets.select("id", "n", "need", "family", F.explode("prefix").alias("t")).select("id", "n", "need", F.xxhash64("family", "t").alias("t"))
+    tokens = sets.select("id", "family", F.explode("prefix").alias("t")).select("id", F.xxhash64("family", "t").alias("t"))
     shared = tokens.groupBy("t").agg(F.count("*").alias("df")).where("df > 1")
-    posted = (tokens.join(shared, "t").groupBy("id", "n", "need").agg(F.sort_array(F.collect_list(F.struct("df", "t"))).alias("ts"))  # at most a prefix
-              .where(F.size("ts") >= F.col("need")))
+    posted = (tokens.join(shared, "t").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("df", "t"))).alias("ts"))  # at most a prefix
+              .join(sets.select("id", "n", "need"), "id").where(F.size("ts") >= F.col("need")))
     posted = stored(posted.select("id", "n", F.explode(F.slice("ts", F.lit(1), F.size("ts") - F.col("need").cast("int") + 1)).alias("x")).select("id", "n", "x.t"), "join-postings")
     first = posted.groupBy("t").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("t", "first")
     found = connected_components(posted.join(first, "t").select(F.col("id").alias("a"), F.col("first").alias("b")), "join-families")
@@ -180,21 +175,22 @@ def similarity_join(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     signed = stored(source.mapInArrow(_signed(n, percent), "doc long, n long, mark binary, need long, prefix array<long>"), "join-signatures")
     heads = signed.where("n > 0").groupBy("mark").agg(F.min("doc").alias("doc"), *[F.first(c).alias(c) for c in ("n", "need", "prefix")])
     heads = stored(heads.select("*", F.monotonically_increasing_id().alias("id"), F.lit(None).cast("long").alias("family")), "join-heads")
-    members = stored(_families(heads), "join-members")
-
-    def texts(wanted: DataFrame) -> DataFrame:
-        """A text of each set, found by its key; other texts under that key are told apart by the mark."""
-        of = wanted.join(heads.select("id", "mark", F.col("doc").alias("holder")), "id")
-        return source.join(of, F.col("doc").eqNullSafe(F.col("holder"))).select("t", "mark", "id", "family", F.ceil(F.col("cost") / TILE_SHINGLES).cast("long").alias("tiles"))
+    members = _families(heads)
 
+    # The sets with possible partners, from a text of each, found by its key. They are stored before they meet
+    # the texts, so that the planner knows their size and sends the smaller side.
+    wanted = stored(members.join(heads.select("id", "mark", F.col("doc").alias("holder")), "id"), "join-wanted")
+    texts = source.join(wanted, F.col("doc").eqNullSafe(F.col("holder"))).select("t", "mark", "id", "family", "cost")
+    sets = stored(texts.mapInArrow(_full_sets(n), "id long, n long, family long, cost long, shingles binary"), "join-sets")
     for more in LEVELS[1:]:
-        costly = members.where(F.col("cost") > TILE_SHINGLES)
+        costly = sets.where(F.col("cost") > TILE_SHINGLES)
         if costly.isEmpty():
             break
-        longer = texts(costly).mapInArrow(_lengthened(n, more, percent), "id long, family long, n long, need long, prefix array<long>")
-        members = stored(members.where(F.col("cost") <= TILE_SHINGLES).unionByName(_families(longer.dropDuplicates(["id"]))), "join-members")
-
-    sets = texts(members).mapInArrow(_full_sets(n), "id long, family long, tiles long, shingles binary")
+        longer = costly.select("id", "n", "family", "shingles").dropDuplicates(["id"]).mapInArrow(
+            _lengthened(more, percent), "id long, n long, family long, need long, prefix array<long>")
+        found = _families(stored(longer, "join-prefixes")).select("id", "family", "cost")
+        sets = stored(sets.where(F.col("cost") <= TILE_SHINGLES).unionByName(costly.drop("family", "cost").join(found, "id")), "join-sets")
+    sets = sets.withColumn("tiles", F.ceil(F.col("cost") / TILE_SHINGLES).cast("long"))
     # Tile i meets every tile j >= i; side 0 is looked up in side 1, or in itself if i = j.
     own = F.pmod(F.xxhash64("id"), F.col("tiles"))
     meets = F.transform(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1), lambda j: F.struct(
