@@ -41,6 +41,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Rows of a few short columns that are sent to all executors at most, some 100 MB.
+BROADCAST_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """A stored table as the side of a join: sent to all executors if it has few rows, so that the texts on
+    the other side stay where they are; beyond ``BROADCAST_ROWS`` both sides are shuffled."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 _MULTIPLIER = 0x9E3779B97F4A7C15
 # A random number for each byte of a word; 0 for white space.
 _EXACT = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.common import connected_components, mixed, stored, text_rows, word_hashes
+from wattline.llm.common import connected_components, mixed, small_side, stored, text_rows, word_hashes
 
 # 18 bands of 3 hashes: a pair as similar as the limit of 0.75 shares two bands, and so a
 # table key, with a chance of 0.9992.
@@ -154,7 +154,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     sizes = known.groupBy("component").agg(F.ceil(F.sum("n") / TILE_SHINGLES).alias("tiles"))
     members = stored(known.join(sizes, "component").select("node", F.col("component").alias("family"), "tiles", "mark", "holder"), "near-members")
     # A text of each set, found by its key; other texts under that key are told apart by the mark.
-    sets = source.join(members, F.col("doc").eqNullSafe(F.col("holder"))).select(F.col("node").alias("doc"), "family", "tiles", "mark", "t")
+    sets = source.join(small_side(members), F.col("doc").eqNullSafe(F.col("holder"))).select(F.col("node").alias("doc"), "family", "tiles", "mark", "t")
     sets = sets.mapInArrow(_sets(n), "doc long, family long, tiles long, shingles binary")
     # Tile i meets every tile j >= i; side 0 is looked up in side 1, or in itself if i = j.
     own = F.pmod(F.xxhash64("doc"), F.col("tiles"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.common import connected_components, mixed, stored, text_rows
+from wattline.llm.common import connected_components, mixed, small_side, stored, text_rows
 from wattline.llm.near_dedup import shingle_set
 
 # By how much a prefix exceeds the shortest one, in percent of its set; the last level is the whole set.
@@ -177,10 +177,9 @@ def similarity_join(docs: DataFrame, key: str = "doc_id", text: str = "text", n:
     heads = stored(heads.select("*", F.monotonically_increasing_id().alias("id"), F.lit(None).cast("long").alias("family")), "join-heads")
     members = _families(heads)
 
-    # The sets with possible partners, from a text of each, found by its key. They are stored before they meet
-    # the texts, so that the planner knows their size and sends the smaller side.
+    # The sets with possible partners, from a text of each, found by its key.
     wanted = stored(members.join(heads.select("id", "mark", F.col("doc").alias("holder")), "id"), "join-wanted")
-    texts = source.join(wanted, F.col("doc").eqNullSafe(F.col("holder"))).select("t", "mark", "id", "family", "cost")
+    texts = source.join(small_side(wanted), F.col("doc").eqNullSafe(F.col("holder"))).select("t", "mark", "id", "family", "cost")
     sets = stored(texts.mapInArrow(_full_sets(n), "id long, n long, family long, cost long, shingles binary"), "join-sets")
     for more in LEVELS[1:]:
         costly = sets.where(F.col("cost") > TILE_SHINGLES)
