@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.operators.capacity import CAPACITY
 from wattline.operators.catalog import run_property
 from wattline.functions.time import parse_iso
 from wattline.functions.values import to_double
@@ -128,6 +129,47 @@ def request_meter_counts(requests: DataFrame, items: DataFrame, reads: DataFrame
     )
 
 
+# Markets in which a price needs the meter's capacity tag.
+TAGGED_MARKETS = ("PJM", "NEPOOL", "NYISO", "MISO")
+
+
+def pricing_blockers(requests: DataFrame, items: DataFrame, reads: DataFrame, scalar_reads: DataFrame, resolved: DataFrame,
+                     tags: DataFrame, as_of: str = "2024-03-07") -> DataFrame:
+    """The meters of each active request, each with what keeps it from being priced.
+
+    ``no_usage``: neither an interval nor a billing value is known. ``no_profile``:
+    only bills are known, and the meter finds no load profile to spread them over
+    (``resolved`` is the result of ``resolve_profile``). ``no_tag``: its market
+    needs a capacity tag, and none is in force at ``as_of``. A request without
+    meters has one row with a null meter.
+    """
+    known = lambda d, name: d.filter(F.col("value").isNotNull() & ~F.isnan("value")).select("meter_id").distinct().withColumn(name, F.lit(True))
+    now = F.lit(as_of).cast("timestamp")
+    tagged = tags.filter((F.col("tag_type") == CAPACITY) & F.col("tag").isNotNull() & now.between(F.col("start_ts"), F.col("stop_ts")))
+    m = items.select("meter_id").filter(F.col("meter_id").isNotNull()).distinct()
+    m = m.join(known(reads, "_interval"), "meter_id", "left").join(known(scalar_reads, "_bill"), "meter_id", "left")
+    m = m.join(resolved.filter(F.col("status") == "ok").select("meter_id", F.lit(True).alias("_profile")), "meter_id", "left")
+    m = m.join(tagged.select("meter_id", F.lit(True).alias("_tag")).distinct(), "meter_id", "left")
+    needs_tag = F.substring_index("meter_id", "_", 1).isin(*TAGGED_MARKETS)
+    m = m.select(
+        "meter_id",
+        (F.col("_interval").isNull() & F.col("_bill").isNull()).alias("no_usage"),
+        (F.col("_interval").isNull() & F.col("_bill").isNotNull() & F.col("_profile").isNull()).alias("no_profile"),
+        (needs_tag & F.col("_tag").isNull()).alias("no_tag"))
+    m = items.select(F.col("contract_id").alias("quote_num"), "meter_id").distinct().join(m, "meter_id")
+    return requests.filter(F.col("active") == "Y").select("request_id", "quote_num").distinct().join(m, "quote_num", "left").drop("quote_num")
+
+
+def pricing_readiness(blockers: DataFrame) -> DataFrame:
+    """Per active request: its meters, those ready to price, and those held up by each blocker of ``pricing_blockers``."""
+    held = F.col("no_usage") | F.col("no_profile") | F.col("no_tag")
+    d = blockers.groupBy("request_id").agg(
+        F.count("meter_id").alias("meters"), F.count_if(~held).alias("ready"),
+        *[F.count_if(F.col(b)).alias(b) for b in ("no_usage", "no_profile", "no_tag")])
+    status = F.when(F.col("meters") == 0, "no meters").when(F.col("ready") == F.col("meters"), "ready").otherwise("blocked")
+    return d.withColumn("status", status)
+
+
 def _ratio(num: Column, den: Column) -> Column:
     return F.when(den.isNotNull() & (den != 0) & num.isNotNull(), num / den)
 

@@ -88,6 +88,19 @@ def interval_gaps(series: DataFrame) -> DataFrame:
     )
 
 
+def missing_hours(series: DataFrame) -> DataFrame:
+    """UTC hours ending without a non-null read, between the first and the last such read of a series.
+
+    Output: meter_id, channel, ts. Only the steps between successive reads are
+    looked at, so no grid of hours is built.
+    """
+    d = series.filter(F.col("value").isNotNull()).select("meter_id", "channel", hour_ending(F.col("ts")).alias("_to"), "ts")
+    d = d.withColumn("_from", F.lag("_to").over(series_window()))
+    d = d.filter(seconds_between(F.col("_to"), F.col("_from")) > 3600)
+    hours = F.sequence(add_seconds(F.col("_from"), 3600), add_seconds(F.col("_to"), -3600), F.expr("INTERVAL 1 HOUR"))
+    return d.select("meter_id", "channel", F.explode(hours).alias("ts"))
+
+
 def derive_read_periods(series: DataFrame, mode: str = "heartbeat") -> DataFrame:
     """Start of the period each read covers.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators import capacity as cap
 from wattline.plans.inputs import energy_series, table
-from wattline.session import run_dir, shared_dir
+from wattline.session import cut_lineage, run_dir, shared_dir
 
 
 def capacity_tag_report(spark: SparkSession, folder: str, requested=None, mode: str = "overwrite",
@@ -17,8 +17,9 @@ def capacity_tag_report(spark: SparkSession, folder: str, requested=None, mode:
     The audit of the same report is stored as a table beside the export, in
     ``<folder of the export>_audit``, before the report is returned.
     """
-    report = cap.capacity_tag_report(table(spark, folder, "contract_items"), table(spark, folder, "capacity_tags"),
-                                     requested)
+    # Exported, audited and returned, so computed once and stored.
+    report = cut_lineage(cap.capacity_tag_report(table(spark, folder, "contract_items"), table(spark, folder, "capacity_tags"),
+                                                 requested))
     target = (out_dir or run_dir(spark, "capacity_tag_report")).rstrip("/")
     cap.write_report(report, target, mode=mode)
     cap.audit_tags(report).write.mode("overwrite").parquet(f"{target}_audit")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattline.operators.series import missing_hours
 from wattline.plans.inputs import energy_series, table
+from wattline.plans.series import ENERGY_SQL
 from wattline.session import run_dir
 from wattline.sources import payloads as PL
 
@@ -29,6 +31,11 @@ def latest_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return PL.latest_payloads(_files(spark, folder))
 
 
+def recover_missing_reads(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours missing from the metered history, recovered from the history payloads once sent to the vendor."""
+    return PL.recover_missing_reads(_files(spark, folder), missing_hours(energy_series(spark, folder)))
+
+
 def export_payload_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     return PL.export_payload_csv(_files(spark, folder), out_dir or run_dir(spark, "export_payload_csv"))
 
@@ -142,3 +149,17 @@ SELECT meter_id, count(*), pow(sum(o), 2), avg(o * o), pow(sum(r), 2), avg(r * r
        CASE WHEN avg(r * r) < avg(o * o) THEN 'repaired' ELSE 'original' END
 FROM e GROUP BY meter_id
 """
+
+RECOVER_MISSING_READS_SQL = f"""
+WITH g AS (SELECT meter_id, ts FROM ({ENERGY_SQL}) WHERE value IS NOT NULL),
+span AS (SELECT meter_id, min(ts) AS lo, max(ts) AS hi FROM g GROUP BY 1),
+k AS (SELECT file_id, filename, created_ts, updated_ts FROM payload_files
+      WHERE coalesce(read_only, list_contains(tags, 'ingestion'))),
+c AS (SELECT r.*, k.* EXCLUDE (file_id) FROM ({PAYLOAD_INTERVAL_READS_SQL}) r JOIN k USING (file_id) JOIN span s USING (meter_id)
+      WHERE r.channel = '1' AND r.heartbeat_s = 3600 AND r.value IS NOT NULL AND NOT isnan(r.value)
+        AND r.ts > s.lo AND r.ts < s.hi AND date_trunc('hour', r.ts) = r.ts),
+m AS (SELECT * FROM c WHERE NOT EXISTS (FROM g WHERE g.meter_id = c.meter_id AND g.ts > c.ts - INTERVAL 1 HOUR AND g.ts <= c.ts))
+SELECT meter_id, ts, arg_max(value, o) AS value, arg_max(file_id, o) AS file_id, count(DISTINCT file_id) AS files,
+       count(DISTINCT value) > 1 AS conflict
+FROM (SELECT *, (updated_ts, created_ts, filename, file_id, block_pos, read_pos) AS o FROM m) GROUP BY meter_id, ts
+"""

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.operators import pricing as P
-from wattline.operators.profiles import billing_periods
+from wattline.operators.profiles import billing_periods, resolve_profile
 from wattline.plans.inputs import energy_series, table
+from wattline.plans.profiles import RESOLVE_PROFILE_SQL
+from wattline.session import run_dir
 
 
 def queue_sla_metrics(spark: SparkSession, folder: str, as_of: str = "2024-03-07") -> DataFrame:
@@ -29,6 +31,24 @@ def reconcile_annual_usage(spark: SparkSession, folder: str, top: int = 500) ->
                                     table(spark, folder, "flow_runs"), top)
 
 
+def pricing_readiness_report(spark: SparkSession, folder: str, as_of: str = "2024-03-07", out_dir: str | None = None) -> DataFrame:
+    """Which active requests can be priced, and how many of their meters hold up the others.
+
+    The checked meters are stored once in ``<out_dir>/meters``; the blocked ones
+    stand in ``<out_dir>/blocked`` with their request and blockers, for those who
+    chase the missing data.
+    """
+    target = out_dir or run_dir(spark, "pricing_readiness")
+    resolved = resolve_profile(table(spark, folder, "meters"), table(spark, folder, "profiles"))
+    checked = P.pricing_blockers(
+        table(spark, folder, "pricing_requests"), table(spark, folder, "contract_items"), table(spark, folder, "interval_reads"),
+        table(spark, folder, "scalar_reads"), resolved, table(spark, folder, "capacity_tags"), as_of)
+    checked.write.mode("overwrite").parquet(f"{target}/meters")
+    checked = spark.read.parquet(f"{target}/meters")
+    checked.filter("no_usage OR no_profile OR no_tag").write.mode("overwrite").parquet(f"{target}/blocked")
+    return P.pricing_readiness(checked)
+
+
 # DuckDB SQL over the standard tables stating what the jobs return; the test
 # suite compares each job with its statement.
 
@@ -108,3 +128,24 @@ FROM r JOIN f USING (meter_id) LEFT JOIN b USING (meter_id)
 WHERE r IS NOT NULL AND f IS NOT NULL
 ORDER BY f_vs_r DESC NULLS LAST, meter_id LIMIT 500
 """
+
+PRICING_READINESS_SQL = f"""
+WITH i AS (SELECT DISTINCT meter_id FROM interval_reads WHERE value IS NOT NULL AND NOT isnan(value)),
+b AS (SELECT DISTINCT meter_id FROM scalar_reads WHERE value IS NOT NULL AND NOT isnan(value)),
+p AS (SELECT meter_id FROM ({RESOLVE_PROFILE_SQL}) WHERE status = 'ok'),
+t AS (SELECT DISTINCT meter_id FROM capacity_tags WHERE tag_type = 'CAPACITY_TAG_OVRD' AND tag IS NOT NULL
+      AND TIMESTAMPTZ '2024-03-07 00:00:00+00' BETWEEN start_ts AND stop_ts),
+m AS (SELECT DISTINCT r.request_id, c.meter_id FROM pricing_requests r
+      LEFT JOIN contract_items c ON c.contract_id = r.quote_num WHERE r.active = 'Y'),
+k AS (SELECT request_id, meter_id,
+             meter_id NOT IN (FROM i) AND meter_id NOT IN (FROM b) AS u,
+             meter_id NOT IN (FROM i) AND meter_id IN (FROM b) AND meter_id NOT IN (FROM p) AS f,
+             split_part(meter_id, '_', 1) IN ('PJM', 'NEPOOL', 'NYISO', 'MISO') AND meter_id NOT IN (FROM t) AS g
+      FROM m),
+n AS (SELECT request_id, count(meter_id) AS meters, count(*) FILTER (WHERE meter_id IS NOT NULL AND NOT (u OR f OR g)) AS ready,
+             count(*) FILTER (WHERE meter_id IS NOT NULL AND u) AS no_usage,
+             count(*) FILTER (WHERE meter_id IS NOT NULL AND f) AS no_profile,
+             count(*) FILTER (WHERE meter_id IS NOT NULL AND g) AS no_tag
+      FROM k GROUP BY request_id)
+SELECT *, CASE WHEN meters = 0 THEN 'no meters' WHEN ready = meters THEN 'ready' ELSE 'blocked' END FROM n
+"""

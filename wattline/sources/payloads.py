@@ -105,6 +105,25 @@ def newest_forecast_reads(files: DataFrame) -> DataFrame:
     return r.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def recover_missing_reads(files: DataFrame, missing: DataFrame) -> DataFrame:
+    """Values for missing hours out of all history payloads, superseded ones included.
+
+    ``missing`` names the hours (meter_id, ts). The value comes from the newest
+    file that has one (greatest updated_ts, then created_ts, filename and file_id),
+    and there from the last block and read. ``files`` counts the payloads with a
+    value for the hour; ``conflict`` tells whether their values differ.
+    """
+    history = payload_kind(files).filter(F.col("kind") == "history")
+    reads = payload_interval_reads(history, drop_null=True).filter((F.col("channel") == "1") & (F.col("heartbeat_s") == 3600))
+    # Only reads of missing hours go on, and they are few.
+    found = reads.join(missing.select("meter_id", "ts").distinct(), ["meter_id", "ts"])
+    found = found.join(history.select("file_id", "updated_ts", "created_ts", "filename").distinct(), "file_id")
+    newest = F.max_by(F.struct("value", "file_id"), F.struct("updated_ts", "created_ts", "filename", "file_id", "block_pos", "read_pos"))
+    d = found.groupBy("meter_id", "ts").agg(
+        newest.alias("_n"), F.count_distinct("file_id").alias("files"), (F.min("value") != F.max("value")).alias("conflict"))
+    return d.select("meter_id", "ts", "_n.*", "files", "conflict")
+
+
 def export_payload_csv(files: DataFrame, out_dir: str) -> DataFrame:
     """Write each meter's newest forecast as headerless t,v CSV: per block and combined.
 
