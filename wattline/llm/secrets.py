@@ -31,6 +31,7 @@ class Rule(NamedTuple):
     group: int = 0      # the group whose length counts
     least: int = 0      # matches with fewer characters in it are dropped
     any_case: bool = False
+    span: int = 0       # the group that is the secret; what a pattern needs before it is left out
 
 
 RULES = (
@@ -38,7 +39,9 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}", 0, 24),
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
-    Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+"),
+    # Only the first "eyJ" of a run is tried: if what follows the run doesn't fit it, it fits no later one
+    # either, and trying them all would take quadratic time on long runs.
+    Rule("signed_token", r"(?<![A-Za-z0-9_-])(?:(?!eyJ)[A-Za-z0-9_-])*+(eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]++)", span=1),
 )
 
 # Strings that a part of a pattern may stand for before they are given up as too many.
@@ -119,7 +122,7 @@ def find_spans(text: str, rules: tuple[Rule, ...], chosen: int) -> list[tuple[st
     for number, rule in enumerate(rules):
         if chosen >> number & 1:
             regex = re.compile(rule.pattern, re.ASCII | re.IGNORECASE if rule.any_case else re.ASCII)
-            out += [(m.start(), number, m.end()) for m in regex.finditer(text) if m.end(rule.group) - m.start(rule.group) >= rule.least]
+            out += [(m.start(rule.span), number, m.end(rule.span)) for m in regex.finditer(text) if m.end(rule.group) - m.start(rule.group) >= rule.least]
     return [(rules[number].kind, start, end) for start, number, end in sorted(out)]
 
 
