@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from wattline.operators import series as S
 from wattline.operators import validation as V
-from wattline.plans.inputs import energy_series, series, table
+from wattline.plans.inputs import energy_series, series, series_partitions, table
 from wattline.session import run_dir
 from wattline.streaming.restatement import read_daily_restatement, run_daily_restatement
 
 
 def dedupe_timestamps(spark: SparkSession, folder: str, keep: str = "last") -> DataFrame:
-    return S.dedupe_timestamps(table(spark, folder, "interval_reads"), keep=keep)
+    reads = table(spark, folder, "interval_reads")
+    return S.dedupe_timestamps(reads, keep=keep, partitions=series_partitions(reads))
 
 
 def interval_gaps(spark: SparkSession, folder: str) -> DataFrame:
