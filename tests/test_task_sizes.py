@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattline.plans import inputs
-from wattline.session import run_dir
+from wattline.session import run_dir, write_partitioned
 from wattline.streaming import intake
 
 
@@ -32,3 +32,12 @@ def test_tasks_hold_few_reads_and_whole_series(spark, many_series, monkeypatch,
     for r in d:
         tasks[r["task"]] = tasks.get(r["task"], 0) + r["count"]
     assert max(tasks.values()) <= 500
+
+
+def test_rows_that_lie_together_are_written_without_a_shuffle(spark):
+    rows = spark.range(300).select((F.col("id") % 3).cast("string").alias("meter_id"), (300 - F.col("id")).alias("ts")).repartition(2, "meter_id")
+    path = run_dir(spark, "together")
+    write_partitioned(rows, path, ["meter_id"], sort=["ts"], together=True)
+    back = spark.read.schema(rows.schema).parquet(path)
+    assert back.select("meter_id", F.input_file_name()).distinct().count() == 3
+    assert [r["ts"] for r in back.where("meter_id = '1'").collect()] == list(range(2, 300, 3))
