@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from wattline.plans import inputs
+from wattline.operators import rules as R
+from wattline.plans import inputs, rules
 from wattline.session import run_dir, write_partitioned
 from wattline.streaming import intake
 
@@ -41,3 +42,13 @@ def test_rows_that_lie_together_are_written_without_a_shuffle(spark):
     back = spark.read.schema(rows.schema).parquet(path)
     assert back.select("meter_id", F.input_file_name()).distinct().count() == 3
     assert [r["ts"] for r in back.where("meter_id = '1'").collect()] == list(range(2, 300, 3))
+
+
+def test_rules_in_place_give_the_same_as_joined_results(spark, many_series):
+    d = inputs.energy_series(spark, many_series).select("meter_id", "channel", "ts", F.when(F.col("value") != 3, F.col("value")).alias("value"))
+    joined = lambda rule: lambda x, col: rule(x, col).select("meter_id", "channel", "ts", "result")
+    steps = rules.DEFAULT_SEQUENCE[:2]
+    one = R.apply_rule_sequence(d, steps)
+    two = R.apply_rule_sequence(d, [R.Step(s.source, s.destination, [joined(r) for r in s.rules]) for s in steps])
+    assert "Join" not in one._jdf.queryExecution().executedPlan().toString()
+    assert one.count() == 3000 and one.select(two.columns).exceptAll(two).count() == 0

@@ -73,11 +73,16 @@ ZERO_RULE_SCHEMA = "meter_id string, channel string, ts timestamp, value double,
 
 @dataclass
 class Step:
-    """One step of a rule sequence: rules applied to ``source``, merged into ``destination``."""
+    """One step of a rule sequence: rules applied to ``source``, merged into ``destination``.
+
+    Rules ``in_place`` return every row of their input, with all its columns and
+    ``result``. They are merged without a join, so the series stay in their tasks.
+    """
 
     source: str
     destination: str
     rules: Sequence[Callable[[DataFrame, str], DataFrame]] = field(default_factory=list)
+    in_place: bool = False
 
 
 def apply_rule_sequence(series: DataFrame, steps: Sequence[Step], keys: Sequence[str] = ("meter_id", "channel"),
@@ -93,7 +98,10 @@ def apply_rule_sequence(series: DataFrame, steps: Sequence[Step], keys: Sequence
     for step in steps:
         d = d.withColumn(step.destination, F.col(step.source))
         for rule in step.rules:
-            res = rule(d, step.destination).select(*keys, "ts", F.col("result").alias("_result"))
-            d = d.join(res, [*keys, "ts"], "full_outer")
+            res = rule(d, step.destination)
+            if step.in_place:
+                d = res.select(*d.columns, F.col("result").alias("_result"))
+            else:
+                d = d.join(res.select(*keys, "ts", F.col("result").alias("_result")), [*keys, "ts"], "full_outer")
             d = d.withColumn(step.destination, F.coalesce(F.col("_result"), F.col(step.destination))).drop("_result")
     return d

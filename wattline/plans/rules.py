@@ -23,16 +23,15 @@ def apply_meter_rule(spark: SparkSession, folder: str, margin: float = 0.01) ->
 def _repair_bad(d: DataFrame, col: str) -> DataFrame:
     """Cleansing: interpolate negative, rollover and missing reads."""
     bad = F.col(col).isNull() | (F.col(col) < 0) | (F.col(col) >= 999999)
-    r = S.interpolate(d.select("meter_id", "channel", "ts", col), col, ~bad, "result")
-    return r.select("meter_id", "channel", "ts", F.when(bad, F.col("result")).alias("result"))
+    return S.interpolate(d, col, ~bad, "result").withColumn("result", F.when(bad, F.col("result")))
 
 
 def _repair_spikes(d: DataFrame, col: str) -> DataFrame:
     """Validation: interpolate reads outside the detrended rolling band."""
-    x = d.select("meter_id", "channel", "ts", F.col(col).alias("value"))
+    x = d.withColumnRenamed("value", "_value").withColumn("value", F.col(col))
     flagged = V.rolling_spike_dip(x).withColumn("_bad", F.col("spike") | F.col("dip"))
-    r = S.interpolate(flagged, "value", ~F.col("_bad"), "result")
-    return r.select("meter_id", "channel", "ts", F.when(F.col("_bad"), F.col("result")).alias("result"))
+    r = S.interpolate(flagged, "value", ~F.col("_bad"), "result").withColumn("result", F.when(F.col("_bad"), F.col("result")))
+    return r.drop("value").withColumnRenamed("_value", "value")
 
 
 def _seasonal(d: DataFrame, col: str) -> DataFrame:
@@ -43,8 +42,8 @@ def _seasonal(d: DataFrame, col: str) -> DataFrame:
 
 
 DEFAULT_SEQUENCE = [
-    R.Step("value", "cleansed", [_repair_bad]),
-    R.Step("cleansed", "validated", [_repair_spikes]),
+    R.Step("value", "cleansed", [_repair_bad], in_place=True),
+    R.Step("cleansed", "validated", [_repair_spikes], in_place=True),
     R.Step("validated", "forecast", [_seasonal]),
 ]
 
