@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,3 +54,14 @@ def test_rules_in_place_give_the_same_as_joined_results(spark, many_series):
     two = R.apply_rule_sequence(d, [R.Step(s.source, s.destination, [joined(r) for r in s.rules]) for s in steps])
     assert "Join" not in one._jdf.queryExecution().executedPlan().toString()
     assert one.count() == 3000 and one.select(two.columns).exceptAll(two).count() == 0
+
+
+def test_small_files_share_a_batch(spark):
+    base = run_dir(spark, "small-files")
+    row = ("U", dt.datetime(2024, 1, 1), "1", "7/1/2023", "D 1", "kWh", *[1.0] * 24)
+    names = [c.split(" ")[0] for c in intake.DAY_ROW_SCHEMA.split(", ")]
+    for k in range(5):
+        one = spark.createDataFrame([(row[0], f"file{k}.csv", *row[1:])], intake.DAY_ROW_SCHEMA)
+        one.select(names).coalesce(1).write.mode("append").parquet(f"{base}/drop")
+    assert intake.run_incremental_intake(spark, f"{base}/drop", f"{base}/out", f"{base}/checkpoint") == 1
+    assert intake.run_incremental_intake(spark, f"{base}/drop", f"{base}/out", f"{base}/checkpoint") == 0
