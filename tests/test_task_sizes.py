@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from wattline.operators import forecast as FC
 from wattline.operators import rules as R
-from wattline.plans import inputs, rules
+from wattline.plans import forecast, inputs, rules
 from wattline.session import run_dir, write_partitioned
 from wattline.streaming import intake
 
@@ -65,3 +66,20 @@ def test_small_files_share_a_batch(spark):
         one.select(names).coalesce(1).write.mode("append").parquet(f"{base}/drop")
     assert intake.run_incremental_intake(spark, f"{base}/drop", f"{base}/out", f"{base}/checkpoint") == 1
     assert intake.run_incremental_intake(spark, f"{base}/drop", f"{base}/out", f"{base}/checkpoint") == 0
+
+
+@pytest.mark.parametrize("job", [forecast.replay_forecast], ids=lambda j: j.__name__)
+def test_forecasts_shuffle_the_reads_once(spark, many_series, job):
+    text = job(spark, many_series)._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange hashpartitioning") == 1
+    assert "FileScan parquet" in text
+
+
+def test_forecast_of_a_series_with_a_hole(spark):
+    start = dt.datetime(2023, 1, 1)
+    rows = [("A", "1", start + dt.timedelta(hours=h), float(h % 24)) for h in range(24 * 364) if h != 30]
+    d = spark.createDataFrame(rows, "meter_id string, channel string, ts timestamp, lin double")
+    out = {r["ts"]: r["value"] for r in FC.replay_forecast(d, 0).filter("NOT is_history").collect()}
+    assert len(out) == 24 * 364
+    assert out[start + dt.timedelta(days=364, hours=30)] is None
+    assert out[start + dt.timedelta(days=364, hours=31)] == 7.0
