@@ -68,7 +68,7 @@ def test_small_files_share_a_batch(spark):
     assert intake.run_incremental_intake(spark, f"{base}/drop", f"{base}/out", f"{base}/checkpoint") == 0
 
 
-@pytest.mark.parametrize("job", [forecast.replay_forecast], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [forecast.seasonal_mean_forecast, forecast.replay_forecast], ids=lambda j: j.__name__)
 def test_forecasts_shuffle_the_reads_once(spark, many_series, job):
     text = job(spark, many_series)._jdf.queryExecution().executedPlan().toString()
     assert text.count("Exchange hashpartitioning") == 1
