@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions import tags as T
 from wattline.functions.time import from_local, to_local, wall_hours, zone
-from wattline.session import ship_code
+from wattline.session import cut_lineage, ship_code
 
 ship_code()
 
@@ -219,6 +219,20 @@ def naive_forecast(hourly: DataFrame, start: str, end: str, gap_days: int = 3, m
 # ------------------------------------------------------------- short term
 
 
+def _week_before(hourly: DataFrame, start: str, end: str, gap_days: int) -> DataFrame:
+    """The hours that a naive forecast can repeat for a meter with reads up to end − gap.
+
+    Such a meter's D lies between the earlier of start − gap and end − gap, and start − gap.
+    The limits on ``ts`` are a day wider, for any zone, and reach the scan.
+    """
+    s, e = dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end)
+    gap, day = dt.timedelta(days=gap_days), dt.timedelta(days=1)
+    first, last = min(s, e) - gap - 8 * day, s - gap
+    at = lambda instant, kind: F.lit(str(instant)).cast(kind)
+    return hourly.filter((F.col("ts") >= at(first - day, "timestamp")) & (F.col("ts") <= at(last + day, "timestamp"))
+                         & (F.col("local_ts") >= at(first, "timestamp_ntz")) & (F.col("local_ts") <= at(last, "timestamp_ntz")))
+
+
 def short_term_forecast(hourly: DataFrame, examples: DataFrame, meters: DataFrame, profiles: DataFrame, start: str,
                         end: str, gap_days: int = 3, history_days: int = 60, alpha: float = 1.5) -> DataFrame:
     """Tiered forecast per meter: ridge, weekly, daily or none by history length, with network losses.
@@ -228,6 +242,8 @@ def short_term_forecast(hourly: DataFrame, examples: DataFrame, meters: DataFram
     read to D choose ridge (>= ``history_days``), weekly (>= 7) or daily
     (>= 1).  Wall-time forecasts are placed on every real UTC hour of the
     horizon: a repeated autumn hour repeats, a skipped spring hour drops.
+
+    The tiers, one row per meter, are stored, as every branch needs them.
     """
     b = last_full_day(hourly, start, gap_days)
     cut_end = F.lit(end).cast("timestamp_ntz") - F.make_dt_interval(days=F.lit(gap_days))
@@ -240,13 +256,14 @@ def short_term_forecast(hourly: DataFrame, examples: DataFrame, meters: DataFram
         .when(days >= 7, F.lit("week"))
         .when(days >= 1, F.lit("day"))
     )
-    b = b.withColumn("tier", tier.cast("string")).filter(F.col("tier").isNotNull())
+    b = cut_lineage(b.withColumn("tier", tier.cast("string")).filter(F.col("tier").isNotNull()))
     ridge = ridge_forecast(examples.join(b.filter("tier = 'ridge'").select("meter_id"), "meter_id", "left_semi"),
                            start, end, gap_days, alpha)
     w = Window.partitionBy("meter_id", "ts").orderBy(F.col("origin").desc())
     ridge = ridge.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select("meter_id", "ts", "value")
-    week = naive_forecast(hourly, start, end, gap_days, "week", b.filter("tier = 'week'"))
-    day = naive_forecast(hourly, start, end, gap_days, "day", b.filter("tier = 'day'"))
+    recent = _week_before(hourly, start, end, gap_days)
+    week = naive_forecast(recent, start, end, gap_days, "week", b.filter("tier = 'week'"))
+    day = naive_forecast(recent, start, end, gap_days, "day", b.filter("tier = 'day'"))
     walls = ridge.unionByName(week).unionByName(day).withColumnRenamed("ts", "local_ts")
     tz = b.select("meter_id", "tier", zone(F.col("tz")).alias("tz"))
     first = F.lit(start).cast("timestamp_ntz") + F.expr("INTERVAL 1 HOUR")
