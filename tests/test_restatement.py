@@ -46,3 +46,11 @@ def test_table_without_any_file_is_empty(spark, tmp_path):
     spark.createDataFrame([], READ_SCHEMA).write.parquet(str(tmp_path / "drop"))
     run_daily_restatement(spark, str(tmp_path / "drop"), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     assert read_daily_restatement(spark, str(tmp_path / "out")).count() == 0
+
+
+def test_a_year_of_reads_needs_few_groups(spark, tmp_path):
+    drop, out = str(tmp_path / "drop"), str(tmp_path / "out")
+    spark.createDataFrame([read(24 * d + 1, 1.0, d + 1) for d in range(364)], READ_SCHEMA).write.parquet(drop)
+    run_daily_restatement(spark, drop, out, str(tmp_path / "checkpoint"))
+    assert spark.read.parquet(out).select("home").distinct().count() <= 14
+    assert read_daily_restatement(spark, out).where("reads = 1 AND final_kwh = 1").count() == 364

@@ -1,10 +1,10 @@
 """Daily usage kept current while late reads and corrections stream in.
 
-The stream's state holds, for each series and week of read times, the first and
-the final value of every read. A read that arrives again, late or out of order
+The stream's state holds, for each series and four weeks of read times, the
+first and the final value of every read. A read that arrives again, late or out of order
 only moves these, so neither the order of the files nor their grouping into
-batches changes the result, and no read is too late. Each batch writes the weeks
-that it touched; of a week, the newest batch counts.
+batches changes the result, and no read is too late. Each batch writes the
+four-week spans that it touched; of a span, the newest batch counts.
 """
 
 from __future__ import annotations
@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from wattline.session import configure, ship_code
 
 READ_SCHEMA = "meter_id string, channel string, ts timestamp, value double, heartbeat_s long, received_ts timestamp"
-# ``home`` numbers the week of the reads' own times, which names a part of the state; ``day`` is the day that they cover.
-DAY_SCHEMA = ("meter_id string, channel string, home int, day int, reads long, first_kwh double, final_kwh double, "
+# ``home`` numbers the four-week span of the reads' own times, which names a part of the state; ``day`` is the day that they cover.
+DAY_SCHEMA = ("meter_id string, channel string, home long, day int, reads long, first_kwh double, final_kwh double, "
               "corrected long, last_received long")
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DAY_US = 86_400_000_000
-# A week is a small state to rewrite for one late read, and few enough groups when years of history come at once.
-HOME_US = 7 * DAY_US
+# Each group costs milliseconds however few reads it has, so a week would be too short when years of history come at once.
+# Four weeks are still a small state to rewrite for one late read.
+HOME_US = 28 * DAY_US
 
 # What the state knows of one read: times in microseconds, values, and the final row's interval in seconds.
 _READ = np.dtype([("ts", "i8"), ("first_at", "i8"), ("first", "f8"), ("final_at", "i8"), ("final", "f8"), ("beat", "i8")])
@@ -57,7 +58,7 @@ def _restate(key: tuple, parts: Iterator[pd.DataFrame], state) -> Iterator[pd.Da
     np.maximum.at(last, at, reads["final_at"])
     total = lambda x: np.bincount(at, x, len(days))
     yield pd.DataFrame({
-        "meter_id": key[0], "channel": key[1], "home": np.int32(key[2]), "day": days.astype(np.int32), "reads": np.bincount(at, minlength=len(days)),
+        "meter_id": key[0], "channel": key[1], "home": key[2], "day": days.astype(np.int32), "reads": np.bincount(at, minlength=len(days)),
         "first_kwh": total(reads["first"]), "final_kwh": total(reads["final"]),
         "corrected": total(reads["first"] != reads["final"]).astype(np.int64), "last_received": last})
 
@@ -76,7 +77,7 @@ def run_daily_restatement(spark: SparkSession, reads_path: str, out_dir: str, ch
     ship_code()
     reads = spark.readStream.schema(READ_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(reads_path)
     reads = reads.where(F.col("value").isNotNull() & ~F.isnan("value")).select(
-        "meter_id", "channel", F.floor(F.unix_micros("ts") / HOME_US).cast("int").alias("home"), F.unix_micros("ts").alias("ts"), "value",
+        "meter_id", "channel", F.floor(F.unix_micros("ts") / HOME_US).alias("home"), F.unix_micros("ts").alias("ts"), "value",
         F.unix_micros("received_ts").alias("at"), F.col("heartbeat_s").alias("beat"))
     days = reads.groupBy("meter_id", "channel", "home").applyInPandasWithState(_restate, DAY_SCHEMA, "reads binary", "update", "NoTimeout")
     # An empty batch, so that the table can be read before any file has come.
