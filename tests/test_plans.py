@@ -38,6 +38,11 @@ def test_series_windows_share_one_shuffle(spark, small):
     assert text.count("Exchange hashpartitioning") == 1
 
 
+def test_validation_sorts_the_reads_few_times(spark, small):
+    text = plan_text(series.validate_and_estimate(spark, small))
+    assert text.count("Sort [") <= 6 and text.count("- Window [") <= 12
+
+
 def test_scan_reads_only_needed_columns(spark, small):
     text = plan_text(series.usage_stats(spark, small))
     assert "ReadSchema: struct<meter_id:string,channel:string,ts:timestamp,value:double,received_ts:timestamp>" in text
