@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators import forecast as FC
 from wattline.operators import rules as R
-from wattline.plans import forecast, inputs, rules
+from wattline.plans import forecast, inputs, rules, series
 from wattline.session import run_dir, write_partitioned
 from wattline.streaming import intake
 
@@ -75,6 +75,23 @@ def test_forecasts_shuffle_the_reads_once(spark, many_series, job):
     assert "FileScan parquet" in text
 
 
+@pytest.mark.parametrize("job", [forecast.seasonal_mean_forecast, forecast.replay_forecast], ids=lambda j: j.__name__)
+def test_forecasts_sort_once_after_validation(spark, many_series, job):
+    sorts = lambda d: d._jdf.queryExecution().executedPlan().toString().count("Sort [")
+    assert sorts(job(spark, many_series)) == sorts(series.validate_and_estimate(spark, many_series)) + 1
+
+
+@pytest.mark.parametrize("forecast_of", [FC.seasonal_mean_forecast, FC.replay_forecast], ids=lambda f: f.__name__)
+def test_a_repeated_last_read_gives_each_future_hour_once(spark, forecast_of):
+    start = dt.datetime(2023, 1, 1)
+    rows = [("A", "1", start + dt.timedelta(hours=h), 2.0) for h in [*range(48), 47]] + [("B", "1", start, None)]
+    d = spark.createDataFrame(rows, "meter_id string, channel string, ts timestamp, lin double")
+    out = forecast_of(d, 0).groupBy("meter_id").agg(
+        F.count_if("is_history").alias("history"), F.count_if(~F.col("is_history")).alias("future"),
+        F.count_distinct(F.when(~F.col("is_history"), F.col("ts"))).alias("hours")).orderBy("meter_id").collect()
+    assert [tuple(r) for r in out] == [("A", 49, 24 * 364, 24 * 364), ("B", 1, 24 * 364 + 23, 24 * 364 + 23)]
+
+
 def test_forecast_of_a_series_with_a_hole(spark):
     start = dt.datetime(2023, 1, 1)
     rows = [("A", "1", start + dt.timedelta(hours=h), float(h % 24)) for h in range(24 * 364) if h != 30]

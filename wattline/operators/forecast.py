@@ -138,9 +138,11 @@ def _history_and_future(validated: DataFrame, years: int, value: str) -> DataFra
     own partition. ``_L`` is the last ts.
     """
     keys = ["meter_id", "channel"]
-    newest = Window.partitionBy(*keys).orderBy(F.col("ts").desc())
-    d = validated.select(*keys, "ts", F.col(value).alias("value")).withColumn("_L", F.first("ts").over(newest))
-    d = d.withColumn("_last", F.row_number().over(newest) == 1)
+    # Without an order of its own, the window takes the reads as they lie. The row number picks one of several reads of the last ts.
+    w = Window.partitionBy(*keys)
+    d = validated.select(*keys, "ts", F.col(value).alias("value"), F.monotonically_increasing_id().alias("_row"))
+    d = d.select("*", F.max("ts").over(w).alias("_L"), F.max_by("_row", "ts").over(w).alias("_newest"))
+    d = d.withColumn("_last", F.col("_row") == F.col("_newest"))
     start = F.timestamp_micros(F.floor((F.unix_micros("_L") - 364 * DAY_US) / DAY_US).cast("long") * DAY_US)
     first, end = F.col("_L") + F.expr("INTERVAL 1 HOUR"), _horizon_end(F.col("_L"), years)
     future = F.when(F.col("_last") & (first <= end), F.sequence(first, end, F.expr("INTERVAL 1 HOUR")))
